@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,8 +48,23 @@ def tag_sorted(sorted_rows: DataFrame) -> DataFrame:
     )
 
 
+def materialize_tags(tagged: DataFrame) -> DataFrame:
+    """Keep tagged rows so that counting and numbering see the same partitions.
+
+    The range partitioner samples its bounds afresh in every job (the sample
+    seed depends on the job's own plan), so tags computed twice need not
+    agree.  Persisted rows are computed once; a lost block is recomputed through
+    the same shuffle dependency, with the same bounds.
+    """
+    return tagged.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def number_tagged(tagged: DataFrame, start: int, id_col: str = "id") -> DataFrame:
-    """Turn the tags of :func:`order_into_partitions` into dense ids from ``start``."""
+    """Turn the tags of :func:`order_into_partitions` into dense ids from ``start``.
+
+    ``tagged`` must be materialised (staged or persisted): it is read once to
+    count the rows of each partition and once more to number them.
+    """
     spark = tagged.sparkSession
     counts = sorted(
         (row[_PART], row["n"])
@@ -76,8 +92,9 @@ def number_rows(
 ) -> DataFrame:
     """Number the rows of ``df`` densely from ``start`` in ``order``.
 
-    ``order`` must be unique over the rows.  The upstream plan runs twice (once
-    to count the rows of each partition); callers that want it to run once
+    ``order`` must be unique over the rows.  The tagged rows are persisted and
+    stay so while the result is in use; callers that want them written instead
     stage ``order_into_partitions`` themselves and use :func:`number_tagged`.
     """
-    return number_tagged(order_into_partitions(df, order, num_partitions), start, id_col)
+    tagged = materialize_tags(order_into_partitions(df, order, num_partitions))
+    return number_tagged(tagged, start, id_col)

@@ -29,7 +29,13 @@ from pyspark.sql import functions as F
 
 from proxylog.functions import fields as FL
 from proxylog.functions.urls import url_domain
-from proxylog.operators.ids import number_rows, number_tagged, order_into_partitions, tag_sorted
+from proxylog.operators.ids import (
+    materialize_tags,
+    number_rows,
+    number_tagged,
+    order_into_partitions,
+    tag_sorted,
+)
 from proxylog.sources.schema import ACCESS_LOG_COLUMNS
 
 LINE_KEYS = ("log_file", "line_no")
@@ -157,12 +163,12 @@ def parse_log(
 ) -> DataFrame:
     """Raw lines to ``access_log`` rows, ids from ``start_id`` in arrival order.
 
-    Writes nothing.  The plan runs twice (once to count each range partition's
-    accepted rows), and both runs see the same rows because the line keys are
-    unique after de-duplication.
+    Writes nothing.  The parsed rows are persisted, tagged with their range
+    partition and position, counted per partition and then numbered.
     """
     accepted = accepted_rows(parsed_lines(lines, tz, keys))
-    return number_tagged(tag_sorted(accepted), start_id).select(*ACCESS_LOG_COLUMNS)
+    tagged = materialize_tags(tag_sorted(accepted))
+    return number_tagged(tagged, start_id).select(*ACCESS_LOG_COLUMNS)
 
 
 def number_in_arrival_order(

@@ -11,8 +11,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from proxylog.operators import activity as A
+from proxylog.operators import approx as X
+from proxylog.operators import graph as G
+from proxylog.operators import maintenance as M
+from proxylog.operators import parse as P
 from proxylog.operators import reports as R
-from proxylog.sources.tables import read_access_log
+from proxylog.operators.parse import parse_log
+from proxylog.plans import history as H
+from proxylog.plans.ingest import quarantine_lines, reconcile_lines
+from proxylog.plans.publish import publish_reports as publish
+from proxylog.sources import schema as S
+from proxylog.sources.storage import scratch_path
+from proxylog.sources.tables import read_access_log, read_log_lines, read_table
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -71,3 +82,79 @@ def hit_ratios_by_day_one_client(spark: SparkSession, tables_dir: str) -> DataFr
     that has a known address, 0 where a ratio is undefined.
     """
     return R.hit_ratios_by_day_by_client_ipaddr(read_access_log(spark, tables_dir), one_per_day=True)
+
+
+# ------------------------------------------------------------ raw lines
+
+
+def parse_log_lines(spark: SparkSession, tables_dir: str, tz: str = "Europe/Rome") -> DataFrame:
+    """The raw lines of ``log_lines`` as typed request rows, days local to ``tz``.
+
+    Writes nothing; ids run from 1 in arrival order.
+    """
+    return parse_log(read_log_lines(spark, tables_dir), tz=tz)
+
+
+def request_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each accepted line's URL beside the domain the log stores for it."""
+    return P.request_domains(read_log_lines(spark, tables_dir))
+
+
+def quarantine_rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The request lines ingest refuses, with the reason."""
+    return quarantine_lines(read_log_lines(spark, tables_dir))
+
+
+def ingest_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per segment: lines, redelivered copies, ignored, rejected and accepted lines."""
+    return reconcile_lines(read_log_lines(spark, tables_dir))
+
+
+# -------------------------------------------------------------- checks
+
+
+def check_log_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether ``access_log`` has each column ingest writes (schema only)."""
+    return S.check_log_table(read_access_log(spark, tables_dir))
+
+
+def drop_auth_challenges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids of the requests left after removing authentication challenges."""
+    return M.drop_auth_challenges(read_access_log(spark, tables_dir)).select("id")
+
+
+# ------------------------------------------------------- more reports
+
+
+daily_overview = _over_access_log(A.daily_overview)
+client_daily_activity = _over_access_log(A.client_daily_activity)
+top_domains_by_day = _over_access_log(A.top_domains_by_day)
+status_counts_by_day = _over_access_log(A.status_counts_by_day)
+denied_requests_by_client = _over_access_log(A.denied_requests_by_client)
+user_client_pairs_by_day = _over_access_log(A.user_client_pairs_by_day)
+new_clients_by_day = _over_access_log(A.new_clients_by_day)
+late_arrivals_by_day = _over_access_log(A.late_arrivals_by_day)
+client_traffic_outlier_days = _over_access_log(A.client_traffic_outlier_days)
+user_address_groups = _over_access_log(G.user_address_groups)
+approx_clients_per_day = _over_access_log(X.approx_clients_per_day)
+approx_users_per_day = _over_access_log(X.approx_users_per_day)
+approx_domains_per_client = _over_access_log(X.approx_domains_per_client)
+approx_heavy_domains = _over_access_log(X.approx_heavy_domains)
+approx_response_time_quantiles_by_day = _over_access_log(X.approx_response_time_quantiles_by_day)
+
+
+def reports_with_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily requests, bytes and hits over the summary history and the raw log."""
+    return H.reports_with_history(
+        read_access_log(spark, tables_dir), read_table(spark, tables_dir, "log_summary")
+    )
+
+
+def publish_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Register all 27 reports over ``access_log`` and write each out.
+
+    Reports go to a new folder under the shared checkpoint folder; returns
+    each report's name and row count.
+    """
+    out_dir = scratch_path(spark, "published-reports")
+    return publish(spark, read_access_log(spark, tables_dir), out_dir)
