@@ -174,7 +174,7 @@ def late_arrivals_by_day(log: DataFrame) -> DataFrame:
     later = Window.orderBy(F.col(DAY).desc()).rowsBetween(Window.unboundedPreceding, -1)
     bounds = days.withColumn("_later_first", F.min("_first").over(later))
     late = (
-        rows.join(F.broadcast(bounds.select(DAY, "_later_first")), DAY)
+        rows.join(bounds.select(DAY, "_later_first"), DAY)
         .filter(F.col("id") > F.col("_later_first"))
         .groupBy(DAY)
         .agg(F.count(F.lit(1)).alias("late_requests"))
@@ -245,3 +245,20 @@ def client_traffic_outlier_days(log: DataFrame, min_days: int = 7, sigmas: float
         )
         .orderBy(IP, DAY)
     )
+
+
+def daily_requests_traffic_hits(log: DataFrame) -> DataFrame:
+    """Per day (the NULL day included): requests, bytes, and hits (0 when none).
+
+    The daily request, traffic and hit reports side by side, from one scan.
+    """
+    w = request_weights(log)
+    return (
+        w.groupBy(DAY)
+        .agg(
+            F.sum(N).alias("total_requests"),
+            F.sum(BYTES).alias("total_traffic"),
+            _count_where(is_hit()).alias("hit_requests"),
+        )
+        .orderBy(DAY)
+    )
