@@ -15,6 +15,7 @@ from proxylog.operators import activity as A
 from proxylog.operators import approx as X
 from proxylog.operators import graph as G
 from proxylog.operators import maintenance as M
+from proxylog.operators import models as ML
 from proxylog.operators import parse as P
 from proxylog.operators import reports as R
 from proxylog.operators.parse import parse_log
@@ -158,3 +159,17 @@ def publish_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     out_dir = scratch_path(spark, "published-reports")
     return publish(spark, read_access_log(spark, tables_dir), out_dir)
+
+
+# ------------------------------------------------------------- models
+
+
+client_usage_clusters = _over_access_log(ML.client_usage_clusters)
+hit_likelihood_model = _over_access_log(ML.hit_likelihood_model)
+client_daily_anomaly_model = _over_access_log(ML.client_daily_anomaly_model)
+
+
+def daily_traffic_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next week's daily requests and bytes, fitted on summary and raw days."""
+    history = H.with_history(read_access_log(spark, tables_dir), read_table(spark, tables_dir, "log_summary"))
+    return ML.daily_traffic_forecast(history)
