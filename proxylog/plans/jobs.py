@@ -60,15 +60,18 @@ hit_requests_by_day_by_client_username = _over_access_log(
     R.hit_requests_by_day_by_client_username
 )
 hit_ratios_by_day_unfilled = _over_access_log(R._hit_ratios_by_day)
+_hit_ratios_by_day = hit_ratios_by_day_unfilled
 hit_ratios_by_day = _over_access_log(R.hit_ratios_by_day)
 hit_ratios_by_day_by_client_ipaddr_unfilled = _over_access_log(
     R._hit_ratios_by_day_by_client_ipaddr
 )
 hit_ratios_by_day_by_client_ipaddr = _over_access_log(R.hit_ratios_by_day_by_client_ipaddr)
+_hit_ratios_by_day_by_client_ipaddr = hit_ratios_by_day_by_client_ipaddr_unfilled
 hit_ratios_by_day_by_client_username_unfilled = _over_access_log(
     R._hit_ratios_by_day_by_client_username
 )
 hit_ratios_by_day_by_client_username = _over_access_log(R.hit_ratios_by_day_by_client_username)
+_hit_ratios_by_day_by_client_username = hit_ratios_by_day_by_client_username_unfilled
 traffic_savings_by_day = _over_access_log(R.traffic_savings_by_day)
 most_requested_domains = _over_access_log(R.most_requested_domains)
 highest_traffic_domains = _over_access_log(R.highest_traffic_domains)
