@@ -48,15 +48,15 @@ def tag_sorted(sorted_rows: DataFrame) -> DataFrame:
     )
 
 
-def materialize_tags(tagged: DataFrame) -> DataFrame:
-    """Keep tagged rows so that counting and numbering see the same partitions.
+def keep_partitions(rows: DataFrame) -> DataFrame:
+    """Persist range-partitioned rows so that later actions see the same partitions.
 
     The range partitioner samples its bounds afresh in every job (the sample
-    seed depends on the job's own plan), so tags computed twice need not
-    agree.  Persisted rows are computed once; a lost block is recomputed through
-    the same shuffle dependency, with the same bounds.
+    seed depends on the job's own plan), so partition tags computed in two jobs
+    need not agree.  Persisted rows are computed once; a lost block is
+    recomputed through the same shuffle dependency, with the same bounds.
     """
-    return tagged.persist(StorageLevel.MEMORY_AND_DISK)
+    return rows.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def number_tagged(tagged: DataFrame, start: int, id_col: str = "id") -> DataFrame:
@@ -96,5 +96,5 @@ def number_rows(
     stay so while the result is in use; callers that want them written instead
     stage ``order_into_partitions`` themselves and use :func:`number_tagged`.
     """
-    tagged = materialize_tags(order_into_partitions(df, order, num_partitions))
+    tagged = keep_partitions(order_into_partitions(df, order, num_partitions))
     return number_tagged(tagged, start, id_col)

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from proxylog.functions import fields as FL
 from proxylog.functions.urls import url_domain
 from proxylog.operators.ids import (
-    materialize_tags,
+    keep_partitions,
     number_rows,
     number_tagged,
     order_into_partitions,
@@ -163,11 +163,14 @@ def parse_log(
 ) -> DataFrame:
     """Raw lines to ``access_log`` rows, ids from ``start_id`` in arrival order.
 
-    Writes nothing.  The parsed rows are persisted, tagged with their range
-    partition and position, counted per partition and then numbered.
+    Writes nothing.  The classified lines are persisted once, in their range
+    partitions; accepted rows are then tagged with their partition and
+    position, counted per partition and numbered, all from the cached rows.
+    Filtering above the cache also keeps the tokenising expression from being
+    evaluated a second time inside the filter.
     """
-    accepted = accepted_rows(parsed_lines(lines, tz, keys))
-    tagged = materialize_tags(tag_sorted(accepted))
+    classified = keep_partitions(parsed_lines(lines, tz, keys))
+    tagged = tag_sorted(accepted_rows(classified))
     return number_tagged(tagged, start_id).select(*ACCESS_LOG_COLUMNS)
 
 
