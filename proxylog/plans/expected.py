@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs, as independent checks of their results.
+"""Expected SQL for the jobs, as independent checks of their results.
 
 Each ``<job>.sql`` beside the operators states a job's result in plain SQL
 over views named after the tables (``access_log``, ``log_lines``,
@@ -11,8 +11,8 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
-    """Job name to reference SQL, for every job that has one."""
+def expected_sql() -> dict[str, str]:
+    """Job name to expected SQL, for every job that has one."""
     found = {}
     for package in ("proxylog.operators.sql",):
         for entry in resources.files(package).iterdir():

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns what that SQL returns, on sf0.01."""
+"""Every job that has expected SQL returns what that SQL returns, on sf0.01."""
 
 from __future__ import annotations
 
@@ -6,18 +6,18 @@ import pytest
 
 from helpers import bag, duckdb_rows, rows_of
 from proxylog.plans import jobs
-from proxylog.plans.oracle import reference_sql
+from proxylog.plans.expected import expected_sql
 
-SQL = reference_sql()
+SQL = expected_sql()
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_job_matches_reference_sql(spark, sf001, name):
+def test_job_matches_expected_sql(spark, sf001, name):
     job = getattr(jobs, name)
     got = bag(rows_of(job(spark, sf001)))
     want = bag(duckdb_rows(SQL[name], sf001))
     assert got == want, f"{name}: only in job {list((got - want).elements())[:3]}, only in SQL {list((want - got).elements())[:3]}"
 
 
-def test_every_reference_sql_names_a_job():
+def test_every_expected_sql_names_a_job():
     assert all(hasattr(jobs, name) for name in SQL)
