@@ -27,13 +27,13 @@ def order_into_partitions(
     """Range-partition and sort ``df`` by ``order`` and tag each row's place.
 
     Adds the partition index and the 0-based position within the partition.
-    The order keys must be unique, so that the place of every row is
-    determined by the data alone and a recomputed partition gets the same
-    values.
+    Without ``num_partitions`` the shuffle starts from the session's initial
+    partition number and adaptive execution merges small neighbouring
+    partitions, which keeps the order.  The order keys must be unique, so
+    that the place of every row is determined by the data alone.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return tag_sorted(df.repartitionByRange(n, *order).sortWithinPartitions(*order))
+    ranged = df.repartitionByRange(num_partitions, *order) if num_partitions else df.repartitionByRange(*order)
+    return tag_sorted(ranged.sortWithinPartitions(*order))
 
 
 def tag_sorted(sorted_rows: DataFrame) -> DataFrame:

@@ -117,17 +117,16 @@ def sorted_request_lines(
     """Request lines, one per key, range-partitioned and sorted in arrival order.
 
     One shuffle does both jobs: the range partitioning on the line keys also
-    satisfies the clustering that de-duplication needs.
+    satisfies the clustering that de-duplication needs.  The partition count
+    follows the session's shuffle settings unless given; adaptive execution
+    merges small neighbouring partitions, which keeps arrival order.
     """
-    spark = lines.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = list(keys)
-    return (
-        select_log_records(lines)
-        .repartitionByRange(n, *keys)
-        .dropDuplicates(keys)
-        .sortWithinPartitions(*keys)
+    requests = select_log_records(lines)
+    ranged = (
+        requests.repartitionByRange(num_partitions, *keys) if num_partitions else requests.repartitionByRange(*keys)
     )
+    return ranged.dropDuplicates(keys).sortWithinPartitions(*keys)
 
 
 def parsed_lines(lines: DataFrame, tz: str = "UTC", keys: Sequence[str] = LINE_KEYS) -> DataFrame:

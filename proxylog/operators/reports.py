@@ -87,10 +87,15 @@ def last_100_queries(log: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` most recently arrived requests, by ``id`` descending.
 
     Arrival order is ``id``, not the request time: an old request that arrived
-    last comes first.  Planned as a per-partition top-k and a merge, never a
-    full sort.
+    last comes first.  Two passes keep the full rows off the scan: a top-k over
+    the ``id`` column alone finds the ``k``-th highest id, then a filter
+    ``id >= that id`` is pushed into the Parquet reader, which skips every row
+    group whose largest id is smaller (ids grow with arrival, so nearly all).
+    Ids are unique, so the filter keeps exactly the ``k`` rows.
     """
-    return log.select(*ACCESS_LOG_COLUMNS).orderBy(F.col("id").desc()).limit(k)
+    threshold = log.select("id").orderBy(F.col("id").desc()).limit(k).agg(F.min("id")).first()[0]
+    recent = log if threshold is None else log.filter(F.col("id") >= F.lit(threshold))
+    return recent.select(*ACCESS_LOG_COLUMNS).orderBy(F.col("id").desc()).limit(k)
 
 
 def cache_clients_by_day_ipaddr(log: DataFrame) -> DataFrame:
