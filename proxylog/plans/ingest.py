@@ -31,7 +31,7 @@ from proxylog.operators.parse import (
     sorted_request_lines,
 )
 from proxylog.sources.schema import ACCESS_LOG_COLUMNS, require_log_columns, require_log_table
-from proxylog.sources.sinks import append_log, append_rejected
+from proxylog.sources.sinks import append_log, append_rejected, append_rows
 from proxylog.sources.storage import stage
 
 
@@ -59,26 +59,70 @@ def number_new_rows(lines: DataFrame, start_id: int, tz: str = "UTC") -> tuple[D
         )
     finally:
         classified.unpersist()
-    numbered = number_tagged(tagged, start_id).select(*ACCESS_LOG_COLUMNS)
+    numbered = number_tagged(tagged, start_id).select(*ACCESS_LOG_COLUMNS, *LINE_KEYS)
     return numbered, rejected
 
 
+def ingested_runs(numbered: DataFrame) -> DataFrame:
+    """Runs of consecutive stored line numbers per segment: ``log_file, first_line, last_line``.
+
+    Ids are dense in arrival order, so ``line_no - id`` stays constant along a
+    run of consecutive accepted lines of one segment; one aggregation turns the
+    rows into runs, usually one per segment.
+    """
+    return (
+        numbered.groupBy("log_file", (F.col("line_no") - F.col("id")).alias("_run"))
+        .agg(F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line"))
+        .drop("_run")
+    )
+
+
+def drop_seen_lines(
+    spark: SparkSession, lines: DataFrame, ledger_table: str, quarantine_table: str
+) -> DataFrame:
+    """Lines not yet stored or quarantined by an earlier ingest.
+
+    An equi-join on the segment with a range test on the line number against
+    the ledger's runs, and an anti-join on the quarantine's keys.
+    """
+    if spark.catalog.tableExists(ledger_table):
+        runs = spark.table(ledger_table)
+        seen = (
+            (lines["log_file"] == runs["log_file"])
+            & (lines["line_no"] >= runs["first_line"])
+            & (lines["line_no"] <= runs["last_line"])
+        )
+        lines = lines.join(runs, seen, "left_anti")
+    if spark.catalog.tableExists(quarantine_table):
+        refused = spark.table(quarantine_table).select(*LINE_KEYS)
+        lines = lines.join(refused, list(LINE_KEYS), "left_anti")
+    return lines
+
+
 def ingest_log_lines(
     spark: SparkSession,
     lines: DataFrame,
     log_table: str,
     quarantine_table: str,
     tz: str = "UTC",
+    ledger_table: str | None = None,
 ) -> DataFrame:
     """Append the accepted lines to ``log_table`` and quarantine the rest.
 
-    Returns the appended rows, read back from the table.
+    With ``ledger_table``, lines stored or quarantined by an earlier run are
+    skipped and this run's stored lines are recorded there, so running the job
+    again over the same segments appends nothing.  Returns the appended rows,
+    read back from the table.
     """
     existing = require_log_table(spark, log_table)
+    if ledger_table:
+        lines = drop_seen_lines(spark, lines, ledger_table, quarantine_table)
     base = highest_id(existing)
     accepted, rejected = number_new_rows(lines, base + 1, tz)
     append_rejected(rejected, quarantine_table)
     append_log(accepted, log_table)
+    if ledger_table:
+        append_rows(ingested_runs(accepted), ledger_table)
     return spark.table(log_table).filter(F.col("id") > base).select(*ACCESS_LOG_COLUMNS)
 
 

@@ -62,6 +62,21 @@ def test_ingest_appends_after_the_highest_id(spark):
     assert spark.table(table).count() == 11
 
 
+def test_rerunning_ingest_appends_nothing_new(spark):
+    db = work_database(spark)
+    table, bad, ledger = f"{db}.access_log", f"{db}.quarantine", f"{db}.ingested"
+    append_log(P.parse_log(line_frame(spark, GOLDEN_LINES[:1]), start_id=1), table)
+    first = line_frame(spark, GOLDEN_LINES[:8])
+    assert ingest_log_lines(spark, first, table, bad, ledger_table=ledger).count() == 8
+    everything = line_frame(spark, GOLDEN_LINES)
+    again = ingest_log_lines(spark, everything, table, bad, ledger_table=ledger).collect()
+    assert sorted(r.id for r in again) == [10]
+    assert spark.table(table).count() == 10
+    assert spark.table(bad).count() == 4
+    assert ingest_log_lines(spark, everything, table, bad, ledger_table=ledger).count() == 0
+    assert spark.table(bad).count() == 4
+
+
 def _summary_rows(spark, rows):
     return spark.createDataFrame(
         rows,
