@@ -78,15 +78,24 @@ def ingested_runs(numbered: DataFrame) -> DataFrame:
 
 
 def drop_seen_lines(
-    spark: SparkSession, lines: DataFrame, ledger_table: str, quarantine_table: str
+    spark: SparkSession,
+    lines: DataFrame,
+    ledger_table: str,
+    quarantine_table: str,
+    before_batch: int | None = None,
 ) -> DataFrame:
     """Lines not yet stored or quarantined by an earlier ingest.
 
     An equi-join on the segment with a range test on the line number against
-    the ledger's runs, and an anti-join on the quarantine's keys.
+    the ledger's runs, and an anti-join on the quarantine's keys.  With
+    ``before_batch``, only entries of earlier micro-batches count (tables
+    partitioned by ``ingest_batch``), so a replayed batch still sees its lines.
     """
+    def earlier(frame: DataFrame) -> DataFrame:
+        return frame if before_batch is None else frame.filter(F.col("ingest_batch") < before_batch)
+
     if spark.catalog.tableExists(ledger_table):
-        runs = spark.table(ledger_table)
+        runs = earlier(spark.table(ledger_table))
         seen = (
             (lines["log_file"] == runs["log_file"])
             & (lines["line_no"] >= runs["first_line"])
@@ -94,7 +103,7 @@ def drop_seen_lines(
         )
         lines = lines.join(runs, seen, "left_anti")
     if spark.catalog.tableExists(quarantine_table):
-        refused = spark.table(quarantine_table).select(*LINE_KEYS)
+        refused = earlier(spark.table(quarantine_table)).select(*LINE_KEYS)
         lines = lines.join(refused, list(LINE_KEYS), "left_anti")
     return lines
 

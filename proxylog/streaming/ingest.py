@@ -3,9 +3,11 @@
 Lines arrive as files (for example one Parquet or text file per delivered
 segment) and are read with Structured Streaming.  Per micro-batch:
 
-* lines already seen in an earlier batch are dropped: the stream keeps the
-  ``(log_file, line_no)`` keys in its state store (no watermark, so a late
-  line is never dropped for lateness);
+* lines already seen in an earlier batch are dropped, with no watermark, so a
+  late line is never dropped for lateness.  With a ledger table the batch is
+  anti-joined against the runs of line numbers and the quarantined keys that
+  earlier batches stored, and the stream keeps no state at all; without one,
+  the stream keeps every ``(log_file, line_no)`` key in its state store;
 * the batch is parsed and classified like a batch ingest;
 * accepted rows are numbered from the id after the previous batch's last one,
   kept in a one-row record per batch beside the checkpoint, so a replayed
@@ -29,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from proxylog.operators.parse import LINE_KEYS
-from proxylog.plans.ingest import highest_id, number_new_rows
+from proxylog.plans.ingest import drop_seen_lines, highest_id, ingested_runs, number_new_rows
 from proxylog.sources.schema import ACCESS_LOG_COLUMNS, require_log_columns
 
 LINE_SCHEMA = "log_file string, line_no bigint, value string"
@@ -77,8 +79,10 @@ class IngestBatchWriter:
         progress: str,
         base_id: int,
         tz: str = "UTC",
+        ledger_table: str | None = None,
     ) -> None:
         self.spark = spark
+        self.ledger_table = ledger_table
         self.log_table = log_table
         self.quarantine_table = quarantine_table
         self.progress = progress.rstrip("/")
@@ -111,10 +115,15 @@ class IngestBatchWriter:
         # see all of it) and rewrites its own partitions with the same ids.
         spark = batch.sparkSession
         first_id = self.next_id(batch_id)
-        accepted, rejected = number_new_rows(batch, first_id, self.tz)
+        lines = batch
+        if self.ledger_table:
+            lines = drop_seen_lines(spark, batch, self.ledger_table, self.quarantine_table, batch_id)
+        accepted, rejected = number_new_rows(lines, first_id, self.tz)
         tag = F.lit(batch_id).cast("long").alias(BATCH_COLUMN)
-        _write_batch(accepted.select("*", tag), self.log_table, ["date_day", BATCH_COLUMN])
+        _write_batch(accepted.select(*ACCESS_LOG_COLUMNS, tag), self.log_table, ["date_day", BATCH_COLUMN])
         _write_batch(rejected.select("*", tag), self.quarantine_table, [BATCH_COLUMN])
+        if self.ledger_table:
+            _write_batch(ingested_runs(accepted).select("*", tag), self.ledger_table, [BATCH_COLUMN])
         self._save(spark, batch_id, first_id, accepted.count())
 
 
@@ -128,18 +137,24 @@ def stream_ingest(
     tz: str = "UTC",
     available_now: bool = True,
     wrap: Callable[[Callable[[DataFrame, int], None]], Callable[[DataFrame, int], None]] | None = None,
+    ledger_table: str | None = None,
 ) -> StreamingQuery:
     """Start ingesting the line stream ``lines`` into ``log_table``.
 
     Ids continue after ``base_id``.  With ``available_now`` the query drains
     what has arrived and stops; otherwise it keeps running.  ``wrap`` may
-    decorate the batch function (for example to add monitoring).
+    decorate the batch function (for example to add monitoring).  With
+    ``ledger_table``, repeated lines are found in that compact table instead of
+    in the stream's state, so the state does not grow with the lines.
     """
     if spark.catalog.tableExists(log_table):
         require_log_columns(spark.table(log_table), log_table)
-    writer = IngestBatchWriter(spark, log_table, quarantine_table, f"{checkpoint}/ids", base_id, tz)
+    writer = IngestBatchWriter(
+        spark, log_table, quarantine_table, f"{checkpoint}/ids", base_id, tz, ledger_table
+    )
     handler = wrap(writer) if wrap else writer
-    stream = distinct_lines(lines).writeStream.foreachBatch(handler).option(
+    source = lines if ledger_table else distinct_lines(lines)
+    stream = source.writeStream.foreachBatch(handler).option(
         "checkpointLocation", f"{checkpoint}/stream"
     )
     stream = stream.trigger(availableNow=True) if available_now else stream

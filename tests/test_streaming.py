@@ -49,11 +49,14 @@ def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
-def test_stream_equals_batch(spark, landed):
+@pytest.mark.parametrize("with_ledger", [False, True])
+def test_stream_equals_batch(spark, landed, with_ledger):
     db = work_database(spark)
     checkpoint = scratch_path(spark, "ckpt-test")
+    ledger = f"{db}.seen" if with_ledger else None
     query = stream_ingest(
-        spark, read_line_stream(spark, landed, 1), f"{db}.log", f"{db}.bad", checkpoint, base_id=100
+        spark, read_line_stream(spark, landed, 1), f"{db}.log", f"{db}.bad", checkpoint, base_id=100,
+        ledger_table=ledger,
     )
     query.awaitTermination()
     got = streamed_rows(spark, f"{db}.log")
@@ -63,9 +66,11 @@ def test_stream_equals_batch(spark, landed):
     assert late_day[dt.date(2024, 1, 1)] == 7
 
 
-def test_restart_after_a_stop_between_write_and_commit(spark, landed):
+@pytest.mark.parametrize("with_ledger", [False, True])
+def test_restart_after_a_stop_between_write_and_commit(spark, landed, with_ledger):
     db = work_database(spark)
     checkpoint = scratch_path(spark, "ckpt-test")
+    ledger = f"{db}.seen" if with_ledger else None
 
     def stop_after_first(writer):
         def handle(batch, batch_id):
@@ -76,11 +81,14 @@ def test_restart_after_a_stop_between_write_and_commit(spark, landed):
         return handle
 
     first = stream_ingest(
-        spark, read_line_stream(spark, landed, 1), f"{db}.log", f"{db}.bad", checkpoint, 100, wrap=stop_after_first
+        spark, read_line_stream(spark, landed, 1), f"{db}.log", f"{db}.bad", checkpoint, 100,
+        wrap=stop_after_first, ledger_table=ledger,
     )
     with pytest.raises(Exception):
         first.awaitTermination()
-    second = stream_ingest(spark, read_line_stream(spark, landed, 1), f"{db}.log", f"{db}.bad", checkpoint, 100)
+    second = stream_ingest(
+        spark, read_line_stream(spark, landed, 1), f"{db}.log", f"{db}.bad", checkpoint, 100, ledger_table=ledger
+    )
     second.awaitTermination()
     got = streamed_rows(spark, f"{db}.log")
     assert _rows(got) == _rows(_batch_expected(spark))
