@@ -59,11 +59,10 @@ def keep_partitions(rows: DataFrame) -> DataFrame:
     return rows.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def number_tagged(tagged: DataFrame, start: int, id_col: str = "id") -> DataFrame:
-    """Turn the tags of :func:`order_into_partitions` into dense ids from ``start``.
+def partition_offsets(tagged: DataFrame, start: int) -> tuple[DataFrame, int]:
+    """First id of every partition of ``tagged``, and the number of rows.
 
-    ``tagged`` must be materialised (staged or persisted): it is read once to
-    count the rows of each partition and once more to number them.
+    Only the per-partition counts (one row per partition) reach the driver.
     """
     spark = tagged.sparkSession
     counts = sorted(
@@ -75,14 +74,33 @@ def number_tagged(tagged: DataFrame, start: int, id_col: str = "id") -> DataFram
     for part, n in counts:
         offsets.append((part, running))
         running += n
-    offset_frame = spark.createDataFrame(offsets, f"{_PART} int, _arrival_offset long")
+    frame = spark.createDataFrame(offsets, f"{_PART} int, _arrival_offset long")
+    return frame, running - start
+
+
+def apply_offsets(tagged: DataFrame, offsets: DataFrame, id_col: str = "id") -> DataFrame:
+    """Dense ids from the tags and the per-partition first ids.
+
+    The offsets table has one row per partition, a size fixed by the
+    partition count, so it is broadcast.
+    """
     return (
-        tagged.join(F.broadcast(offset_frame), _PART)
+        tagged.join(F.broadcast(offsets), _PART)
         .withColumn(id_col, F.col("_arrival_offset") + F.col(_POS))
         .drop(_PART, _POS, "_arrival_offset")
     )
 
 
+def number_tagged(tagged: DataFrame, start: int, id_col: str = "id") -> DataFrame:
+    """Turn the tags of :func:`order_into_partitions` into dense ids from ``start``.
+
+    ``tagged`` must be materialised (staged or persisted): it is read once to
+    count the rows of each partition and once more to number them.
+    """
+    offsets, _ = partition_offsets(tagged, start)
+    return apply_offsets(tagged, offsets, id_col)
+
+
 def number_rows(
     df: DataFrame,
     order: Sequence[str | Column],

@@ -21,7 +21,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from proxylog.operators.ids import number_tagged, tag_sorted
+from proxylog.operators.ids import apply_offsets, partition_offsets, tag_sorted
 from proxylog.operators.parse import (
     LINE_KEYS,
     cast_log_fields,
@@ -44,9 +44,15 @@ def highest_id(log: DataFrame) -> int:
 def number_new_rows(lines: DataFrame, start_id: int, tz: str = "UTC") -> tuple[DataFrame, DataFrame]:
     """Parse ``lines`` once into numbered accepted rows and rejected lines.
 
-    Returns ``(accepted, rejected)``; the accepted rows are staged, so both
-    results can be used repeatedly without parsing again.
+    Returns ``(accepted, rejected)``; both are staged, so they can be used
+    repeatedly without parsing again.
     """
+    accepted, rejected, _ = parse_and_number(lines, start_id, tz)
+    return accepted, rejected
+
+
+def parse_and_number(lines: DataFrame, start_id: int, tz: str = "UTC") -> tuple[DataFrame, DataFrame, int]:
+    """Like :func:`number_new_rows`, also returning how many rows were accepted."""
     classified = cast_log_fields(classify_lines(sorted_request_lines(lines)), tz).persist(
         StorageLevel.MEMORY_AND_DISK
     )
@@ -59,8 +65,9 @@ def number_new_rows(lines: DataFrame, start_id: int, tz: str = "UTC") -> tuple[D
         )
     finally:
         classified.unpersist()
-    numbered = number_tagged(tagged, start_id).select(*ACCESS_LOG_COLUMNS, *LINE_KEYS)
-    return numbered, rejected
+    offsets, accepted_count = partition_offsets(tagged, start_id)
+    numbered = apply_offsets(tagged, offsets).select(*ACCESS_LOG_COLUMNS, *LINE_KEYS)
+    return numbered, rejected, accepted_count
 
 
 def ingested_runs(numbered: DataFrame) -> DataFrame:

@@ -16,6 +16,8 @@ because they weigh rows by ``num_requests`` and ``traffic_bytes``.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,16 +84,20 @@ def register_reports(log: DataFrame, frames: dict[str, DataFrame] | None = None)
     return frames
 
 
-def publish_reports(spark: SparkSession, log: DataFrame, out_dir: str) -> DataFrame:
+def publish_reports(spark: SparkSession, log: DataFrame, out_dir: str, parallel: int = 8) -> DataFrame:
     """Register all 27 reports as views and write each to ``out_dir/<name>``.
 
+    The reports read small staged roll-ups, so each write is a short job; up
+    to ``parallel`` of them are submitted at once and share the cluster.
     Returns ``report_name, num_rows``, counted from what was written.
     """
-    frames = register_reports(log, report_frames(log))
-    counts = []
-    for name in R.REPORTS:
+    register_reports(log, report_frames(log))
+
+    def write(name: str) -> tuple[str, int]:
         path = f"{out_dir.rstrip('/')}/{name}"
         spark.sql(f"SELECT * FROM `{name}`").write.mode("overwrite").parquet(path)
-        counts.append((name, spark.read.parquet(path).count()))
-    del frames
+        return name, spark.read.parquet(path).count()
+
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        counts = list(pool.map(write, R.REPORTS))
     return spark.createDataFrame(counts, "report_name string, num_rows long")
