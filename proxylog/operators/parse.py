@@ -31,7 +31,6 @@ from proxylog.functions import fields as FL
 from proxylog.functions.urls import url_domain
 from proxylog.operators.ids import (
     keep_partitions,
-    number_rows,
     number_tagged,
     order_into_partitions,
     tag_sorted,
@@ -173,13 +172,6 @@ def parse_log(
     return number_tagged(tagged, start_id).select(*ACCESS_LOG_COLUMNS)
 
 
-def number_in_arrival_order(
-    rows: DataFrame, start_id: int, keys: Sequence[str] = LINE_KEYS
-) -> DataFrame:
-    """Number rows densely from ``start_id`` by the line keys (with a shuffle)."""
-    return number_rows(rows, list(keys), start_id)
-
-
 __all__ = [
     "BAD_NUMBER_REASON",
     "FIELD_COUNT_REASON",
@@ -188,7 +180,6 @@ __all__ = [
     "cast_log_fields",
     "classify_lines",
     "dedupe_lines",
-    "number_in_arrival_order",
     "order_into_partitions",
     "parse_log",
     "parsed_lines",

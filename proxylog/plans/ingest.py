@@ -30,7 +30,7 @@ from proxylog.operators.parse import (
     select_log_records,
     sorted_request_lines,
 )
-from proxylog.sources.schema import ACCESS_LOG_COLUMNS, require_log_columns, require_log_table
+from proxylog.sources.schema import ACCESS_LOG_COLUMNS, require_log_table
 from proxylog.sources.sinks import append_log, append_rejected, append_rows
 from proxylog.sources.storage import stage
 
@@ -177,8 +177,3 @@ def quarantine_lines(lines: DataFrame) -> DataFrame:
     """The request lines ingest refuses, each once, with the reason."""
     classified = classify_lines(select_log_records(dedupe_lines(lines)))
     return classified.filter(F.col("reason").isNotNull()).select(*LINE_KEYS, "value", "reason")
-
-
-def check_before_ingest(log: DataFrame) -> DataFrame:
-    """Fail unless ``log`` has every column ingest writes; return it unchanged."""
-    return require_log_columns(log)

@@ -33,11 +33,6 @@ def read_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "log_lines")
 
 
-def read_log_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rolled-up history, with identical repeated rows counted once."""
-    return read_table(spark, tables_dir, "log_summary").distinct()
-
-
 def read_log_text(spark: SparkSession, path: str) -> DataFrame:
     """Newline-delimited log files as ``log_file``, ``line_no``, ``value``.
 

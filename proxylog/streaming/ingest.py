@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from proxylog.operators.parse import LINE_KEYS
-from proxylog.plans.ingest import drop_seen_lines, highest_id, ingested_runs, parse_and_number
+from proxylog.plans.ingest import drop_seen_lines, ingested_runs, parse_and_number
 from proxylog.sources.schema import ACCESS_LOG_COLUMNS, require_log_columns
 
 LINE_SCHEMA = "log_file string, line_no bigint, value string"
@@ -164,8 +164,3 @@ def stream_ingest(
 def streamed_rows(spark: SparkSession, log_table: str) -> DataFrame:
     """The stored rows of a streamed table, in the request table's columns."""
     return spark.table(log_table).select(*ACCESS_LOG_COLUMNS)
-
-
-def continue_after(log: DataFrame) -> int:
-    """The highest id of an existing table, for ``base_id``."""
-    return highest_id(log)
