@@ -56,7 +56,8 @@ def test_heavy_domains(log, sf001):
 
 
 def test_heavy_domains_keep_a_tiny_k_bound(spark):
-    # Many tasks and few counters still bound the error by N / (k + 1).
+    # Made up for the test: one hot domain, 500 others and NULLs over 9 tasks;
+    # few counters still bound the error by N / (k + 1).
     rows = [("hot",)] * 3000 + [(f"d{i % 500}",) for i in range(7000)] + [(None,)] * 400
     frame = spark.createDataFrame(rows, "request_url string").repartition(9)
     got = {r.request_url: r.est for r in X.approx_heavy_domains(frame, share=0.03, k=50).collect()}

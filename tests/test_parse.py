@@ -82,7 +82,7 @@ def test_url_domain(spark, url, domain):
 
 
 def test_whitespace_variants_are_accepted(spark):
-    # Tabs, trailing blanks and a carriage return all separate fields.
+    # Made up for the test: tabs, trailing blanks and a carriage return all separate fields.
     lines = [
         "L1704067200.000\t12\t10.0.0.1\tTCP_HIT\t200\t1000\tGET\thttp://a.example/\talice\tNONE\t-\ttext/html",
         "L1704067200.000 12 10.0.0.1 TCP_HIT 200 1000 GET http://a.example/ alice NONE - text/html   ",
@@ -94,6 +94,8 @@ def test_whitespace_variants_are_accepted(spark):
 
 
 def test_numbers_are_checked(spark):
+    # Made up for the test: an unreadable elapsed time, a year-10000 epoch,
+    # four decimals, and a reply larger than 2^31 bytes that must be kept.
     lines = [
         "L1704067200.000 n/a 10.0.0.1 TCP_HIT 200 1 GET http://a/ - NONE - -",
         "L253402300800.000 1 10.0.0.1 TCP_HIT 200 1 GET http://a/ - NONE - -",
@@ -108,6 +110,7 @@ def test_numbers_are_checked(spark):
 
 
 def test_local_day_ignores_session_zone(spark):
+    # Made up for the test: 02:30 UTC on the day New York skips 02:00-03:00.
     line = "L1710037800.999 1 10.0.0.1 TCP_HIT 200 1 GET http://a/ - NONE - -"
     before = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
@@ -123,6 +126,7 @@ def test_local_day_ignores_session_zone(spark):
 
 
 def test_repeated_lines_and_keys(spark):
+    # Made up for the test: one line under three keys, one key delivered twice.
     line = GOLDEN_LINES[0]
     frame = spark.createDataFrame(
         [("a", 1, line), ("a", 2, line), ("a", 1, line), ("b", 1, line)],
@@ -133,6 +137,7 @@ def test_repeated_lines_and_keys(spark):
 
 
 def test_ids_follow_arrival_order_across_partitions(spark):
+    # Made up for the test: 20 segments of 59 lines, shuffled across partitions.
     lines = [
         (f"seg{f:02d}", n, f"L{1704067200 + n}.000 1 10.0.0.{f} TCP_MISS 200 {n} GET http://h{f}/ - DIRECT - -")
         for f in range(20)

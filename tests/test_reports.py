@@ -107,6 +107,7 @@ def test_domains_with_exact_half_up_rounding(log):
 
 
 def test_thresholds_are_strict(spark):
+    # Made up for the test: 100 requests of 50,000 bytes and 102 of 1 byte.
     rows = [(i, dt.date(2024, 1, 1), "a" if i <= 100 else "b", 50_000 if i <= 100 else 1) for i in range(1, 203)]
     frame = spark.createDataFrame(rows, "id long, date_day date, request_url string, reply_size long")
     by_day = R.most_requested_domains_by_day(frame).collect()
@@ -127,6 +128,7 @@ def test_latest_arrivals_by_id(spark, log):
 
 
 def test_null_keys_and_case(spark):
+    # Made up for the test: a NULL day, a NULL user and two spellings of one name.
     rows = [
         (1, None, "Bob", "TCP_HIT", 10),
         (2, dt.date(2024, 1, 1), "bob", "tcp_hit", 20),

@@ -86,6 +86,7 @@ def _summary_rows(spark, rows):
 
 
 def test_rollup_adds_to_existing_groups_and_keeps_nulls(spark):
+    # Made up for the test: summary rows, one repeated, one with a NULL domain.
     day = dt.date(2024, 1, 1)
     log = P.parse_log(line_frame(spark, GOLDEN_LINES))
     old = _summary_rows(
@@ -134,6 +135,7 @@ def test_history_report_counts_repeated_summary_rows_once(spark):
 
 
 def test_drop_auth_challenges_is_exact_and_null_safe(spark):
+    # Made up for the test: denials with and without 407, and NULL status or code.
     rows = [
         (1, "TCP_DENIED", "407"),
         (2, "TCP_DENIED", "403"),
