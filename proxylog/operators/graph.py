@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from proxylog.operators.activity import authenticated
 from proxylog.operators.reports import IP, USER
-from proxylog.sources.storage import stage
+from proxylog.sources.storage import discard, stage
 
 # Node names carry a kind prefix that sorts every address before every user,
 # so the smallest node of a component is its smallest address.
@@ -72,7 +72,9 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
     current = stage(edges.select("src", "dst").distinct(), "components-0")
     before = _fingerprint(current)
     for round_no in range(1, max_rounds + 1):
+        previous = current
         current = stage(_small_star(_large_star(current)), f"components-{round_no}")
+        discard(previous)
         after = _fingerprint(current)
         if after == before:
             break

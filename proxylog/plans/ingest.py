@@ -12,11 +12,13 @@ Plan, for new lines ``L`` and table ``T``:
    them densely from the highest id + 1, using a table of per-partition
    counts (bounded by the partition count);
 6. append rejected lines to the quarantine table and accepted rows to ``T``,
-   partitioned by ``date_day``.
+   partitioned by ``date_day``, then remove the staged rows.
 """
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +34,7 @@ from proxylog.operators.parse import (
 )
 from proxylog.sources.schema import ACCESS_LOG_COLUMNS, require_log_table
 from proxylog.sources.sinks import append_log, append_rejected, append_rows
-from proxylog.sources.storage import stage
+from proxylog.sources.storage import discard, stage
 
 
 def highest_id(log: DataFrame) -> int:
@@ -41,18 +43,13 @@ def highest_id(log: DataFrame) -> int:
     return int(value or 0)
 
 
-def number_new_rows(lines: DataFrame, start_id: int, tz: str = "UTC") -> tuple[DataFrame, DataFrame]:
+def parse_and_number(lines: DataFrame, start_id: int, tz: str = "UTC") -> tuple[DataFrame, DataFrame, int]:
     """Parse ``lines`` once into numbered accepted rows and rejected lines.
 
-    Returns ``(accepted, rejected)``; both are staged, so they can be used
-    repeatedly without parsing again.
+    Returns ``(accepted, rejected, accepted_count)``.  Both frames read staged
+    rows, so they can be used repeatedly without parsing again; pass them to
+    :func:`finish` when done.
     """
-    accepted, rejected, _ = parse_and_number(lines, start_id, tz)
-    return accepted, rejected
-
-
-def parse_and_number(lines: DataFrame, start_id: int, tz: str = "UTC") -> tuple[DataFrame, DataFrame, int]:
-    """Like :func:`number_new_rows`, also returning how many rows were accepted."""
     classified = cast_log_fields(classify_lines(sorted_request_lines(lines)), tz).persist(
         StorageLevel.MEMORY_AND_DISK
     )
@@ -67,9 +64,20 @@ def parse_and_number(lines: DataFrame, start_id: int, tz: str = "UTC") -> tuple[
         classified.unpersist()
     offsets, accepted_count = partition_offsets(tagged, start_id)
     numbered = apply_offsets(tagged, offsets).select(*ACCESS_LOG_COLUMNS, *LINE_KEYS)
+    _STAGED_BY[numbered] = (tagged, rejected)
     return numbered, rejected, accepted_count
 
 
+_STAGED_BY: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
+
+
+def finish(accepted: DataFrame) -> None:
+    """Remove the staged rows behind a result of :func:`parse_and_number`."""
+    staged = _STAGED_BY.pop(accepted, None)
+    if staged:
+        discard(*staged)
+
+
 def ingested_runs(numbered: DataFrame) -> DataFrame:
     """Runs of consecutive stored line numbers per segment: ``log_file, first_line, last_line``.
 
@@ -134,11 +142,14 @@ def ingest_log_lines(
     if ledger_table:
         lines = drop_seen_lines(spark, lines, ledger_table, quarantine_table)
     base = highest_id(existing)
-    accepted, rejected = number_new_rows(lines, base + 1, tz)
-    append_rejected(rejected, quarantine_table)
-    append_log(accepted, log_table)
-    if ledger_table:
-        append_rows(ingested_runs(accepted), ledger_table)
+    accepted, rejected, _ = parse_and_number(lines, base + 1, tz)
+    try:
+        append_rejected(rejected, quarantine_table)
+        append_log(accepted, log_table)
+        if ledger_table:
+            append_rows(ingested_runs(accepted), ledger_table)
+    finally:
+        finish(accepted)
     return spark.table(log_table).filter(F.col("id") > base).select(*ACCESS_LOG_COLUMNS)
 
 

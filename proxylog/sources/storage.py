@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,14 +44,36 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+# Folders this process staged, and so may remove again, by the frame reading them.
+_STAGED: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet under the checkpoint folder and read it back.
 
     Everything computed from the returned frame reads these fixed rows, so two
     actions over it see the same values and a lost executor re-reads files
-    instead of recomputing the upstream plan.
+    instead of recomputing the upstream plan.  Jobs call :func:`discard` once
+    nothing reads the staged rows any more.
     """
     spark = df.sparkSession
     path = scratch_path(spark, f"stage-{name}")
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    staged = spark.read.parquet(path)
+    _STAGED[staged] = path
+    return staged
+
+
+def discard(*frames: DataFrame) -> None:
+    """Remove the folders behind frames returned by :func:`stage` in this process.
+
+    Frames that were not staged here are left alone, so only folders this run
+    made itself are ever removed.
+    """
+    for frame in frames:
+        path = _STAGED.pop(frame, None)
+        if path is None:
+            continue
+        spark = frame.sparkSession
+        jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jvm_path, True)

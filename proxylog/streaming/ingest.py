@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from proxylog.operators.parse import LINE_KEYS
-from proxylog.plans.ingest import drop_seen_lines, ingested_runs, parse_and_number
+from proxylog.plans.ingest import drop_seen_lines, finish, ingested_runs, parse_and_number
 from proxylog.sources.schema import ACCESS_LOG_COLUMNS, require_log_columns
 
 LINE_SCHEMA = "log_file string, line_no bigint, value string"
@@ -120,10 +120,13 @@ class IngestBatchWriter:
             lines = drop_seen_lines(spark, batch, self.ledger_table, self.quarantine_table, batch_id)
         accepted, rejected, accepted_count = parse_and_number(lines, first_id, self.tz)
         tag = F.lit(batch_id).cast("long").alias(BATCH_COLUMN)
-        _write_batch(accepted.select(*ACCESS_LOG_COLUMNS, tag), self.log_table, ["date_day", BATCH_COLUMN])
-        _write_batch(rejected.select("*", tag), self.quarantine_table, [BATCH_COLUMN])
-        if self.ledger_table:
-            _write_batch(ingested_runs(accepted).select("*", tag), self.ledger_table, [BATCH_COLUMN])
+        try:
+            _write_batch(accepted.select(*ACCESS_LOG_COLUMNS, tag), self.log_table, ["date_day", BATCH_COLUMN])
+            _write_batch(rejected.select("*", tag), self.quarantine_table, [BATCH_COLUMN])
+            if self.ledger_table:
+                _write_batch(ingested_runs(accepted).select("*", tag), self.ledger_table, [BATCH_COLUMN])
+        finally:
+            finish(accepted)
         self._save(spark, batch_id, first_id, accepted_count)
 
 
