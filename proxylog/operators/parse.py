@@ -115,13 +115,17 @@ def sorted_request_lines(
 ) -> DataFrame:
     """Request lines, one per key, range-partitioned and sorted in arrival order.
 
-    One shuffle does both jobs: the range partitioning on the line keys also
-    satisfies the clustering that de-duplication needs.  The partition count
-    follows the session's shuffle settings unless given; adaptive execution
-    merges small neighbouring partitions, which keeps arrival order.
+    Copies of a line are first folded by a hash aggregation, which combines
+    them inside each map task before its shuffle, so even a line repeated
+    millions of times sends one row per task onwards.  The range partitioning
+    on the line keys then puts distinct lines in arrival order, and also
+    satisfies the clustering that the final per-key de-duplication needs (for
+    copies that differ in text), so that step adds no shuffle.  The partition
+    count follows the session's shuffle settings unless given; adaptive
+    execution merges small neighbouring partitions, which keeps arrival order.
     """
     keys = list(keys)
-    requests = select_log_records(lines)
+    requests = select_log_records(lines).select(*keys, "value").distinct()
     ranged = (
         requests.repartitionByRange(num_partitions, *keys) if num_partitions else requests.repartitionByRange(*keys)
     )
