@@ -17,8 +17,9 @@ segment) and are read with Structured Streaming.  Per micro-batch:
   write and its commit replaces its own partitions instead of adding copies.
 
 The streamed table therefore has one more partition level, ``ingest_batch``,
-than a batch-ingested one, and should be compacted from time to time; the two
-layouts are kept in separate tables.
+than a batch-ingested one; :func:`compact_streamed_log` folds committed
+batches into one partition per day from time to time.  The two layouts are
+kept in separate tables.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ from pyspark.sql.streaming import StreamingQuery
 from proxylog.operators.parse import LINE_KEYS
 from proxylog.plans.ingest import drop_seen_lines, finish, ingested_runs, parse_and_number
 from proxylog.sources.schema import ACCESS_LOG_COLUMNS, require_log_columns
+from proxylog.sources.storage import discard, stage
 
 LINE_SCHEMA = "log_file string, line_no bigint, value string"
 BATCH_COLUMN = "ingest_batch"
@@ -167,3 +169,38 @@ def stream_ingest(
 def streamed_rows(spark: SparkSession, log_table: str) -> DataFrame:
     """The stored rows of a streamed table, in the request table's columns."""
     return spark.table(log_table).select(*ACCESS_LOG_COLUMNS)
+
+
+def compact_streamed_log(spark: SparkSession, log_table: str, upto_batch: int) -> int:
+    """Fold the partitions of micro-batches up to ``upto_batch`` into one per day.
+
+    Each micro-batch adds a small partition per day it touches.  This rewrites
+    the rows of all batches ``<= upto_batch`` (earlier compactions included)
+    into partitions ``(date_day, ingest_batch = -1 - upto_batch)`` and then
+    drops the folded partitions through the catalog.  The compacted batch
+    number is negative, so no replayed micro-batch can ever overwrite it.
+    Rows are de-duplicated by ``id`` (ids are unique), which makes a rerun
+    after a failure between the rewrite and the drops exact.  Only batches the
+    stream has committed should be folded.  Returns the number of rows kept.
+    """
+    target = -1 - upto_batch
+    folded = spark.table(log_table).filter(F.col(BATCH_COLUMN) <= upto_batch)
+    rows = stage(folded.dropDuplicates(["id"]).drop(BATCH_COLUMN), "compact")
+    try:
+        kept = rows.count()
+        tag = F.lit(target).cast("long").alias(BATCH_COLUMN)
+        _write_batch(rows.repartition("date_day").select("*", tag), log_table, ["date_day", BATCH_COLUMN])
+        partitions = spark.sql(f"SHOW PARTITIONS {log_table}").collect()
+        for row in partitions:
+            spec = dict(part.split("=", 1) for part in row[0].split("/"))
+            batch = int(spec[BATCH_COLUMN])
+            if batch <= upto_batch and batch != target:
+                day = spec["date_day"]
+                day_sql = "NULL" if day == "__HIVE_DEFAULT_PARTITION__" else f"DATE'{day}'"
+                spark.sql(
+                    f"ALTER TABLE {log_table} DROP IF EXISTS PARTITION "
+                    f"(date_day = {day_sql}, {BATCH_COLUMN} = {batch})"
+                )
+    finally:
+        discard(rows)
+    return kept

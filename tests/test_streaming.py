@@ -12,7 +12,7 @@ from proxylog.operators import reports as R
 from proxylog.sources.sinks import work_database
 from proxylog.sources.storage import scratch_path
 from proxylog.streaming import live
-from proxylog.streaming.ingest import read_line_stream, stream_ingest, streamed_rows
+from proxylog.streaming.ingest import compact_streamed_log, read_line_stream, stream_ingest, streamed_rows
 
 # Made up for the test: an old request (2024-01-01) arriving in the last file.
 LATE = "L1704070000.000 5 10.0.0.7 TCP_HIT 200 70 GET http://late.example/ - NONE - -"
@@ -107,3 +107,23 @@ def test_live_reports_follow_the_batch_reports(spark, landed):
     assert _rows(live.hit_ratios_snapshot(spark, f"{db}.daily")) == _rows(R.hit_ratios_by_day(batch))
     assert _rows(live.top_domains_snapshot(spark, f"{db}.domains")) == _rows(R.most_requested_domains(batch))
     assert _rows(live.client_days_snapshot(spark, f"{db}.clients")) == _rows(R.cache_clients_by_day_ipaddr(batch))
+
+
+def test_compaction_folds_batches_without_changing_rows(spark, landed):
+    db = work_database(spark)
+    table = f"{db}.log"
+    stream_ingest(
+        spark, read_line_stream(spark, landed, 1), table, f"{db}.bad", scratch_path(spark, "ckpt"), 100
+    ).awaitTermination()
+    before = _rows(streamed_rows(spark, table))
+    partitions = spark.sql(f"SHOW PARTITIONS {table}").count()
+    assert compact_streamed_log(spark, table, 1) == 9
+    assert _rows(streamed_rows(spark, table)) == before
+    # A second fold over the same batches, as after a failure, changes nothing.
+    assert compact_streamed_log(spark, table, 1) == 9
+    assert _rows(streamed_rows(spark, table)) == before
+    assert compact_streamed_log(spark, table, 2) == 10
+    assert _rows(streamed_rows(spark, table)) == before
+    after = spark.sql(f"SHOW PARTITIONS {table}").collect()
+    assert len(after) < partitions
+    assert all("ingest_batch=-3" in row[0] for row in after)
