@@ -96,7 +96,7 @@ def drop_seen_lines(
     spark: SparkSession,
     lines: DataFrame,
     ledger_table: str,
-    quarantine_table: str,
+    quarantine_table: str | None,
     before_batch: int | None = None,
 ) -> DataFrame:
     """Lines not yet stored or quarantined by an earlier ingest.
@@ -117,7 +117,7 @@ def drop_seen_lines(
             & (lines["line_no"] <= runs["last_line"])
         )
         lines = lines.join(runs, seen, "left_anti")
-    if spark.catalog.tableExists(quarantine_table):
+    if quarantine_table and spark.catalog.tableExists(quarantine_table):
         refused = earlier(spark.table(quarantine_table)).select(*LINE_KEYS)
         lines = lines.join(refused, list(LINE_KEYS), "left_anti")
     return lines

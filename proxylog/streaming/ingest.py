@@ -55,7 +55,11 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(list(LINE_KEYS))
 
 
-def _write_batch(rows: DataFrame, table: str, partitions: list[str]) -> None:
+def overwrite_partitions(rows: DataFrame, table: str, partitions: list[str]) -> None:
+    """Write ``rows`` into ``table``, replacing exactly the partitions they fall in.
+
+    Creates the table, partitioned by ``partitions``, when missing.
+    """
     spark = rows.sparkSession
     if spark.catalog.tableExists(table):
         rows.select(*spark.table(table).columns).write.mode("overwrite").option(
@@ -123,10 +127,10 @@ class IngestBatchWriter:
         accepted, rejected, accepted_count = parse_and_number(lines, first_id, self.tz)
         tag = F.lit(batch_id).cast("long").alias(BATCH_COLUMN)
         try:
-            _write_batch(accepted.select(*ACCESS_LOG_COLUMNS, tag), self.log_table, ["date_day", BATCH_COLUMN])
-            _write_batch(rejected.select("*", tag), self.quarantine_table, [BATCH_COLUMN])
+            overwrite_partitions(accepted.select(*ACCESS_LOG_COLUMNS, tag), self.log_table, ["date_day", BATCH_COLUMN])
+            overwrite_partitions(rejected.select("*", tag), self.quarantine_table, [BATCH_COLUMN])
             if self.ledger_table:
-                _write_batch(ingested_runs(accepted).select("*", tag), self.ledger_table, [BATCH_COLUMN])
+                overwrite_partitions(ingested_runs(accepted).select("*", tag), self.ledger_table, [BATCH_COLUMN])
         finally:
             finish(accepted)
         self._save(spark, batch_id, first_id, accepted_count)
@@ -189,7 +193,7 @@ def compact_streamed_log(spark: SparkSession, log_table: str, upto_batch: int) -
     try:
         kept = rows.count()
         tag = F.lit(target).cast("long").alias(BATCH_COLUMN)
-        _write_batch(rows.repartition("date_day").select("*", tag), log_table, ["date_day", BATCH_COLUMN])
+        overwrite_partitions(rows.repartition("date_day").select("*", tag), log_table, ["date_day", BATCH_COLUMN])
         partitions = spark.sql(f"SHOW PARTITIONS {log_table}").collect()
         for row in partitions:
             spec = dict(part.split("=", 1) for part in row[0].split("/"))

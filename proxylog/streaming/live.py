@@ -1,7 +1,9 @@
 """Reports kept up to date while log lines stream in.
 
-Each live report is a streaming aggregation over the accepted lines, with its
-progress and state in a checkpoint.  There is no watermark: a line that
+Two forms.  The first is a streaming aggregation over the accepted lines, with
+its progress and state in a checkpoint and state store; it keeps every line
+key seen, to drop redelivered lines.  The second (``*_folded``, below) keeps no
+stream state and suits logs that grow without bound.  There is no watermark: a line that
 arrives days late still counts towards its own day, as the batch reports do.
 The aggregated state is small (one row per day, or per domain, or per day and
 address), and after every micro-batch the current result replaces the previous
@@ -18,7 +20,8 @@ from proxylog.functions.numeric import percent_or_zero
 from proxylog.functions.status import is_hit
 from proxylog.operators.parse import cast_log_fields, classify_lines, select_log_records
 from proxylog.operators.reports import DAY, IP, URL
-from proxylog.streaming.ingest import distinct_lines
+from proxylog.plans.ingest import drop_seen_lines, finish, ingested_runs, parse_and_number
+from proxylog.streaming.ingest import BATCH_COLUMN, distinct_lines, overwrite_partitions
 
 
 def accepted_line_stream(lines: DataFrame, tz: str = "UTC") -> DataFrame:
@@ -118,3 +121,119 @@ def top_domains_snapshot(spark: SparkSession, table: str, k: int = 100) -> DataF
 def client_days_snapshot(spark: SparkSession, table: str) -> DataFrame:
     """The (day, address) pairs from a :func:`live_client_days` table."""
     return spark.table(table).select(DAY, IP).orderBy(DAY, IP)
+
+
+# ------------------------------------------------- state-free live reports
+#
+# The state store above keeps every line key ever seen, which grows with the
+# log.  These variants keep no stream state: each micro-batch drops the lines
+# that earlier batches stored (runs of line numbers per segment in a ledger
+# table), aggregates itself, and folds that into the previous snapshot.
+# Snapshots are versioned by batch (``snapshot[b] = snapshot[b-1] + batch b``)
+# and written by partition overwrite, so a replayed batch rewrites the same
+# version; only the two newest versions are kept.
+
+SNAPSHOT_BATCH = "snapshot_batch"
+
+
+def _daily_part(accepted: DataFrame) -> DataFrame:
+    hit = is_hit()
+    return accepted.groupBy(DAY).agg(
+        F.count(F.lit(1)).alias("total_requests"),
+        F.sum("reply_size").alias("total_traffic"),
+        F.count(F.when(hit, 1)).alias("hit_requests"),
+        F.sum(F.when(hit, F.col("reply_size"))).alias("hit_traffic"),
+    )
+
+
+def _daily_merge(previous: DataFrame, part: DataFrame) -> DataFrame:
+    return previous.unionByName(part).groupBy(DAY).agg(
+        F.sum("total_requests").alias("total_requests"),
+        F.sum("total_traffic").alias("total_traffic"),
+        F.sum("hit_requests").alias("hit_requests"),
+        F.sum("hit_traffic").alias("hit_traffic"),
+    )
+
+
+def _domain_part(accepted: DataFrame) -> DataFrame:
+    return accepted.groupBy(URL).agg(F.count(F.lit(1)).alias("num_requests"))
+
+
+def _domain_merge(previous: DataFrame, part: DataFrame) -> DataFrame:
+    return previous.unionByName(part).groupBy(URL).agg(F.sum("num_requests").alias("num_requests"))
+
+
+def _pairs_part(accepted: DataFrame) -> DataFrame:
+    return accepted.select(DAY, IP).distinct()
+
+
+def _pairs_merge(previous: DataFrame, part: DataFrame) -> DataFrame:
+    return previous.unionByName(part).distinct()
+
+
+class FoldingWriter:
+    """``foreachBatch`` function folding each batch into a versioned snapshot."""
+
+    def __init__(self, spark: SparkSession, table: str, ledger_table: str, part, merge, tz: str = "UTC") -> None:
+        self.spark = spark
+        self.table = table
+        self.ledger_table = ledger_table
+        self.part = part
+        self.merge = merge
+        self.tz = tz
+
+    def _versions(self) -> list[int]:
+        if not self.spark.catalog.tableExists(self.table):
+            return []
+        rows = self.spark.sql(f"SHOW PARTITIONS {self.table}").collect()
+        return sorted(int(row[0].split("=", 1)[1]) for row in rows)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = self.spark
+        lines = drop_seen_lines(spark, batch, self.ledger_table, None, batch_id)
+        accepted, _, _ = parse_and_number(lines, 0, self.tz)
+        try:
+            part = self.part(accepted)
+            earlier = [v for v in self._versions() if v < batch_id]
+            if earlier:
+                previous = spark.table(self.table).filter(F.col(SNAPSHOT_BATCH) == earlier[-1]).drop(SNAPSHOT_BATCH)
+                current = self.merge(previous, part)
+            else:
+                current = part
+            tag = F.lit(batch_id).cast("long").alias(SNAPSHOT_BATCH)
+            overwrite_partitions(current.select("*", tag), self.table, [SNAPSHOT_BATCH])
+            tag = F.lit(batch_id).cast("long").alias(BATCH_COLUMN)
+            overwrite_partitions(ingested_runs(accepted).select("*", tag), self.ledger_table, [BATCH_COLUMN])
+        finally:
+            finish(accepted)
+        for old in earlier[:-1]:
+            spark.sql(f"ALTER TABLE {self.table} DROP IF EXISTS PARTITION ({SNAPSHOT_BATCH} = {old})")
+
+
+def _start_folding(lines: DataFrame, table: str, checkpoint: str, ledger_table: str, part, merge, available_now: bool):
+    writer = FoldingWriter(lines.sparkSession, table, ledger_table, part, merge)
+    stream = lines.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
+    return (stream.trigger(availableNow=True) if available_now else stream).start()
+
+
+def live_daily_totals_folded(lines: DataFrame, table: str, checkpoint: str, ledger_table: str, available_now: bool = True) -> StreamingQuery:
+    """:func:`live_daily_totals` without stream state (see above)."""
+    return _start_folding(lines, table, checkpoint, ledger_table, _daily_part, _daily_merge, available_now)
+
+
+def live_domain_counts_folded(lines: DataFrame, table: str, checkpoint: str, ledger_table: str, available_now: bool = True) -> StreamingQuery:
+    """:func:`live_domain_counts` without stream state."""
+    return _start_folding(lines, table, checkpoint, ledger_table, _domain_part, _domain_merge, available_now)
+
+
+def live_client_days_folded(lines: DataFrame, table: str, checkpoint: str, ledger_table: str, available_now: bool = True) -> StreamingQuery:
+    """:func:`live_client_days` without stream state."""
+    return _start_folding(lines, table, checkpoint, ledger_table, _pairs_part, _pairs_merge, available_now)
+
+
+def latest_snapshot(spark: SparkSession, table: str) -> str:
+    """A view of the newest snapshot version of a folded live table; returns its name."""
+    newest = spark.table(table).agg(F.max(SNAPSHOT_BATCH)).first()[0]
+    view = f"{table.replace('.', '_')}_latest"
+    spark.table(table).filter(F.col(SNAPSHOT_BATCH) == newest).drop(SNAPSHOT_BATCH).createOrReplaceTempView(view)
+    return view

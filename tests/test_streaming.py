@@ -127,3 +127,31 @@ def test_compaction_folds_batches_without_changing_rows(spark, landed):
     after = spark.sql(f"SHOW PARTITIONS {table}").collect()
     assert len(after) < partitions
     assert all("ingest_batch=-3" in row[0] for row in after)
+
+
+def test_folded_live_reports_match_batch_and_survive_a_stop(spark, landed):
+    db = work_database(spark)
+    batch = _batch_expected(spark)
+    checkpoint = scratch_path(spark, "ckpt")
+    writer = live.FoldingWriter(spark, f"{db}.daily", f"{db}.seen", live._daily_part, live._daily_merge)
+
+    def stop_after_second(batch_frame, batch_id):
+        writer(batch_frame, batch_id)
+        if batch_id == 1:
+            raise RuntimeError("stopped after folding batch 1")
+
+    stream = read_line_stream(spark, landed, 1).writeStream.foreachBatch(stop_after_second)
+    with pytest.raises(Exception):
+        stream.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+    live.live_daily_totals_folded(
+        read_line_stream(spark, landed, 1), f"{db}.daily", checkpoint, f"{db}.seen"
+    ).awaitTermination()
+    view = live.latest_snapshot(spark, f"{db}.daily")
+    assert _rows(live.hit_ratios_snapshot(spark, view)) == _rows(R.hit_ratios_by_day(batch))
+    assert spark.sql(f"SHOW PARTITIONS {db}.daily").count() <= 2
+    for start, table, read, report in (
+        (live.live_domain_counts_folded, "domains", live.top_domains_snapshot, R.most_requested_domains),
+        (live.live_client_days_folded, "clients", live.client_days_snapshot, R.cache_clients_by_day_ipaddr),
+    ):
+        start(read_line_stream(spark, landed, 1), f"{db}.{table}", scratch_path(spark, "ckpt"), f"{db}.seen_{table}").awaitTermination()
+        assert _rows(read(spark, live.latest_snapshot(spark, f"{db}.{table}"))) == _rows(report(batch))
