@@ -1,13 +1,16 @@
 """Reports kept up to date while log lines stream in.
 
-Two forms.  The first is a streaming aggregation over the accepted lines, with
-its progress and state in a checkpoint and state store; it keeps every line
-key seen, to drop redelivered lines.  The second (``*_folded``, below) keeps no
-stream state and suits logs that grow without bound.  There is no watermark: a line that
-arrives days late still counts towards its own day, as the batch reports do.
-The aggregated state is small (one row per day, or per domain, or per day and
-address), and after every micro-batch the current result replaces the previous
-one in a table, so readers always see a complete, consistent snapshot.
+Two forms, both with their progress in a checkpoint and no watermark: a line
+that arrives days late still counts towards its own day, as the batch reports
+do.  After every micro-batch the current result is written whole, so readers
+always see a complete, consistent snapshot.
+
+* A streaming aggregation over the accepted lines, with its state in the state
+  store.  The aggregates are small (one row per day, domain, or day and
+  address), but dropping redelivered lines keeps every line key ever seen.
+* The ``*_folded`` form keeps no stream state: redelivered lines are found in
+  a compact ledger, and each batch is folded into a snapshot versioned by
+  batch.  It suits logs that grow without bound.
 """
 
 from __future__ import annotations
