@@ -21,9 +21,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from proxylog.functions.numeric import percent_or_zero
 from proxylog.functions.status import is_hit
-from proxylog.operators.parse import cast_log_fields, classify_lines, select_log_records
+from proxylog.operators.ids import keep_partitions, tag_sorted
+from proxylog.operators.parse import (
+    accepted_rows,
+    cast_log_fields,
+    classify_lines,
+    parsed_lines,
+    select_log_records,
+)
 from proxylog.operators.reports import DAY, IP, URL
-from proxylog.plans.ingest import drop_seen_lines, finish, ingested_runs, parse_and_number
+from proxylog.plans.ingest import drop_seen_lines
 from proxylog.streaming.ingest import BATCH_COLUMN, distinct_lines, overwrite_partitions
 
 
@@ -174,6 +181,21 @@ def _pairs_merge(previous: DataFrame, part: DataFrame) -> DataFrame:
     return previous.unionByName(part).distinct()
 
 
+def line_runs(sorted_rows: DataFrame) -> DataFrame:
+    """Runs of consecutive line numbers per segment among range-sorted rows.
+
+    Positions inside each range partition are dense, so ``line_no`` minus the
+    position stays constant along a run within a partition; a run that spans
+    two partitions simply becomes two entries.  No ids are needed.
+    """
+    tagged = tag_sorted(sorted_rows)
+    return (
+        tagged.groupBy("log_file", "_arrival_part", (F.col("line_no") - F.col("_arrival_pos")).alias("_run"))
+        .agg(F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line"))
+        .drop("_arrival_part", "_run")
+    )
+
+
 class FoldingWriter:
     """``foreachBatch`` function folding each batch into a versioned snapshot."""
 
@@ -194,7 +216,8 @@ class FoldingWriter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
         lines = drop_seen_lines(spark, batch, self.ledger_table, None, batch_id)
-        accepted, _, _ = parse_and_number(lines, 0, self.tz)
+        classified = keep_partitions(parsed_lines(lines, self.tz))
+        accepted = accepted_rows(classified)
         try:
             part = self.part(accepted)
             earlier = [v for v in self._versions() if v < batch_id]
@@ -206,9 +229,9 @@ class FoldingWriter:
             tag = F.lit(batch_id).cast("long").alias(SNAPSHOT_BATCH)
             overwrite_partitions(current.select("*", tag), self.table, [SNAPSHOT_BATCH])
             tag = F.lit(batch_id).cast("long").alias(BATCH_COLUMN)
-            overwrite_partitions(ingested_runs(accepted).select("*", tag), self.ledger_table, [BATCH_COLUMN])
+            overwrite_partitions(line_runs(accepted).select("*", tag), self.ledger_table, [BATCH_COLUMN])
         finally:
-            finish(accepted)
+            classified.unpersist()
         for old in earlier[:-1]:
             spark.sql(f"ALTER TABLE {self.table} DROP IF EXISTS PARTITION ({SNAPSHOT_BATCH} = {old})")
 
