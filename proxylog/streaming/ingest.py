@@ -8,7 +8,8 @@ segment) and are read with Structured Streaming.  Per micro-batch:
   anti-joined against the runs of line numbers and the quarantined keys that
   earlier batches stored, and the stream keeps no state at all; without one,
   the stream keeps every ``(log_file, line_no)`` key in its state store;
-* the batch is parsed and classified like a batch ingest;
+* the batch is parsed and classified like a batch ingest, and kept in the
+  cache while its rows, rejected lines and ledger runs are written;
 * accepted rows are numbered from the id after the previous batch's last one,
   kept in a one-row record per batch beside the checkpoint, so a replayed
   batch gets exactly the same ids;
@@ -32,7 +33,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from proxylog.operators.parse import LINE_KEYS
-from proxylog.plans.ingest import drop_seen_lines, finish, ingested_runs, parse_and_number
+from proxylog.operators.ids import apply_offsets, keep_partitions, partition_offsets, tag_sorted
+from proxylog.operators.parse import accepted_rows, parsed_lines
+from proxylog.plans.ingest import drop_seen_lines, ingested_runs
 from proxylog.sources.schema import ACCESS_LOG_COLUMNS, require_log_columns
 from proxylog.sources.storage import discard, stage
 
@@ -124,15 +127,21 @@ class IngestBatchWriter:
         lines = batch
         if self.ledger_table:
             lines = drop_seen_lines(spark, batch, self.ledger_table, self.quarantine_table, batch_id)
-        accepted, rejected, accepted_count = parse_and_number(lines, first_id, self.tz)
+        # A micro-batch is small: its parsed lines are kept in the cache (a lost
+        # block is recomputed with the same range bounds) rather than staged.
+        classified = keep_partitions(parsed_lines(lines, self.tz))
         tag = F.lit(batch_id).cast("long").alias(BATCH_COLUMN)
         try:
+            tagged = tag_sorted(accepted_rows(classified))
+            offsets, accepted_count = partition_offsets(tagged, first_id)
+            accepted = apply_offsets(tagged, offsets)
             overwrite_partitions(accepted.select(*ACCESS_LOG_COLUMNS, tag), self.log_table, ["date_day", BATCH_COLUMN])
+            rejected = classified.filter(F.col("reason").isNotNull()).select(*LINE_KEYS, "value", "reason")
             overwrite_partitions(rejected.select("*", tag), self.quarantine_table, [BATCH_COLUMN])
             if self.ledger_table:
                 overwrite_partitions(ingested_runs(accepted).select("*", tag), self.ledger_table, [BATCH_COLUMN])
         finally:
-            finish(accepted)
+            classified.unpersist()
         self._save(spark, batch_id, first_id, accepted_count)
 
 
