@@ -31,6 +31,7 @@ from proxylog.functions import fields as FL
 from proxylog.functions.urls import url_domain
 from proxylog.operators.ids import (
     keep_partitions,
+    number_rows,
     number_tagged,
     order_into_partitions,
     tag_sorted,
@@ -81,6 +82,32 @@ def classify_lines(records: DataFrame) -> DataFrame:
     return split_log_fields(records).withColumn("reason", rejection_reason())
 
 
+def derive_day_and_time(records: DataFrame, tz: str = "UTC", epoch_col: str = "time_since_epoch") -> DataFrame:
+    """Set ``date_day`` and ``date_time`` from epoch seconds, local to ``tz``.
+
+    Stored rows carry UTC days; this re-derives them in another zone (with its
+    daylight saving), for reports by local day.  The session zone plays no part.
+    """
+    wall = FL.local_wall_clock(F.col(epoch_col), tz)
+    return records.withColumns({"date_day": FL.local_day(wall), "date_time": FL.local_time_of_day(wall)})
+
+
+def reduce_url_to_domain(records: DataFrame, url_col: str = "request_url") -> DataFrame:
+    """Replace a full-URL column with the domain the log stores for it."""
+    return records.withColumn(url_col, url_domain(F.col(url_col)))
+
+
+def assign_arrival_id(
+    records: DataFrame, start: int = 1, keys: Sequence[str] = LINE_KEYS, id_col: str = "id"
+) -> DataFrame:
+    """Number rows densely from ``start`` in arrival order (``keys`` ascending).
+
+    The keys must be unique; the rows are range-shuffled on them and numbered
+    from per-partition counts (see :mod:`proxylog.operators.ids`).
+    """
+    return number_rows(records, list(keys), start, id_col)
+
+
 def cast_log_fields(records: DataFrame, tz: str = "UTC") -> DataFrame:
     """Build the stored columns (all but ``id``) from the fields.
 
@@ -181,6 +208,9 @@ __all__ = [
     "FIELD_COUNT_REASON",
     "LINE_KEYS",
     "accepted_rows",
+    "assign_arrival_id",
+    "derive_day_and_time",
+    "reduce_url_to_domain",
     "cast_log_fields",
     "classify_lines",
     "dedupe_lines",

@@ -151,3 +151,16 @@ def test_ids_follow_arrival_order_across_partitions(spark):
     assert [(r.client_src_ip_addr, r.reply_size) for r in ordered] == [
         (f"10.0.0.{int(f[3:])}", n) for f, n, _ in expected
     ]
+
+
+def test_standalone_operators(spark):
+    log = P.parse_log(line_frame(spark, GOLDEN_LINES))
+    rome = P.derive_day_and_time(log, "Europe/Rome")
+    counts = {r.date_day.day: r["count"] for r in rome.groupBy("date_day").count().collect()}
+    assert counts == {1: 5, 2: 2, 3: 1, 4: 1}
+    # Made up for the test: full URLs stored before reduction.
+    urls = spark.createDataFrame([("http://u:p@A.example/x",), ("a.example:443",), ("-",)], "request_url string")
+    assert [r.request_url for r in P.reduce_url_to_domain(urls).collect()] == ["u:p@A.example", "a.example", None]
+    keyed = spark.createDataFrame([("b", 2), ("a", 9), ("b", 1)], "log_file string, line_no long")
+    ids = {(r.log_file, r.line_no): r.id for r in P.assign_arrival_id(keyed, start=5).collect()}
+    assert ids == {("a", 9): 5, ("b", 1): 6, ("b", 2): 7}
