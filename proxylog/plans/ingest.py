@@ -87,11 +87,29 @@ def ingested_runs(numbered: DataFrame) -> DataFrame:
     """
     return (
         numbered.groupBy("log_file", (F.col("line_no") - F.col("id")).alias("_run"))
-        .agg(F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line"))
+        .agg(
+            F.min("line_no").alias("first_line"),
+            F.max("line_no").alias("last_line"),
+            F.max("id").alias("last_id"),
+        )
         .drop("_run")
     )
 
 
+def next_base_id(spark: SparkSession, log: DataFrame, ledger_table: str | None) -> int:
+    """The highest stored id: from the ledger's runs when it has any, else a scan.
+
+    The ledger holds a few rows per segment, so reading its largest
+    ``last_id`` avoids scanning the whole ``id`` column of a large table; only
+    the first ledger-backed run scans.
+    """
+    if ledger_table and spark.catalog.tableExists(ledger_table):
+        value = spark.table(ledger_table).agg(F.max("last_id")).first()[0]
+        if value is not None:
+            return int(value)
+    return highest_id(log)
+
+
 def drop_seen_lines(
     spark: SparkSession,
     lines: DataFrame,
@@ -135,13 +153,14 @@ def ingest_log_lines(
 
     With ``ledger_table``, lines stored or quarantined by an earlier run are
     skipped and this run's stored lines are recorded there, so running the job
-    again over the same segments appends nothing.  Returns the appended rows,
+    again over the same segments appends nothing; the ledger also remembers
+    the highest id, so later runs need not scan the table for it.  Returns the appended rows,
     read back from the table.
     """
     existing = require_log_table(spark, log_table)
     if ledger_table:
         lines = drop_seen_lines(spark, lines, ledger_table, quarantine_table)
-    base = highest_id(existing)
+    base = next_base_id(spark, existing, ledger_table)
     accepted, rejected, _ = parse_and_number(lines, base + 1, tz)
     try:
         append_rejected(rejected, quarantine_table)
