@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from proxylog.functions.status import is_auth_challenge
 from proxylog.operators.reports import BYTES, DAY, N
 from proxylog.sources.schema import SUMMARY_KEYS
-from proxylog.sources.storage import stage
+from proxylog.sources.sinks import overwrite_partitions
+from proxylog.sources.storage import discard, stage
 
 
 def drop_auth_challenges(log: DataFrame) -> DataFrame:
@@ -61,10 +62,6 @@ def rollup_expired_days(log: DataFrame, summary: DataFrame, cutoff: dt.date | st
     return merge_summaries(summary, summarize_log(log, cutoff))
 
 
-def _table_columns(spark: SparkSession, table: str) -> list[str]:
-    return spark.table(table).columns
-
-
 def write_rollup(spark: SparkSession, log_table: str, summary_table: str, cutoff: dt.date | str) -> list:
     """Roll the raw days before ``cutoff`` into ``summary_table``, in place.
 
@@ -81,10 +78,10 @@ def write_rollup(spark: SparkSession, log_table: str, summary_table: str, cutoff
     days = stage(new.select(DAY).union(repeated_days).distinct(), "rollup-days")
     changed = merge_summaries(summary.join(days, DAY, "left_semi"), new)
     staged = stage(changed, "rollup")
-    staged.select(*_table_columns(spark, summary_table)).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).insertInto(summary_table)
-    return [row[DAY] for row in days.collect()]
+    overwrite_partitions(staged, summary_table, [DAY])
+    rewritten = [row[DAY] for row in days.collect()]
+    discard(staged, days)
+    return rewritten
 
 
 def _partition_days(spark: SparkSession, table: str) -> list[str]:

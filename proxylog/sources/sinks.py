@@ -8,6 +8,7 @@ Appends add files and never rewrite, update or delete existing rows.
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,6 +42,40 @@ def append_rows(rows: DataFrame, table: str, partition_by: list[str] | None = No
     _append(rows, table, partition_by or [])
 
 
+_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+
+
+@contextmanager
+def dynamic_partition_overwrite(spark: SparkSession):
+    """Make overwrites replace only the partitions written, for the duration.
+
+    Inserting into a catalog table follows the session setting, not a writer
+    option, and the default (static) would empty every other partition.
+    """
+    before = spark.conf.get(_OVERWRITE_MODE, None)
+    spark.conf.set(_OVERWRITE_MODE, "dynamic")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_OVERWRITE_MODE)
+        else:
+            spark.conf.set(_OVERWRITE_MODE, before)
+
+
+def overwrite_partitions(rows: DataFrame, table: str, partitions: list[str]) -> None:
+    """Write ``rows`` into ``table``, replacing exactly the partitions they fall in.
+
+    Creates the table, partitioned by ``partitions``, when missing.
+    """
+    spark = rows.sparkSession
+    if spark.catalog.tableExists(table):
+        with dynamic_partition_overwrite(spark):
+            rows.select(*spark.table(table).columns).write.mode("overwrite").insertInto(table)
+    else:
+        rows.write.partitionBy(*partitions).saveAsTable(table)
+
+
 def work_database(spark: SparkSession, prefix: str = "proxylog_work") -> str:
     """Create a new database whose managed tables live under the checkpoint folder.
 

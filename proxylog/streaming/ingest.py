@@ -37,6 +37,7 @@ from proxylog.operators.ids import apply_offsets, keep_partitions, partition_off
 from proxylog.operators.parse import accepted_rows, parsed_lines
 from proxylog.plans.ingest import drop_seen_lines, ingested_runs
 from proxylog.sources.schema import ACCESS_LOG_COLUMNS, require_log_columns
+from proxylog.sources.sinks import overwrite_partitions
 from proxylog.sources.storage import discard, stage
 
 LINE_SCHEMA = "log_file string, line_no bigint, value string"
@@ -58,20 +59,6 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(list(LINE_KEYS))
 
 
-def overwrite_partitions(rows: DataFrame, table: str, partitions: list[str]) -> None:
-    """Write ``rows`` into ``table``, replacing exactly the partitions they fall in.
-
-    Creates the table, partitioned by ``partitions``, when missing.
-    """
-    spark = rows.sparkSession
-    if spark.catalog.tableExists(table):
-        rows.select(*spark.table(table).columns).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).insertInto(table)
-    else:
-        rows.write.partitionBy(*partitions).saveAsTable(table)
-
-
 class IngestBatchWriter:
     """The ``foreachBatch`` function of the streaming ingest.
 

@@ -31,7 +31,8 @@ from proxylog.operators.parse import (
 )
 from proxylog.operators.reports import DAY, IP, URL
 from proxylog.plans.ingest import drop_seen_lines
-from proxylog.streaming.ingest import BATCH_COLUMN, distinct_lines, overwrite_partitions
+from proxylog.sources.sinks import overwrite_partitions
+from proxylog.streaming.ingest import BATCH_COLUMN, distinct_lines
 
 
 def accepted_line_stream(lines: DataFrame, tz: str = "UTC") -> DataFrame:
@@ -83,14 +84,8 @@ def live_client_days(lines: DataFrame, table: str, checkpoint: str, available_no
     pairs = accepted_line_stream(lines).select(DAY, IP).dropDuplicates([DAY, IP])
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         rows = batch.withColumn("ingest_batch", F.lit(batch_id).cast("long"))
-        if spark.catalog.tableExists(table):
-            rows.select(*spark.table(table).columns).write.mode("overwrite").option(
-                "partitionOverwriteMode", "dynamic"
-            ).insertInto(table)
-        else:
-            rows.write.partitionBy("ingest_batch").saveAsTable(table)
+        overwrite_partitions(rows, table, ["ingest_batch"])
 
     return _start(pairs, "append", table, checkpoint, available_now, append)
 

@@ -17,7 +17,7 @@ from proxylog.plans.history import reports_with_history, with_history
 from proxylog.plans.ingest import ingest_log_lines
 from proxylog.plans.publish import publish_reports, register_reports
 from proxylog.sources.schema import ACCESS_LOG_SCHEMA, REQUIRED_COLUMNS, check_log_table
-from proxylog.sources.sinks import append_log, work_database
+from proxylog.sources.sinks import append_log, overwrite_partitions, work_database
 from proxylog.sources.storage import scratch_path
 from proxylog.sources.tables import read_log_text
 
@@ -158,3 +158,25 @@ def test_views_and_published_reports(spark):
     assert counts["requests_by_day"] == 4 and counts["last_100_queries"] == 9
     assert counts["traffic_savings_by_day"] == 3
     assert spark.read.parquet(os.path.join(out, "hit_ratios_by_day")).count() == 4
+
+
+def test_partition_overwrite_keeps_other_partitions_in_a_static_session(spark):
+    db = work_database(spark)
+    table = f"{db}.parts"
+    before = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+    try:
+        overwrite_partitions(spark.createDataFrame([(1, "a"), (2, "b")], "v int, p string"), table, ["p"])
+        overwrite_partitions(spark.createDataFrame([(3, "b")], "v int, p string"), table, ["p"])
+        assert sorted(tuple(r) for r in spark.table(table).collect()) == [(1, "a"), (3, "b")]
+        assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") == "static"
+        log_table, summary_table = f"{db}.access_log", f"{db}.log_summary"
+        append_log(P.parse_log(line_frame(spark, GOLDEN_LINES)), log_table)
+        _summary_rows(spark, [(dt.date(2023, 12, 31), "x", "-", "y", "TCP_MISS", 2, 7)]).write.partitionBy(
+            "date_day"
+        ).saveAsTable(summary_table)
+        M.write_rollup(spark, log_table, summary_table, "2024-01-02")
+        days = {r.date_day for r in spark.table(summary_table).select("date_day").distinct().collect()}
+        assert days == {dt.date(2023, 12, 31), dt.date(2024, 1, 1)}
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)
