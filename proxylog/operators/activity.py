@@ -262,3 +262,22 @@ def daily_requests_traffic_hits(log: DataFrame) -> DataFrame:
         )
         .orderBy(DAY)
     )
+
+
+def requests_by_hour(log: DataFrame) -> DataFrame:
+    """Requests, bytes and hits per day and hour of day, for capacity planning.
+
+    The hour is taken from the stored ``date_time`` (the zone of ingest); rows
+    without a time form the NULL hour of their day.
+    """
+    w = request_weights(log)
+    hour = F.substring("date_time", 1, 2).cast("int")
+    return (
+        w.groupBy(DAY, hour.alias("hour"))
+        .agg(
+            F.sum(N).alias("requests"),
+            F.sum(BYTES).alias("traffic"),
+            _count_where(is_hit()).alias("hit_requests"),
+        )
+        .orderBy(DAY, "hour")
+    )
