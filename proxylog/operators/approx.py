@@ -129,3 +129,28 @@ def approx_heavy_domains(log: DataFrame, share: float = 0.01, k: int = 2000) ->
         .select(F.col("key").alias(URL), F.col("n").cast("double").alias("est"))
         .orderBy(F.col("est").desc(), F.col(URL).asc_nulls_first())
     )
+
+
+def response_time_by_domain(log: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Median and tail response times per domain, to find slow upstream sites.
+
+    One row per domain (NULL is a domain) with its exact request count and the
+    approximate 50th, 95th and 99th percentile of ``response_time`` (ranks
+    within ``n / accuracy``), slowest median first.  Each domain keeps one
+    bounded quantile sketch, merged across tasks, so a domain holding a large
+    share of all requests costs no more memory than any other.
+    """
+    q = F.percentile_approx("response_time", [0.5, 0.95, 0.99], accuracy)
+    return (
+        log.filter(F.col("response_time").isNotNull())
+        .groupBy(URL)
+        .agg(F.count(F.lit(1)).alias("requests"), q.alias("_q"))
+        .select(
+            URL,
+            "requests",
+            F.col("_q")[0].alias("p50"),
+            F.col("_q")[1].alias("p95"),
+            F.col("_q")[2].alias("p99"),
+        )
+        .orderBy(F.col("p50").desc(), F.col(URL).asc_nulls_first())
+    )

@@ -146,6 +146,7 @@ approx_users_per_day = _over_access_log(X.approx_users_per_day)
 approx_domains_per_client = _over_access_log(X.approx_domains_per_client)
 approx_heavy_domains = _over_access_log(X.approx_heavy_domains)
 approx_response_time_quantiles_by_day = _over_access_log(X.approx_response_time_quantiles_by_day)
+response_time_by_domain = _over_access_log(X.response_time_by_domain)
 
 
 def reports_with_history(spark: SparkSession, tables_dir: str) -> DataFrame:

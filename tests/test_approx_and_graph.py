@@ -84,6 +84,23 @@ def test_quantiles(log, sf001):
             assert min(abs(k - q * n) for k in ranks) <= 0.01 * n + 1
 
 
+def test_response_time_by_domain(log, sf001):
+    values = defaultdict(list)
+    for url, rt in duckdb_rows(
+        "SELECT request_url, response_time FROM access_log WHERE response_time IS NOT NULL", sf001
+    ):
+        values[url].append(rt)
+    rows = X.response_time_by_domain(log).collect()
+    assert {r.request_url for r in rows} == set(values)
+    for r in rows:
+        vals = sorted(values[r.request_url])
+        n = len(vals)
+        assert r.requests == n
+        for q, got in ((0.5, r.p50), (0.95, r.p95), (0.99, r.p99)):
+            ranks = [i + 1 for i, v in enumerate(vals) if v == got]
+            assert ranks and min(abs(k - q * n) for k in ranks) <= 0.01 * n + 1
+
+
 def _union_find(pairs):
     parent = {}
 
