@@ -6,16 +6,26 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from proxylog.llm.exact_dedup import exact_duplicates
 from proxylog.llm.fingerprints import compare_with_edits
 from proxylog.llm.licenses import known_licenses, scan_licenses
+from proxylog.llm.near_duplicates import near_duplicates
+from proxylog.llm.packing import pack_documents
+from proxylog.llm.quality import score_quality
 from proxylog.llm.sharding import add_shard, assign_shards, shard_tree
+from proxylog.llm.tokens import round_trip_digests
+from proxylog.llm.toxicity import score_toxicity
 from proxylog.llm.url_filter import Rule, judge_urls, url_host, url_path
 from proxylog.sources.tables import read_table
 
+#: Names the folder of vocabulary files, for jobs that are not given one.
+TOKENIZER_FOLDER = "TOKENIZER_DIR"
+
 URL_RULES = [
     Rule("allow", "org/"),
     Rule("block", "example.org/es/"),
@@ -57,3 +67,35 @@ def exact_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame
 def scan_document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence texts and notices in all documents."""
     return scan_licenses(read_table(spark, tables_dir, "documents"), known_licenses(spark))
+
+
+def vocabulary_path(name: str, folder: str | None = None) -> str:
+    """Location of a vocabulary file; the folder defaults to the environment's."""
+    path = os.path.join(folder or os.environ[TOKENIZER_FOLDER], name)
+    return path if "://" in path else f"file://{path}"
+
+
+def pack_all_documents(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Pack all documents into sequences of 2048 tokens."""
+    return pack_documents(read_table(spark, tables_dir, "documents"), vocabulary_path("byte_bpe_50k.json", tokenizers))
+
+
+def token_round_trips(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Digests of every document's token ids and of what they decode to."""
+    ranks = vocabulary_path("byte_bpe_multi_50k.tiktoken", tokenizers)
+    return round_trip_digests(read_table(spark, tables_dir, "documents"), ranks)
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document's quality with a model learnt from the labels."""
+    return score_quality(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document's toxicity with a model learnt from the labels."""
+    return score_toxicity(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's group of near duplicates and its number of links."""
+    return near_duplicates(read_table(spark, tables_dir, "documents"))
