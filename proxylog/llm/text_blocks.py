@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text handled at once; a longer text is a block of its own.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 19
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
 
@@ -36,15 +36,17 @@ class Block:
 def text_blocks(column: pa.Array, lower: bool = False, block_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
     """The column's texts in blocks; null is an empty text."""
     texts = pc.fill_null(column, "").cast(pa.large_string())
-    if lower:
-        texts = pc.utf8_lower(texts)
-    _, offset_buffer, data_buffer = texts.buffers()
-    offsets = np.frombuffer(offset_buffer, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    data = np.frombuffer(data_buffer or b"", np.uint8)
+    ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     row = 0
     while row < len(texts):
-        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + block_bytes, side="right")) - 1)
-        yield Block(row, data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row])
+        end = max(row + 1, int(np.searchsorted(ends, ends[row] + block_bytes, side="right")) - 1)
+        part = texts.slice(row, end - row)
+        if lower:
+            part = pc.utf8_lower(part)
+        _, offset_buffer, data_buffer = part.buffers()
+        offsets = np.frombuffer(offset_buffer, np.int64)[part.offset : part.offset + len(part) + 1]
+        data = np.frombuffer(data_buffer or b"", np.uint8)
+        yield Block(row, data[offsets[0] : offsets[-1]], offsets - offsets[0])
         row = end
 
 

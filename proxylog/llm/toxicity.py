@@ -42,8 +42,8 @@ DECAY = 0.5
 STEPS = [(a, b, DECAY ** (b - 2)) for b in range(2, SPAN) for a in range(1, b)]
 #: Words that the machine is trained on, and how many of them are landmarks.
 TOXIC_WORDS = 400
-CLEAN_WORDS = 4_000
-LANDMARKS = 400
+CLEAN_WORDS = 3_000
+LANDMARKS = 300
 #: Rounds of adding clean words that the machine takes for toxic.
 ROUNDS = 3
 #: What a word on the wrong side costs.
@@ -188,7 +188,9 @@ def _machine(toxic: list[bytes], clean: list[bytes]) -> tuple[np.ndarray, float]
     half = LANDMARKS // 2
     of_toxic = np.linspace(0, len(toxic) - 1, min(len(toxic), half)).astype(int)
     of_clean = np.linspace(0, len(clean) - 1, min(len(clean), half)).astype(int) + len(toxic)
-    landmarks = np.column_stack([_triples(chosen[i]) for i in (*of_toxic, *of_clean)])
+    landmarks = np.empty((CODES**3, len(of_toxic) + len(of_clean)), np.float32)
+    for column, i in enumerate((*of_toxic, *of_clean)):
+        landmarks[:, column] = _triples(chosen[i])
     lengths = np.array([len(w) for w in chosen])
     ends = np.cumsum(lengths)
     letters = np.frombuffer(b"".join(chosen), np.uint8).astype(np.int64)
