@@ -37,7 +37,7 @@ def is_request_line(value: Column) -> Column:
 
 def split_fields(value: Column) -> Column:
     """The whitespace-separated fields after the leading ``L``, as an array."""
-    payload = F.substring(value, 2, 1 << 30)
+    payload = F.substring(value, F.lit(2), F.length(value))
     return F.regexp_extract_all(payload, F.lit(FIELD_PATTERN), 0)
 
 

@@ -174,7 +174,7 @@ def late_arrivals_by_day(log: DataFrame) -> DataFrame:
     later = Window.orderBy(F.col(DAY).desc()).rowsBetween(Window.unboundedPreceding, -1)
     bounds = days.withColumn("_later_first", F.min("_first").over(later))
     late = (
-        rows.join(bounds.select(DAY, "_later_first"), DAY)
+        rows.join(F.broadcast(bounds.select(DAY, "_later_first")), DAY)  # one row per day
         .filter(F.col("id") > F.col("_later_first"))
         .groupBy(DAY)
         .agg(F.count(F.lit(1)).alias("late_requests"))
@@ -281,3 +281,16 @@ def requests_by_hour(log: DataFrame) -> DataFrame:
         )
         .orderBy(DAY, "hour")
     )
+
+
+def status_mix_by_client(log: DataFrame) -> DataFrame:
+    """Requests and bytes per client address and cache result code.
+
+    Shows clients that bypass the cache.  NULL addresses and codes form groups,
+    and codes compare byte for byte; ``traffic`` is NULL when every size is.
+    """
+    return (
+        log.groupBy(IP, "squid_request_status")
+        .agg(F.count(F.lit(1)).alias("requests"), F.sum("reply_size").alias("traffic"))
+        .orderBy(IP, "squid_request_status")
+    )

@@ -4,22 +4,20 @@
   sketch per group, merged across tasks, instead of shuffling every distinct
   value.  A relative standard deviation of 1% keeps estimates well inside 5%.
 * Quantiles use Spark's Greenwald-Khanna summary (``percentile_approx``).
-* Heavy domains use Misra-Gries summaries: each task keeps at most ``k``
-  counters, whatever the number of domains, and the summaries are merged by
-  adding counters.  Every domain with more than ``N / (k + 1)`` rows survives,
-  and each estimate falls short of the truth by at most ``N / (k + 1)``.
+* Distinct domains per client use sketches that are small while they hold little
+  (``hll_sketch_agg``), as there are many clients.
+* Heavy domains use Spark's frequent-items sketch (``approx_top_k``), whose size
+  is fixed whatever the number of domains.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from proxylog.operators.reports import DAY, IP, URL, USER
-from proxylog.sources.storage import stage
 
 DISTINCT_RSD = 0.01
 
@@ -44,12 +42,16 @@ def approx_users_per_day(log: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame
     )
 
 
-def approx_domains_per_client(log: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct domains each client address visited."""
+def approx_domains_per_client(log: DataFrame, buckets_log2: int = 14) -> DataFrame:
+    """Estimated distinct domains each client address visited.
+
+    Sketches start as short lists and grow with what they hold, so the many
+    clients with few domains cost little.
+    """
     return (
         log.filter(F.col(IP).isNotNull() & F.col(URL).isNotNull())
         .groupBy(IP)
-        .agg(F.approx_count_distinct(URL, rsd).cast("double").alias("est"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg(URL, buckets_log2)).cast("double").alias("est"))
         .orderBy(IP)
     )
 
@@ -76,57 +78,21 @@ def approx_response_time_quantiles_by_day(log: DataFrame, accuracy: int = 10000)
     )
 
 
-# ----------------------------------------------------------- heavy hitters
-
-_NULL_KEY = "\u0000null"
-
-
-def _misra_gries(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
-    """One task's Misra-Gries summary of column ``key``, at most ``k`` counters.
-
-    Each Arrow batch is counted exactly and added to the counters, which are
-    then cut back to ``k`` by subtracting the (k+1)-th largest count.  The
-    task's row count is emitted too, as the row with ``total`` set.
-    """
-    counters = pd.Series(dtype="int64")
-    rows = 0
-    for batch in batches:
-        rows += len(batch)
-        counted = batch["key"].fillna(_NULL_KEY).value_counts()
-        counters = counters.add(counted, fill_value=0).astype("int64")
-        if len(counters) > k:
-            cut = counters.nlargest(k + 1).iloc[-1]
-            counters = counters[counters > cut] - cut
-    keys = [None if key == _NULL_KEY else key for key in counters.index]
-    yield pd.DataFrame(
-        {
-            "key": keys + [None],
-            "n": list(counters.values.astype("int64")) + [rows],
-            "total": [False] * len(keys) + [True],
-        }
-    )
-
-
-def approx_heavy_domains(log: DataFrame, share: float = 0.01, k: int = 2000) -> DataFrame:
+def approx_heavy_domains(log: DataFrame, share: float = 0.01, tracked: int = 16384) -> DataFrame:
     """Domains taking at least ``share`` of all requests, with estimated counts.
 
-    One pass over the rows: every task summarises its rows in ``k`` counters
-    (Misra-Gries), and the summaries are added up per domain into a table of at
-    most ``k`` rows per task, which is staged so the row total ``N`` can be read
-    from it.  A domain is reported when its estimate reaches
-    ``share * N - N / (k + 1)``.  With ``k = 2000`` every domain at or above 1%
-    is reported, none below 0.9%, and each estimate is at most ``N / 2001``
-    below the true count.  NULL is a domain.
+    One pass: a frequent-items sketch of at most ``tracked`` domains per task,
+    merged across tasks, beside the exact row count.  Estimates are never below
+    the true count, so no heavy domain is missed, and exceed it by a few
+    ``tracked``-ths of all requests at most.  NULL is a domain.
     """
-    summaries = log.select(F.col(URL).alias("key")).mapInPandas(
-        lambda it: _misra_gries(it, k), "key string, n long, total boolean"
-    )
-    merged = stage(summaries.groupBy("key", "total").agg(F.sum("n").alias("n")), "heavy-domains")
-    n_rows = merged.filter("total").agg(F.sum("n")).first()[0] or 0
-    floor = n_rows * share - n_rows / (k + 1)
+    most = math.ceil(2 / share)
+    top = log.agg(F.expr(f"approx_top_k({URL}, {most}, {tracked})").alias("_top"), F.count(F.lit(1)).alias("_n"))
     return (
-        merged.filter(~F.col("total") & (F.col("n") >= F.lit(floor)))
-        .select(F.col("key").alias(URL), F.col("n").cast("double").alias("est"))
+        top.select("_n", F.explode("_top").alias("_domain"))
+        .select(F.col("_domain.item").alias(URL), F.col("_domain.count").cast("double").alias("est"), "_n")
+        .filter(F.col("est") >= F.col("_n") * share)
+        .select(URL, "est")
         .orderBy(F.col("est").desc(), F.col(URL).asc_nulls_first())
     )
 

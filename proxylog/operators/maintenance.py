@@ -22,6 +22,9 @@ from proxylog.sources.schema import SUMMARY_KEYS
 from proxylog.sources.sinks import overwrite_partitions
 from proxylog.sources.storage import discard, stage
 
+#: Column of a stored summary: the highest raw id rolled into the row's day.
+ROLLED_TO = "rolled_to_id"
+
 
 def drop_auth_challenges(log: DataFrame) -> DataFrame:
     """Drop denied requests answered 407: the proxy's authentication challenges.
@@ -62,21 +65,46 @@ def rollup_expired_days(log: DataFrame, summary: DataFrame, cutoff: dt.date | st
     return merge_summaries(summary, summarize_log(log, cutoff))
 
 
+def _with_marks(spark: SparkSession, summary_table: str) -> DataFrame:
+    """``summary_table``, given a column for the highest raw id rolled into each day if it has none."""
+    if ROLLED_TO not in spark.table(summary_table).columns:
+        spark.sql(f"ALTER TABLE {summary_table} ADD COLUMNS ({ROLLED_TO} BIGINT)")
+    return spark.table(summary_table)
+
+
+def _days_rolled(summary: DataFrame) -> DataFrame:
+    """For each summary day the highest raw id it holds; null for days rolled up elsewhere."""
+    return summary.groupBy(DAY).agg(F.max(ROLLED_TO).alias(ROLLED_TO))
+
+
 def write_rollup(spark: SparkSession, log_table: str, summary_table: str, cutoff: dt.date | str) -> list:
     """Roll the raw days before ``cutoff`` into ``summary_table``, in place.
 
+    Every summary day records the highest raw id rolled into it, written
+    together with its counts.  Only rows above that id are added, so repeating
+    a roll-up changes nothing and a late row is added once.
+
     Rewrites only the summary's day partitions that gain rows, plus any day
     holding identical repeated rows, so the table ends with one row per group.
     The rewritten days are staged first, since a table cannot be overwritten
     while it is being read.  Returns the rewritten days.
     """
-    summary = spark.table(summary_table)
-    new = summarize_log(spark.table(log_table), cutoff)
+    summary = _with_marks(spark, summary_table)
+    marks = _days_rolled(summary)
+    raw = spark.table(log_table).filter(F.col(DAY) < F.lit(cutoff).cast("date"))
+    # One row per summary day is small enough to broadcast.
+    fresh = raw.join(F.broadcast(marks), DAY, "left").filter(
+        F.col(ROLLED_TO).isNull() | (F.col("id") > F.col(ROLLED_TO))
+    )
+    reached = fresh.groupBy(DAY).agg(F.max("id").alias(ROLLED_TO))
     repeated_days = (
         summary.groupBy(*summary.columns).count().filter(F.col("count") > 1).select(DAY)
     )
-    days = stage(new.select(DAY).union(repeated_days).distinct(), "rollup-days")
-    changed = merge_summaries(summary.join(days, DAY, "left_semi"), new)
+    days = stage(
+        reached.unionByName(repeated_days.join(marks, DAY)).groupBy(DAY).agg(F.max(ROLLED_TO).alias(ROLLED_TO)),
+        "rollup-days",
+    )
+    changed = merge_summaries(summary.join(days, DAY, "left_semi"), summarize_log(fresh)).join(F.broadcast(days), DAY)
     staged = stage(changed, "rollup")
     overwrite_partitions(staged, summary_table, [DAY])
     rewritten = [row[DAY] for row in days.collect()]
@@ -92,10 +120,10 @@ def _partition_days(spark: SparkSession, table: str) -> list[str]:
 def expire_log(spark: SparkSession, log_table: str, summary_table: str, cutoff: dt.date | str) -> list[str]:
     """Drop the raw day partitions before ``cutoff`` once the summary holds them.
 
-    Works from the catalog's partition list, never from the rows.  A day is
-    dropped only when ``summary_table`` has rows for it, so expiry can never
-    lose a day that was not rolled up; a day that is missing there stops the
-    job before anything is dropped.  The NULL day is never dropped.
+    A day is dropped only when none of its raw rows has an id above the one up
+    to which the day was rolled up, so neither a day that never was rolled up
+    nor a row that came late can be lost.  Any such row stops the job before
+    anything is dropped.  The NULL day is never dropped.
     """
     cutoff_text = str(cutoff)
     candidates = [
@@ -105,16 +133,14 @@ def expire_log(spark: SparkSession, log_table: str, summary_table: str, cutoff:
     ]
     if not candidates:
         return []
-    wanted = spark.createDataFrame([(d,) for d in candidates], "day string").select(
-        F.col("day").cast("date").alias(DAY)
+    highest = spark.table(log_table).filter(F.col(DAY) < F.lit(cutoff_text).cast("date")).groupBy(DAY).agg(F.max("id").alias("_highest"))
+    missing = (
+        highest.join(_days_rolled(_with_marks(spark, summary_table)), DAY, "left")
+        .filter(F.col(ROLLED_TO).isNull() | (F.col("_highest") > F.col(ROLLED_TO)))
+        .orderBy(DAY).collect()
     )
-    rolled = {
-        str(row[DAY])
-        for row in spark.table(summary_table).select(DAY).join(wanted, DAY, "left_semi").distinct().collect()
-    }
-    missing = [day for day in candidates if day not in rolled]
     if missing:
-        raise AnalysisException(f"days not rolled up yet: {', '.join(missing)}")
+        raise AnalysisException(f"days with rows not rolled up yet: {', '.join(str(row[DAY]) for row in missing)}")
     for day in candidates:
         spark.sql(f"ALTER TABLE {log_table} DROP IF EXISTS PARTITION ({DAY} = DATE'{day}')")
     return candidates

@@ -139,6 +139,7 @@ user_client_pairs_by_day = _over_access_log(A.user_client_pairs_by_day)
 new_clients_by_day = _over_access_log(A.new_clients_by_day)
 late_arrivals_by_day = _over_access_log(A.late_arrivals_by_day)
 client_traffic_outlier_days = _over_access_log(A.client_traffic_outlier_days)
+status_mix_by_client = _over_access_log(A.status_mix_by_client)
 requests_by_hour = _over_access_log(A.requests_by_hour)
 user_address_groups = _over_access_log(G.user_address_groups)
 approx_clients_per_day = _over_access_log(X.approx_clients_per_day)

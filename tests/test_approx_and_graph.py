@@ -55,12 +55,12 @@ def test_heavy_domains(log, sf001):
     assert all(abs(got[u] - counts[u]) <= 0.001 * n for u in got)
 
 
-def test_heavy_domains_keep_a_tiny_k_bound(spark):
+def test_heavy_domains_keep_the_bound_of_a_small_sketch(spark):
     # Made up for the test: one hot domain, 500 others and NULLs over 9 tasks;
-    # few counters still bound the error by N / (k + 1).
+    # a sketch of 256 of them still bounds the error by 3.5 N / 256.
     rows = [("hot",)] * 3000 + [(f"d{i % 500}",) for i in range(7000)] + [(None,)] * 400
     frame = spark.createDataFrame(rows, "request_url string").repartition(9)
-    got = {r.request_url: r.est for r in X.approx_heavy_domains(frame, share=0.03, k=50).collect()}
+    got = {r.request_url: r.est for r in X.approx_heavy_domains(frame, share=0.03, tracked=256).collect()}
     n = len(rows)
     assert "hot" in got and None in got
     assert abs(got["hot"] - 3000) <= n / 51 and abs(got[None] - 400) <= n / 51

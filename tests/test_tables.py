@@ -127,6 +127,29 @@ def test_rollup_then_expire_in_place(spark):
     assert {r.date_day.day: r.total_requests for r in history if r.date_day.year == 2024} == {1: 6, 2: 1, 3: 1, 4: 1}
 
 
+def test_rollup_repeats_without_effect_and_adds_late_rows_once(spark):
+    db = work_database(spark)
+    log_table, summary_table = f"{db}.access_log", f"{db}.log_summary"
+    log = P.parse_log(line_frame(spark, GOLDEN_LINES))
+    append_log(log, log_table)
+    days = [dt.date(2024, 1, 1), dt.date(2024, 1, 2)]
+    _summary_rows(spark, [(d, "10.0.0.9", "-", "x", "TCP_MISS", 2, 7) for d in days]).write.partitionBy("date_day").saveAsTable(summary_table)
+    total = lambda: spark.table(summary_table).agg(F.sum("num_requests")).first()[0]
+    # The summary has rows for both days, but none of these raw rows.
+    with pytest.raises(AnalysisException, match="2024-01-01"):
+        M.expire_log(spark, log_table, summary_table, "2024-01-03")
+    M.write_rollup(spark, log_table, summary_table, "2024-01-03")
+    assert total() == 4 + 7
+    assert M.write_rollup(spark, log_table, summary_table, "2024-01-03") == [] and total() == 11
+    append_log(log.filter("id = 1").withColumn("id", F.lit(900).cast("long")), log_table)
+    with pytest.raises(AnalysisException, match="2024-01-01"):
+        M.expire_log(spark, log_table, summary_table, "2024-01-03")
+    M.write_rollup(spark, log_table, summary_table, "2024-01-03")
+    assert total() == 12
+    assert len(M.expire_log(spark, log_table, summary_table, "2024-01-03")) == 2
+    assert total() == 12 and spark.table(log_table).count() == 2
+
+
 def test_history_report_counts_repeated_summary_rows_once(spark):
     log = P.parse_log(line_frame(spark, GOLDEN_LINES[6:7]))
     old = _summary_rows(spark, [(dt.date(2024, 1, 2), "a", "b", "c", "TCP_HIT", 3, None)] * 2)
