@@ -56,8 +56,12 @@ def select_log_records(lines: DataFrame) -> DataFrame:
 
 
 def split_log_fields(records: DataFrame) -> DataFrame:
-    """Add the array of whitespace-separated fields after the ``L``."""
-    return records.withColumn(_FIELDS, FL.split_fields(F.col("value")))
+    """Add the array of whitespace-separated fields after the ``L``.
+
+    The array passes through a generator, which the optimizer does not copy
+    into the filters and columns above it, so each line is tokenised once.
+    """
+    return records.select("*", F.explode(F.array(FL.split_fields(F.col("value")))).alias(_FIELDS))
 
 
 def _numbers_ok() -> Column:
@@ -137,46 +141,53 @@ def cast_log_fields(records: DataFrame, tz: str = "UTC") -> DataFrame:
     return records.withColumns(columns)
 
 
-def sorted_request_lines(
-    lines: DataFrame, keys: Sequence[str] = LINE_KEYS, num_partitions: int | None = None
+def parsed_lines(lines: DataFrame, tz: str = "UTC", keys: Sequence[str] = LINE_KEYS) -> DataFrame:
+    """Every request line's keys, stored columns and ``reason``, copies included.
+
+    Only refused lines keep their text in ``value``, so that later shuffles
+    carry the narrow typed columns instead of whole lines.
+    """
+    return typed_rows(split_log_fields(select_log_records(lines)), tz, keys)
+
+
+def typed_rows(records: DataFrame, tz: str = "UTC", keys: Sequence[str] = LINE_KEYS) -> DataFrame:
+    """:func:`parsed_lines` for records that already have their field array."""
+    parsed = cast_log_fields(records.withColumn("reason", rejection_reason()), tz)
+    refused = F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")
+    return parsed.select(*keys, *ACCESS_LOG_COLUMNS[1:], refused, "reason")
+
+
+def in_arrival_order(
+    parsed: DataFrame, keys: Sequence[str] = LINE_KEYS, num_partitions: int | None = None
 ) -> DataFrame:
-    """Request lines, one per key, range-partitioned and sorted in arrival order.
+    """Parsed lines, one per key, range-partitioned in arrival order and tagged.
 
     Copies of a line are first folded by a hash aggregation, which combines
     them inside each map task before its shuffle, so even a line repeated
     millions of times sends one row per task onwards.  The range partitioning
-    on the line keys then puts distinct lines in arrival order, and also
-    satisfies the clustering that the final per-key de-duplication needs (for
-    copies that differ in text), so that step adds no shuffle.  The partition
-    count follows the session's shuffle settings unless given; adaptive
-    execution merges small neighbouring partitions, which keeps arrival order.
+    on the line keys also satisfies the clustering that the final per-key
+    de-duplication needs (for copies that differ), so that adds no shuffle.
+    Inside a partition accepted lines come first: their positions are dense,
+    and both kinds can be kept in one table.
     """
     keys = list(keys)
-    requests = select_log_records(lines).select(*keys, "value").distinct()
-    ranged = (
-        requests.repartitionByRange(num_partitions, *keys) if num_partitions else requests.repartitionByRange(*keys)
-    )
-    return ranged.dropDuplicates(keys).sortWithinPartitions(*keys)
-
-
-def parsed_lines(lines: DataFrame, tz: str = "UTC", keys: Sequence[str] = LINE_KEYS) -> DataFrame:
-    """Every distinct request line with ``reason`` and its typed columns."""
-    return cast_log_fields(classify_lines(sorted_request_lines(lines, keys)), tz)
+    once = parsed.distinct()
+    ranged = once.repartitionByRange(num_partitions, *keys) if num_partitions else once.repartitionByRange(*keys)
+    return tag_sorted(ranged.dropDuplicates(keys).sortWithinPartitions(F.col("reason").isNotNull(), *keys))
 
 
 def rejected_lines(lines: DataFrame, keys: Sequence[str] = LINE_KEYS) -> DataFrame:
     """The request lines ingest refuses: ``log_file, line_no, value, reason``."""
-    classified = classify_lines(select_log_records(dedupe_lines(lines, keys)))
-    return classified.filter(F.col("reason").isNotNull()).select(*keys, "value", "reason")
+    classified = classify_lines(select_log_records(lines))
+    refused = classified.filter(F.col("reason").isNotNull()).select(*keys, "value", "reason")
+    return dedupe_lines(refused, keys)
 
 
 def request_domains(lines: DataFrame, keys: Sequence[str] = LINE_KEYS) -> DataFrame:
     """Each accepted line's URL as written beside the domain the log stores."""
-    classified = classify_lines(select_log_records(dedupe_lines(lines, keys)))
     url = FL.field(F.col(_FIELDS), 7)
-    return classified.filter(F.col("reason").isNull()).select(
-        *keys, url.alias("url"), url_domain(url).alias("request_url")
-    )
+    accepted = accepted_rows(classify_lines(select_log_records(lines))).select(*keys, url.alias("url"))
+    return dedupe_lines(accepted, keys).withColumn("request_url", url_domain(F.col("url")))
 
 
 def accepted_rows(parsed: DataFrame) -> DataFrame:
@@ -192,14 +203,10 @@ def parse_log(
 ) -> DataFrame:
     """Raw lines to ``access_log`` rows, ids from ``start_id`` in arrival order.
 
-    Writes nothing.  The classified lines are persisted once, in their range
-    partitions; accepted rows are then tagged with their partition and
-    position, counted per partition and numbered, all from the cached rows.
-    Filtering above the cache also keeps the tokenising expression from being
-    evaluated a second time inside the filter.
+    Writes nothing.  Accepted lines are put in arrival order and persisted, then
+    counted per partition and numbered from the cached rows.
     """
-    classified = keep_partitions(parsed_lines(lines, tz, keys))
-    tagged = tag_sorted(accepted_rows(classified))
+    tagged = keep_partitions(in_arrival_order(accepted_rows(parsed_lines(lines, tz, keys)), keys))
     return number_tagged(tagged, start_id).select(*ACCESS_LOG_COLUMNS)
 
 
@@ -214,6 +221,7 @@ __all__ = [
     "cast_log_fields",
     "classify_lines",
     "dedupe_lines",
+    "in_arrival_order",
     "order_into_partitions",
     "parse_log",
     "parsed_lines",
@@ -221,7 +229,7 @@ __all__ = [
     "request_domains",
     "rejection_reason",
     "select_log_records",
-    "sorted_request_lines",
     "split_log_fields",
     "tag_sorted",
+    "typed_rows",
 ]

@@ -1,144 +1,154 @@
-"""Batch ingest of raw log lines into the request table.
+"""Exactly-once ingest of raw log lines into the request table.
 
 Plan, for new lines ``L`` and table ``T``:
 
 1. check that ``T`` has every required column, before anything is written;
-2. find the highest id already in ``T`` (a one-column scan);
-3. one range shuffle on ``(log_file, line_no)`` both removes redelivered copies
-   and puts the lines in arrival order across partitions;
-4. parse and classify every request line with built-in expressions (cached,
-   as the accepted and rejected rows are two outputs of one parse);
-5. stage the accepted rows with their partition and position, then number
-   them densely from the highest id + 1, using a table of per-partition
-   counts (bounded by the partition count);
-6. append rejected lines to the quarantine table and accepted rows to ``T``,
-   partitioned by ``date_day``, then remove the staged rows.
+2. finish any run that an earlier process left open (see below);
+3. drop the lines that lie in spans delivered before, by the ledger;
+4. parse every line with built-in expressions, then put the typed rows in
+   arrival order with one range shuffle and stage them;
+5. record the run in the journal: its staged rows and the ids it will use,
+   which follow the highest id ever given out;
+6. append refused lines to the quarantine table, accepted rows to ``T``
+   (partitioned by ``date_day``) and delivered spans to the ledger;
+7. mark the run finished.
+
+A stop before step 5 leaves no trace.  After it, the next ingest into ``T``
+repeats step 6 from the staged rows, adding only what is missing, so no line is
+lost or stored twice and every row keeps its id.  One ingest may write to a
+table at a time.
 """
 
 from __future__ import annotations
 
-import weakref
+import uuid
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from proxylog.operators.ids import apply_offsets, partition_offsets, tag_sorted
+from proxylog.operators.ids import apply_offsets, partition_offsets
+from proxylog.operators.maintenance import ROLLED_TO
 from proxylog.operators.parse import (
     LINE_KEYS,
-    cast_log_fields,
+    accepted_rows,
     classify_lines,
-    dedupe_lines,
-    select_log_records,
-    sorted_request_lines,
+    in_arrival_order,
+    parsed_lines,
+    rejected_lines,
 )
+from proxylog.operators.spans import delivered_spans, drop_seen_lines
 from proxylog.sources.schema import ACCESS_LOG_COLUMNS, require_log_table
 from proxylog.sources.sinks import append_log, append_rejected, append_rows
-from proxylog.sources.storage import discard, stage
+from proxylog.sources.storage import discard, stage, staged_path
 
+JOURNAL_SCHEMA = (
+    "run string, first_id long, next_id long, rows_path string, spans_path string, "
+    "quarantine_table string, ledger_table string, finished boolean"
+)
+SPAN_KEYS = ["log_file", "first_line", "last_line"]
 
-def highest_id(log: DataFrame) -> int:
-    """The largest ``id`` in ``log``, 0 when empty."""
-    value = log.agg(F.max("id")).first()[0]
-    return int(value or 0)
 
+def journal_of(log_table: str) -> str:
+    """The table that records every ingest run into ``log_table``."""
+    return f"{log_table}_runs"
 
-def parse_and_number(lines: DataFrame, start_id: int, tz: str = "UTC") -> tuple[DataFrame, DataFrame, int]:
-    """Parse ``lines`` once into numbered accepted rows and rejected lines.
 
-    Returns ``(accepted, rejected, accepted_count)``.  Both frames read staged
-    rows, so they can be used repeatedly without parsing again; pass them to
-    :func:`finish` when done.
-    """
-    classified = cast_log_fields(classify_lines(sorted_request_lines(lines)), tz).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
-    try:
-        accepted = classified.filter(F.col("reason").isNull()).select(*ACCESS_LOG_COLUMNS[1:], *LINE_KEYS)
-        tagged = stage(tag_sorted(accepted), "ingest-accepted")
-        rejected = stage(
-            classified.filter(F.col("reason").isNotNull()).select(*LINE_KEYS, "value", "reason"),
-            "ingest-rejected",
-        )
-    finally:
-        classified.unpersist()
-    offsets, accepted_count = partition_offsets(tagged, start_id)
-    numbered = apply_offsets(tagged, offsets).select(*ACCESS_LOG_COLUMNS, *LINE_KEYS)
-    _STAGED_BY[numbered] = (tagged, rejected)
-    return numbered, rejected, accepted_count
+def ledger_of(log_table: str) -> str:
+    """The default table of spans already ingested into ``log_table``."""
+    return f"{log_table}_ingested"
 
 
-_STAGED_BY: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
+def highest_id(spark: SparkSession, log_table: str, summary_table: str | None = None) -> int:
+    """The highest id ever given out in ``log_table``, 0 when none.
 
+    Finished runs and roll-ups remember their highest ids, which also covers
+    rows deleted since.  The table itself is then read only for ids above
+    those, a filter that skips whole row groups.
+    """
+    known = 0
+    if spark.catalog.tableExists(journal_of(log_table)):
+        known = (spark.table(journal_of(log_table)).agg(F.max("next_id")).first()[0] or 1) - 1
+    if summary_table and ROLLED_TO in spark.table(summary_table).columns:
+        known = max(known, spark.table(summary_table).agg(F.max(ROLLED_TO)).first()[0] or 0)
+    above = spark.table(log_table).filter(F.col("id") > known).agg(F.max("id")).first()[0]
+    return int(above or known)
 
-def finish(accepted: DataFrame) -> None:
-    """Remove the staged rows behind a result of :func:`parse_and_number`."""
-    staged = _STAGED_BY.pop(accepted, None)
-    if staged:
-        discard(*staged)
 
+def _record(spark: SparkSession, log_table: str, run: Row) -> None:
+    append_rows(spark.createDataFrame([run], JOURNAL_SCHEMA).coalesce(1), journal_of(log_table))
 
-def ingested_runs(numbered: DataFrame) -> DataFrame:
-    """Runs of consecutive stored line numbers per segment: ``log_file, first_line, last_line``.
 
-    Ids are dense in arrival order, so ``line_no - id`` stays constant along a
-    run of consecutive accepted lines of one segment; one aggregation turns the
-    rows into runs, usually one per segment.
-    """
-    return (
-        numbered.groupBy("log_file", (F.col("line_no") - F.col("id")).alias("_run"))
-        .agg(
-            F.min("line_no").alias("first_line"),
-            F.max("line_no").alias("last_line"),
-            F.max("id").alias("last_id"),
-        )
-        .drop("_run")
-    )
+def _write_run(spark: SparkSession, log_table: str, run: Row, resumed: bool) -> None:
+    """Write a recorded run's rows, rejects and spans, then mark it finished.
 
-
-def next_base_id(spark: SparkSession, log: DataFrame, ledger_table: str | None) -> int:
-    """The highest stored id: from the ledger's runs when it has any, else a scan.
-
-    The ledger holds a few rows per segment, so reading its largest
-    ``last_id`` avoids scanning the whole ``id`` column of a large table; only
-    the first ledger-backed run scans.
+    A resumed run may have written some of them already; those are left out by
+    their ids and keys.
+    """
+    def missing(rows: DataFrame, table: str, keys: list[str]) -> DataFrame:
+        if not resumed or not spark.catalog.tableExists(table):
+            return rows
+        stored = spark.table(table)
+        if keys == ["id"]:
+            stored = stored.filter(F.col("id").between(run.first_id, run.next_id - 1))
+        return rows.join(stored.select(*keys), keys, "left_anti")
+
+    staged = spark.read.parquet(run.rows_path)
+    refused = staged.filter(F.col("reason").isNotNull()).select(*LINE_KEYS, "value", "reason")
+    append_rejected(missing(refused, run.quarantine_table, list(LINE_KEYS)), run.quarantine_table)
+    accepted = accepted_rows(staged)
+    numbered = apply_offsets(accepted, partition_offsets(accepted, run.first_id)[0])
+    append_log(missing(numbered, log_table, ["id"]), log_table)
+    append_rows(missing(spark.read.parquet(run.spans_path), run.ledger_table, SPAN_KEYS), run.ledger_table)
+    _record(spark, log_table, Row(**{**run.asDict(), "finished": True}))
+
+
+def finish_open_runs(spark: SparkSession, log_table: str) -> int | None:
+    """Complete the runs into ``log_table`` that stopped half-way.
+
+    Returns the first id of the earliest one, or None when there was none.
+    Their staged rows belong to the process that stopped and are left in place.
     """
-    if ledger_table and spark.catalog.tableExists(ledger_table):
-        value = spark.table(ledger_table).agg(F.max("last_id")).first()[0]
-        if value is not None:
-            return int(value)
-    return highest_id(log)
+    if not spark.catalog.tableExists(journal_of(log_table)):
+        return None
+    journal = spark.table(journal_of(log_table))
+    done = journal.filter("finished").select("run")
+    still_open = journal.filter("NOT finished").join(done, "run", "left_anti").orderBy("first_id").collect()
+    for run in still_open:
+        _write_run(spark, log_table, run, resumed=True)
+    return still_open[0].first_id if still_open else None
 
 
-def drop_seen_lines(
+def append_parsed(
     spark: SparkSession,
-    lines: DataFrame,
+    parsed: DataFrame,
+    delivered: DataFrame,
+    log_table: str,
+    quarantine_table: str,
     ledger_table: str,
-    quarantine_table: str | None,
-    before_batch: int | None = None,
-) -> DataFrame:
-    """Lines not yet stored or quarantined by an earlier ingest.
+    summary_table: str | None = None,
+) -> int:
+    """Store parsed lines as one recorded run; returns its first id.
 
-    An equi-join on the segment with a range test on the line number against
-    the ledger's runs, and an anti-join on the quarantine's keys.  With
-    ``before_batch``, only entries of earlier micro-batches count (tables
-    partitioned by ``ingest_batch``), so a replayed batch still sees its lines.
+    ``delivered`` holds the keys of all lines the run covers, ignored ones
+    included.  Call :func:`finish_open_runs` first.
     """
-    def earlier(frame: DataFrame) -> DataFrame:
-        return frame if before_batch is None else frame.filter(F.col("ingest_batch") < before_batch)
-
-    if spark.catalog.tableExists(ledger_table):
-        runs = earlier(spark.table(ledger_table))
-        seen = (
-            (lines["log_file"] == runs["log_file"])
-            & (lines["line_no"] >= runs["first_line"])
-            & (lines["line_no"] <= runs["last_line"])
-        )
-        lines = lines.join(runs, seen, "left_anti")
-    if quarantine_table and spark.catalog.tableExists(quarantine_table):
-        refused = earlier(spark.table(quarantine_table)).select(*LINE_KEYS)
-        lines = lines.join(refused, list(LINE_KEYS), "left_anti")
-    return lines
+    rows = stage(in_arrival_order(parsed), "ingest-rows")
+    spans = stage(delivered_spans(delivered), "ingest-spans")
+    first_id = highest_id(spark, log_table, summary_table) + 1
+    run = Row(
+        run=uuid.uuid4().hex,
+        first_id=first_id,
+        next_id=first_id + accepted_rows(rows).count(),
+        rows_path=staged_path(rows),
+        spans_path=staged_path(spans),
+        quarantine_table=quarantine_table,
+        ledger_table=ledger_table,
+        finished=False,
+    )
+    _record(spark, log_table, run)
+    _write_run(spark, log_table, run, resumed=False)
+    discard(rows, spans)
+    return first_id
 
 
 def ingest_log_lines(
@@ -148,28 +158,26 @@ def ingest_log_lines(
     quarantine_table: str,
     tz: str = "UTC",
     ledger_table: str | None = None,
+    summary_table: str | None = None,
 ) -> DataFrame:
     """Append the accepted lines to ``log_table`` and quarantine the rest.
 
-    With ``ledger_table``, lines stored or quarantined by an earlier run are
-    skipped and this run's stored lines are recorded there, so running the job
-    again over the same segments appends nothing; the ledger also remembers
-    the highest id, so later runs need not scan the table for it.  Returns the appended rows,
-    read back from the table.
+    Lines delivered to an earlier run are skipped, so running the job again over
+    the same segments appends nothing.  Name the ``summary_table`` when old days
+    are rolled up and deleted, so that their ids are never given out again.
+    Returns the appended rows, those of a completed earlier run included, read
+    back from the table.
     """
-    existing = require_log_table(spark, log_table)
-    if ledger_table:
-        lines = drop_seen_lines(spark, lines, ledger_table, quarantine_table)
-    base = next_base_id(spark, existing, ledger_table)
-    accepted, rejected, _ = parse_and_number(lines, base + 1, tz)
-    try:
-        append_rejected(rejected, quarantine_table)
-        append_log(accepted, log_table)
-        if ledger_table:
-            append_rows(ingested_runs(accepted), ledger_table)
-    finally:
-        finish(accepted)
-    return spark.table(log_table).filter(F.col("id") > base).select(*ACCESS_LOG_COLUMNS)
+    require_log_table(spark, log_table)
+    ledger_table = ledger_table or ledger_of(log_table)
+    resumed_id = finish_open_runs(spark, log_table)
+    if spark.catalog.tableExists(ledger_table):
+        lines = drop_seen_lines(lines, spark.table(ledger_table))
+    first_id = append_parsed(
+        spark, parsed_lines(lines, tz), lines, log_table, quarantine_table, ledger_table, summary_table
+    )
+    appended = F.col("id") >= (resumed_id or first_id)
+    return spark.table(log_table).filter(appended).select(*ACCESS_LOG_COLUMNS)
 
 
 def reconcile_lines(lines: DataFrame) -> DataFrame:
@@ -178,20 +186,20 @@ def reconcile_lines(lines: DataFrame) -> DataFrame:
     Per ``log_file``: ``lines`` distinct line numbers, ``redelivered`` copies
     beyond the first, and how many distinct lines were ``ignored`` (not
     requests), ``rejected`` and ``accepted``, so that
-    ``lines = ignored + rejected + accepted``.  Copies are counted in a first
-    aggregation per line, and each distinct line is classified once.
+    ``lines = ignored + rejected + accepted``.  Each line is reduced to its kind
+    before anything is shuffled.
     """
-    # Copies of a line are identical rows, so grouping by the text as well
-    # keeps one row per line and lets the hash aggregate run on plain keys.
-    per_line = lines.groupBy(*LINE_KEYS, "value").agg(F.count(F.lit(1)).alias("_copies"))
-    classified = classify_lines(per_line).withColumn(
-        "_kind",
+    kind = (
         F.when(~F.coalesce(F.col("value").startswith("L"), F.lit(False)), F.lit("ignored"))
         .when(F.col("reason").isNotNull(), F.lit("rejected"))
-        .otherwise(F.lit("accepted")),
+        .otherwise(F.lit("accepted"))
+    )
+    per_line = (
+        classify_lines(lines).select(*LINE_KEYS, kind.alias("_kind"))
+        .groupBy(*LINE_KEYS).agg(F.count(F.lit(1)).alias("_copies"), F.min("_kind").alias("_kind"))
     )
     return (
-        classified.groupBy("log_file")
+        per_line.groupBy("log_file")
         .agg(
             F.count(F.lit(1)).alias("lines"),
             F.sum(F.col("_copies") - 1).alias("redelivered"),
@@ -203,7 +211,13 @@ def reconcile_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_lines(lines: DataFrame) -> DataFrame:
-    """The request lines ingest refuses, each once, with the reason."""
-    classified = classify_lines(select_log_records(dedupe_lines(lines)))
-    return classified.filter(F.col("reason").isNotNull()).select(*LINE_KEYS, "value", "reason")
+def quarantine_lines(spark: SparkSession, lines: DataFrame, quarantine_table: str) -> DataFrame:
+    """Add the request lines ingest refuses to ``quarantine_table``; returns the table.
+
+    Lines it already holds are not added again.
+    """
+    refused = rejected_lines(lines)
+    if spark.catalog.tableExists(quarantine_table):
+        refused = refused.join(spark.table(quarantine_table).select(*LINE_KEYS), list(LINE_KEYS), "left_anti")
+    append_rejected(refused, quarantine_table)
+    return spark.table(quarantine_table)

@@ -23,6 +23,7 @@ from proxylog.plans import history as H
 from proxylog.plans.ingest import quarantine_lines, reconcile_lines
 from proxylog.plans.publish import publish_reports as publish
 from proxylog.sources import schema as S
+from proxylog.sources.sinks import work_database
 from proxylog.sources.storage import scratch_path
 from proxylog.sources.tables import read_access_log, read_log_lines, read_table
 
@@ -105,8 +106,8 @@ def request_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The request lines ingest refuses, with the reason."""
-    return quarantine_lines(read_log_lines(spark, tables_dir))
+    """Write the request lines ingest refuses, with the reason, to their own table; return it."""
+    return quarantine_lines(spark, read_log_lines(spark, tables_dir), f"{work_database(spark)}.quarantine")
 
 
 def ingest_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -64,6 +64,11 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return staged
 
 
+def staged_path(frame: DataFrame) -> str:
+    """Where :func:`stage` wrote the rows of ``frame``."""
+    return _STAGED[frame]
+
+
 def discard(*frames: DataFrame) -> None:
     """Remove the folders behind frames returned by :func:`stage` in this process.
 

@@ -1,47 +1,34 @@
 """Streaming ingest: raw log lines to the request table, continuously.
 
 Lines arrive as files (for example one Parquet or text file per delivered
-segment) and are read with Structured Streaming.  Per micro-batch:
-
-* lines already seen in an earlier batch are dropped, with no watermark, so a
-  late line is never dropped for lateness.  With a ledger table the batch is
-  anti-joined against the runs of line numbers and the quarantined keys that
-  earlier batches stored, and the stream keeps no state at all; without one,
-  the stream keeps every ``(log_file, line_no)`` key in its state store;
-* the batch is parsed and classified like a batch ingest, and kept in the
-  cache while its rows, rejected lines and ledger runs are written;
-* accepted rows are numbered from the id after the previous batch's last one,
-  kept in a one-row record per batch beside the checkpoint, so a replayed
-  batch gets exactly the same ids;
-* rows and rejected lines are written with dynamic partition overwrite on
-  ``(date_day, ingest_batch)``: a batch replayed after a failure between its
-  write and its commit replaces its own partitions instead of adding copies.
-
-The streamed table therefore has one more partition level, ``ingest_batch``,
-than a batch-ingested one; :func:`compact_streamed_log` folds committed
-batches into one partition per day from time to time.  The two layouts are
-kept in separate tables.
+segment) and are read with Structured Streaming.  Every micro-batch is one run
+of the batch ingest (:mod:`proxylog.plans.ingest`) into the same table:
+
+* lines delivered before are found in the ledger of delivered spans, so the
+  stream keeps no state and never drops a line for lateness;
+* a batch that stopped half-way is completed from its staged rows when the
+  stream starts again, with the same ids, and its replay then adds nothing.
+
+Small batches leave small files; :func:`compact_log` rewrites the days that
+gained rows from time to time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from proxylog.operators.parse import LINE_KEYS
-from proxylog.operators.ids import apply_offsets, keep_partitions, partition_offsets, tag_sorted
-from proxylog.operators.parse import accepted_rows, parsed_lines
-from proxylog.plans.ingest import drop_seen_lines, ingested_runs
-from proxylog.sources.schema import ACCESS_LOG_COLUMNS, require_log_columns
+from proxylog.plans.ingest import ingest_log_lines
+from proxylog.sources.schema import require_log_table
 from proxylog.sources.sinks import overwrite_partitions
 from proxylog.sources.storage import discard, stage
 
 LINE_SCHEMA = "log_file string, line_no bigint, value string"
-BATCH_COLUMN = "ingest_batch"
+
+BatchHandler = Callable[[DataFrame, int], None]
 
 
 def read_line_stream(
@@ -54,153 +41,55 @@ def read_line_stream(
     return reader.load(source)
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Each ``(log_file, line_no)`` once across all micro-batches."""
-    return lines.dropDuplicates(list(LINE_KEYS))
-
-
-class IngestBatchWriter:
-    """The ``foreachBatch`` function of the streaming ingest.
-
-    ``progress`` is a folder (beside the checkpoint) holding one small record
-    per batch: its first id and row count.  ``base_id`` is the highest id
-    already stored elsewhere; it is recorded once, before the first batch.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        log_table: str,
-        quarantine_table: str,
-        progress: str,
-        base_id: int,
-        tz: str = "UTC",
-        ledger_table: str | None = None,
-    ) -> None:
-        self.spark = spark
-        self.ledger_table = ledger_table
-        self.log_table = log_table
-        self.quarantine_table = quarantine_table
-        self.progress = progress.rstrip("/")
-        self.tz = tz
-        if self._record(-1) is None:
-            self._save(spark, -1, base_id + 1, 0)
-
-    def _path(self, batch_id: int) -> str:
-        return f"{self.progress}/batch={batch_id}"
-
-    def _record(self, batch_id: int):
-        try:
-            return self.spark.read.parquet(self._path(batch_id)).first()
-        except AnalysisException:
-            return None
-
-    def _save(self, spark: SparkSession, batch_id: int, first_id: int, rows: int) -> None:
-        record = spark.createDataFrame([(batch_id, first_id, rows)], "batch long, first_id long, n long")
-        record.coalesce(1).write.mode("overwrite").parquet(self._path(batch_id))
-
-    def next_id(self, batch_id: int) -> int:
-        """The first id of batch ``batch_id``: one past the previous batch's last."""
-        previous = self._record(batch_id - 1)
-        if previous is None:
-            raise RuntimeError(f"no progress record for batch {batch_id - 1}")
-        return previous["first_id"] + previous["n"]
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        # A replayed batch is processed in full again (the stream's state must
-        # see all of it) and rewrites its own partitions with the same ids.
-        spark = batch.sparkSession
-        first_id = self.next_id(batch_id)
-        lines = batch
-        if self.ledger_table:
-            lines = drop_seen_lines(spark, batch, self.ledger_table, self.quarantine_table, batch_id)
-        # A micro-batch is small: its parsed lines are kept in the cache (a lost
-        # block is recomputed with the same range bounds) rather than staged.
-        classified = keep_partitions(parsed_lines(lines, self.tz))
-        tag = F.lit(batch_id).cast("long").alias(BATCH_COLUMN)
-        try:
-            tagged = tag_sorted(accepted_rows(classified))
-            offsets, accepted_count = partition_offsets(tagged, first_id)
-            accepted = apply_offsets(tagged, offsets)
-            overwrite_partitions(accepted.select(*ACCESS_LOG_COLUMNS, tag), self.log_table, ["date_day", BATCH_COLUMN])
-            rejected = classified.filter(F.col("reason").isNotNull()).select(*LINE_KEYS, "value", "reason")
-            overwrite_partitions(rejected.select("*", tag), self.quarantine_table, [BATCH_COLUMN])
-            if self.ledger_table:
-                overwrite_partitions(ingested_runs(accepted).select("*", tag), self.ledger_table, [BATCH_COLUMN])
-        finally:
-            classified.unpersist()
-        self._save(spark, batch_id, first_id, accepted_count)
-
-
 def stream_ingest(
     spark: SparkSession,
     lines: DataFrame,
     log_table: str,
     quarantine_table: str,
     checkpoint: str,
-    base_id: int,
     tz: str = "UTC",
     available_now: bool = True,
-    wrap: Callable[[Callable[[DataFrame, int], None]], Callable[[DataFrame, int], None]] | None = None,
+    wrap: Callable[[BatchHandler], BatchHandler] | None = None,
     ledger_table: str | None = None,
+    summary_table: str | None = None,
 ) -> StreamingQuery:
     """Start ingesting the line stream ``lines`` into ``log_table``.
 
-    Ids continue after ``base_id``.  With ``available_now`` the query drains
-    what has arrived and stops; otherwise it keeps running.  ``wrap`` may
-    decorate the batch function (for example to add monitoring).  With
-    ``ledger_table``, repeated lines are found in that compact table instead of
-    in the stream's state, so the state does not grow with the lines.
+    With ``available_now`` the query drains what has arrived and stops; otherwise
+    it keeps running.  ``wrap`` may decorate the batch function (for example to
+    add monitoring).  The tables are those of the batch ingest.
     """
-    if spark.catalog.tableExists(log_table):
-        require_log_columns(spark.table(log_table), log_table)
-    writer = IngestBatchWriter(
-        spark, log_table, quarantine_table, f"{checkpoint}/ids", base_id, tz, ledger_table
-    )
-    handler = wrap(writer) if wrap else writer
-    source = lines if ledger_table else distinct_lines(lines)
-    stream = source.writeStream.foreachBatch(handler).option(
-        "checkpointLocation", f"{checkpoint}/stream"
+    require_log_table(spark, log_table)
+
+    def ingest(batch: DataFrame, batch_id: int) -> None:
+        ingest_log_lines(
+            batch.sparkSession, batch, log_table, quarantine_table, tz, ledger_table, summary_table
+        )
+
+    stream = lines.writeStream.foreachBatch(wrap(ingest) if wrap else ingest).option(
+        "checkpointLocation", checkpoint
     )
     stream = stream.trigger(availableNow=True) if available_now else stream
     return stream.start()
 
 
-def streamed_rows(spark: SparkSession, log_table: str) -> DataFrame:
-    """The stored rows of a streamed table, in the request table's columns."""
-    return spark.table(log_table).select(*ACCESS_LOG_COLUMNS)
-
-
-def compact_streamed_log(spark: SparkSession, log_table: str, upto_batch: int) -> int:
-    """Fold the partitions of micro-batches up to ``upto_batch`` into one per day.
+def compact_log(spark: SparkSession, log_table: str, after_id: int) -> list:
+    """Rewrite the days that gained rows with ids above ``after_id`` into few files.
 
-    Each micro-batch adds a small partition per day it touches.  This rewrites
-    the rows of all batches ``<= upto_batch`` (earlier compactions included)
-    into partitions ``(date_day, ingest_batch = -1 - upto_batch)`` and then
-    drops the folded partitions through the catalog.  The compacted batch
-    number is negative, so no replayed micro-batch can ever overwrite it.
-    Rows are de-duplicated by ``id`` (ids are unique), which makes a rerun
-    after a failure between the rewrite and the drops exact.  Only batches the
-    stream has committed should be folded.  Returns the number of rows kept.
+    A rebalance merges small days and splits large ones, so no task holds a
+    whole busy day.  The rows are staged first and the staged copy is removed
+    only once the table holds them again.  Run it while no ingest is writing.
+    Returns the rewritten days.
     """
-    target = -1 - upto_batch
-    folded = spark.table(log_table).filter(F.col(BATCH_COLUMN) <= upto_batch)
-    rows = stage(folded.dropDuplicates(["id"]).drop(BATCH_COLUMN), "compact")
-    try:
-        kept = rows.count()
-        tag = F.lit(target).cast("long").alias(BATCH_COLUMN)
-        overwrite_partitions(rows.repartition("date_day").select("*", tag), log_table, ["date_day", BATCH_COLUMN])
-        partitions = spark.sql(f"SHOW PARTITIONS {log_table}").collect()
-        for row in partitions:
-            spec = dict(part.split("=", 1) for part in row[0].split("/"))
-            batch = int(spec[BATCH_COLUMN])
-            if batch <= upto_batch and batch != target:
-                day = spec["date_day"]
-                day_sql = "NULL" if day == "__HIVE_DEFAULT_PARTITION__" else f"DATE'{day}'"
-                spark.sql(
-                    f"ALTER TABLE {log_table} DROP IF EXISTS PARTITION "
-                    f"(date_day = {day_sql}, {BATCH_COLUMN} = {batch})"
-                )
-    finally:
+    log = spark.table(log_table)
+    days = log.filter(F.col("id") > after_id).select("date_day").distinct()
+    changed = [row.date_day for row in days.collect()]
+    known = [day for day in changed if day is not None]
+    of_changed_days = F.col("date_day").isin(known)
+    if None in changed:
+        of_changed_days = of_changed_days | F.col("date_day").isNull()
+    if changed:
+        rows = stage(log.filter(of_changed_days), "compact")
+        overwrite_partitions(rows.hint("rebalance", "date_day"), log_table, ["date_day"])
         discard(rows)
-    return kept
+    return changed

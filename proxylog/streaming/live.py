@@ -21,8 +21,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from proxylog.functions.numeric import percent_or_zero
 from proxylog.functions.status import is_hit
-from proxylog.operators.ids import keep_partitions, tag_sorted
 from proxylog.operators.parse import (
+    LINE_KEYS,
     accepted_rows,
     cast_log_fields,
     classify_lines,
@@ -30,9 +30,15 @@ from proxylog.operators.parse import (
     select_log_records,
 )
 from proxylog.operators.reports import DAY, IP, URL
-from proxylog.plans.ingest import drop_seen_lines
+from proxylog.operators.spans import delivered_spans, drop_seen_lines
 from proxylog.sources.sinks import overwrite_partitions
-from proxylog.streaming.ingest import BATCH_COLUMN, distinct_lines
+
+BATCH_COLUMN = "ingest_batch"
+
+
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """Each ``(log_file, line_no)`` once."""
+    return lines.dropDuplicates(list(LINE_KEYS))
 
 
 def accepted_line_stream(lines: DataFrame, tz: str = "UTC") -> DataFrame:
@@ -84,8 +90,8 @@ def live_client_days(lines: DataFrame, table: str, checkpoint: str, available_no
     pairs = accepted_line_stream(lines).select(DAY, IP).dropDuplicates([DAY, IP])
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("ingest_batch", F.lit(batch_id).cast("long"))
-        overwrite_partitions(rows, table, ["ingest_batch"])
+        rows = batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
+        overwrite_partitions(rows, table, [BATCH_COLUMN])
 
     return _start(pairs, "append", table, checkpoint, available_now, append)
 
@@ -132,11 +138,12 @@ def client_days_snapshot(spark: SparkSession, table: str) -> DataFrame:
 #
 # The state store above keeps every line key ever seen, which grows with the
 # log.  These variants keep no stream state: each micro-batch drops the lines
-# that earlier batches stored (runs of line numbers per segment in a ledger
+# that earlier batches handled (spans of line numbers per segment in a ledger
 # table), aggregates itself, and folds that into the previous snapshot.
 # Snapshots are versioned by batch (``snapshot[b] = snapshot[b-1] + batch b``)
 # and written by partition overwrite, so a replayed batch rewrites the same
-# version; only the two newest versions are kept.
+# version; only the two newest versions are kept.  The list of clients per day
+# only ever gains rows, so each of its batches stores the new ones alone.
 
 SNAPSHOT_BATCH = "snapshot_batch"
 
@@ -172,25 +179,6 @@ def _pairs_part(accepted: DataFrame) -> DataFrame:
     return accepted.select(DAY, IP).distinct()
 
 
-def _pairs_merge(previous: DataFrame, part: DataFrame) -> DataFrame:
-    return previous.unionByName(part).distinct()
-
-
-def line_runs(sorted_rows: DataFrame) -> DataFrame:
-    """Runs of consecutive line numbers per segment among range-sorted rows.
-
-    Positions inside each range partition are dense, so ``line_no`` minus the
-    position stays constant along a run within a partition; a run that spans
-    two partitions simply becomes two entries.  No ids are needed.
-    """
-    tagged = tag_sorted(sorted_rows)
-    return (
-        tagged.groupBy("log_file", "_arrival_part", (F.col("line_no") - F.col("_arrival_pos")).alias("_run"))
-        .agg(F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line"))
-        .drop("_arrival_part", "_run")
-    )
-
-
 class FoldingWriter:
     """``foreachBatch`` function folding each batch into a versioned snapshot."""
 
@@ -210,46 +198,63 @@ class FoldingWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
-        lines = drop_seen_lines(spark, batch, self.ledger_table, None, batch_id)
-        classified = keep_partitions(parsed_lines(lines, self.tz))
-        accepted = accepted_rows(classified)
-        try:
-            part = self.part(accepted)
-            earlier = [v for v in self._versions() if v < batch_id]
-            if earlier:
-                previous = spark.table(self.table).filter(F.col(SNAPSHOT_BATCH) == earlier[-1]).drop(SNAPSHOT_BATCH)
-                current = self.merge(previous, part)
-            else:
-                current = part
-            tag = F.lit(batch_id).cast("long").alias(SNAPSHOT_BATCH)
-            overwrite_partitions(current.select("*", tag), self.table, [SNAPSHOT_BATCH])
-            tag = F.lit(batch_id).cast("long").alias(BATCH_COLUMN)
-            overwrite_partitions(line_runs(accepted).select("*", tag), self.ledger_table, [BATCH_COLUMN])
-        finally:
-            classified.unpersist()
+        lines = batch
+        if spark.catalog.tableExists(self.ledger_table):
+            # A replayed batch must see its own lines again.
+            lines = drop_seen_lines(batch, spark.table(self.ledger_table).filter(F.col(BATCH_COLUMN) < batch_id))
+        current = self.part(distinct_lines(accepted_rows(parsed_lines(lines, self.tz))))
+        earlier = [v for v in self._versions() if v < batch_id]
+        if earlier:
+            current = self._fold(spark.table(self.table), earlier, current)
+        tag = F.lit(batch_id).cast("long")
+        overwrite_partitions(current.select("*", tag.alias(SNAPSHOT_BATCH)), self.table, [SNAPSHOT_BATCH])
+        spans = delivered_spans(lines).select("*", tag.alias(BATCH_COLUMN))
+        overwrite_partitions(spans, self.ledger_table, [BATCH_COLUMN])
+        self._drop_old(earlier)
+
+    def _fold(self, stored: DataFrame, earlier: list[int], part: DataFrame) -> DataFrame:
+        return self.merge(stored.filter(F.col(SNAPSHOT_BATCH) == earlier[-1]).drop(SNAPSHOT_BATCH), part)
+
+    def _drop_old(self, earlier: list[int]) -> None:
         for old in earlier[:-1]:
-            spark.sql(f"ALTER TABLE {self.table} DROP IF EXISTS PARTITION ({SNAPSHOT_BATCH} = {old})")
+            self.spark.sql(f"ALTER TABLE {self.table} DROP IF EXISTS PARTITION ({SNAPSHOT_BATCH} = {old})")
+
+
+class NewPairsWriter(FoldingWriter):
+    """``foreachBatch`` function storing the (day, address) pairs not stored before."""
+
+    def __init__(self, spark: SparkSession, table: str, ledger_table: str, tz: str = "UTC") -> None:
+        super().__init__(spark, table, ledger_table, _pairs_part, None, tz)
+
+    def _fold(self, stored: DataFrame, earlier: list[int], part: DataFrame) -> DataFrame:
+        known = stored.filter(F.col(SNAPSHOT_BATCH) <= earlier[-1])
+        same = part[DAY].eqNullSafe(known[DAY]) & part[IP].eqNullSafe(known[IP])
+        return part.join(known, same, "left_anti")
+
+    def _drop_old(self, earlier: list[int]) -> None:
+        """Every batch's pairs stay."""
 
 
-def _start_folding(lines: DataFrame, table: str, checkpoint: str, ledger_table: str, part, merge, available_now: bool):
-    writer = FoldingWriter(lines.sparkSession, table, ledger_table, part, merge)
+def _start_folding(lines: DataFrame, writer: FoldingWriter, checkpoint: str, available_now: bool) -> StreamingQuery:
     stream = lines.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
     return (stream.trigger(availableNow=True) if available_now else stream).start()
 
 
 def live_daily_totals_folded(lines: DataFrame, table: str, checkpoint: str, ledger_table: str, available_now: bool = True) -> StreamingQuery:
     """:func:`live_daily_totals` without stream state (see above)."""
-    return _start_folding(lines, table, checkpoint, ledger_table, _daily_part, _daily_merge, available_now)
+    writer = FoldingWriter(lines.sparkSession, table, ledger_table, _daily_part, _daily_merge)
+    return _start_folding(lines, writer, checkpoint, available_now)
 
 
 def live_domain_counts_folded(lines: DataFrame, table: str, checkpoint: str, ledger_table: str, available_now: bool = True) -> StreamingQuery:
     """:func:`live_domain_counts` without stream state."""
-    return _start_folding(lines, table, checkpoint, ledger_table, _domain_part, _domain_merge, available_now)
+    writer = FoldingWriter(lines.sparkSession, table, ledger_table, _domain_part, _domain_merge)
+    return _start_folding(lines, writer, checkpoint, available_now)
 
 
 def live_client_days_folded(lines: DataFrame, table: str, checkpoint: str, ledger_table: str, available_now: bool = True) -> StreamingQuery:
-    """:func:`live_client_days` without stream state."""
-    return _start_folding(lines, table, checkpoint, ledger_table, _pairs_part, _pairs_merge, available_now)
+    """:func:`live_client_days` without stream state; read it with :func:`client_days_snapshot`."""
+    return _start_folding(lines, NewPairsWriter(lines.sparkSession, table, ledger_table), checkpoint, available_now)
 
 
 def latest_snapshot(spark: SparkSession, table: str) -> str:

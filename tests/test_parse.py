@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from helpers import GOLDEN_LINES, line_frame
 from proxylog.operators import parse as P
-from proxylog.plans.ingest import quarantine_lines, reconcile_lines
+from proxylog.plans.ingest import reconcile_lines
 
 
 @pytest.fixture(scope="module")
@@ -33,7 +33,7 @@ def test_accepts_the_nine_requests_with_ids_in_order(golden):
 
 
 def test_rejects_bad_lines_with_reasons(spark):
-    rejected = quarantine_lines(line_frame(spark, GOLDEN_LINES)).orderBy("line_no").collect()
+    rejected = P.rejected_lines(line_frame(spark, GOLDEN_LINES)).orderBy("line_no").collect()
     assert [(r.line_no, r.reason) for r in rejected] == [
         (12, "field_count"),
         (13, "field_count"),
@@ -103,7 +103,7 @@ def test_numbers_are_checked(spark):
         "L1704067200 1 10.0.0.1 TCP_HIT 200 3000000000 GET http://a/ - NONE - -",
     ]
     frame = line_frame(spark, lines)
-    reasons = {r.line_no: r.reason for r in quarantine_lines(frame).collect()}
+    reasons = {r.line_no: r.reason for r in P.rejected_lines(frame).collect()}
     assert reasons == {1: "bad_number", 2: "bad_number", 3: "bad_number"}
     kept = P.parse_log(frame).first()
     assert kept.reply_size == 3_000_000_000

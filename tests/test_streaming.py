@@ -5,14 +5,16 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from helpers import GOLDEN_LINES, line_frame
 from proxylog.operators import parse as P
 from proxylog.operators import reports as R
-from proxylog.sources.sinks import work_database
+from proxylog.sources.schema import ACCESS_LOG_COLUMNS
+from proxylog.sources.sinks import append_log, work_database
 from proxylog.sources.storage import scratch_path
 from proxylog.streaming import live
-from proxylog.streaming.ingest import compact_streamed_log, read_line_stream, stream_ingest, streamed_rows
+from proxylog.streaming.ingest import compact_log, read_line_stream, stream_ingest
 
 # Made up for the test: an old request (2024-01-01) arriving in the last file.
 LATE = "L1704070000.000 5 10.0.0.7 TCP_HIT 200 70 GET http://late.example/ - NONE - -"
@@ -49,50 +51,48 @@ def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
-@pytest.mark.parametrize("with_ledger", [False, True])
-def test_stream_equals_batch(spark, landed, with_ledger):
+@pytest.fixture()
+def stored(spark):
+    """A database with a request table whose highest id is 100."""
     db = work_database(spark)
-    checkpoint = scratch_path(spark, "ckpt-test")
-    ledger = f"{db}.seen" if with_ledger else None
-    query = stream_ingest(
-        spark, read_line_stream(spark, landed, 1), f"{db}.log", f"{db}.bad", checkpoint, base_id=100,
-        ledger_table=ledger,
-    )
-    query.awaitTermination()
-    got = streamed_rows(spark, f"{db}.log")
+    append_log(P.parse_log(line_frame(spark, GOLDEN_LINES[:1]), start_id=100), f"{db}.log")
+    return db
+
+
+def _added(spark, db):
+    return spark.table(f"{db}.log").filter("id > 100").select(*ACCESS_LOG_COLUMNS)
+
+
+def test_stream_appends_what_batch_would(spark, landed, stored):
+    lines = read_line_stream(spark, landed, 1)
+    stream_ingest(spark, lines, f"{stored}.log", f"{stored}.bad", scratch_path(spark, "ckpt-test")).awaitTermination()
+    got = _added(spark, stored)
     assert _rows(got) == _rows(_batch_expected(spark))
-    assert spark.table(f"{db}.bad").count() == 4
+    assert spark.table(f"{stored}.bad").count() == 4
     late_day = {r.date_day: r.total_requests for r in R.requests_by_day(got).collect()}
     assert late_day[dt.date(2024, 1, 1)] == 7
 
 
-@pytest.mark.parametrize("with_ledger", [False, True])
-def test_restart_after_a_stop_between_write_and_commit(spark, landed, with_ledger):
-    db = work_database(spark)
+def test_restart_after_a_stop_between_write_and_commit(spark, landed, stored):
     checkpoint = scratch_path(spark, "ckpt-test")
-    ledger = f"{db}.seen" if with_ledger else None
 
-    def stop_after_first(writer):
+    def stop_after_second(ingest):
         def handle(batch, batch_id):
-            writer(batch, batch_id)
+            ingest(batch, batch_id)
             if batch_id == 1:
                 raise RuntimeError("stopped after writing batch 1")
 
         return handle
 
-    first = stream_ingest(
-        spark, read_line_stream(spark, landed, 1), f"{db}.log", f"{db}.bad", checkpoint, 100,
-        wrap=stop_after_first, ledger_table=ledger,
-    )
-    with pytest.raises(Exception):
-        first.awaitTermination()
-    second = stream_ingest(
-        spark, read_line_stream(spark, landed, 1), f"{db}.log", f"{db}.bad", checkpoint, 100, ledger_table=ledger
-    )
-    second.awaitTermination()
-    got = streamed_rows(spark, f"{db}.log")
-    assert _rows(got) == _rows(_batch_expected(spark))
-    assert spark.table(f"{db}.bad").count() == 4
+    def start(wrap=None):
+        lines = read_line_stream(spark, landed, 1)
+        return stream_ingest(spark, lines, f"{stored}.log", f"{stored}.bad", checkpoint, wrap=wrap)
+
+    with pytest.raises(StreamingQueryException, match="stopped after writing batch 1"):
+        start(stop_after_second).awaitTermination()
+    start().awaitTermination()
+    assert _rows(_added(spark, stored)) == _rows(_batch_expected(spark))
+    assert spark.table(f"{stored}.bad").count() == 4
 
 
 def test_live_reports_follow_the_batch_reports(spark, landed):
@@ -109,24 +109,20 @@ def test_live_reports_follow_the_batch_reports(spark, landed):
     assert _rows(live.client_days_snapshot(spark, f"{db}.clients")) == _rows(R.cache_clients_by_day_ipaddr(batch))
 
 
-def test_compaction_folds_batches_without_changing_rows(spark, landed):
-    db = work_database(spark)
-    table = f"{db}.log"
-    stream_ingest(
-        spark, read_line_stream(spark, landed, 1), table, f"{db}.bad", scratch_path(spark, "ckpt"), 100
-    ).awaitTermination()
-    before = _rows(streamed_rows(spark, table))
-    partitions = spark.sql(f"SHOW PARTITIONS {table}").count()
-    assert compact_streamed_log(spark, table, 1) == 9
-    assert _rows(streamed_rows(spark, table)) == before
-    # A second fold over the same batches, as after a failure, changes nothing.
-    assert compact_streamed_log(spark, table, 1) == 9
-    assert _rows(streamed_rows(spark, table)) == before
-    assert compact_streamed_log(spark, table, 2) == 10
-    assert _rows(streamed_rows(spark, table)) == before
-    after = spark.sql(f"SHOW PARTITIONS {table}").collect()
-    assert len(after) < partitions
-    assert all("ingest_batch=-3" in row[0] for row in after)
+def test_compaction_rewrites_changed_days_only(spark, stored):
+    table = f"{stored}.log"
+    # Made up for the test: the same rows again under new ids, as small appends.
+    for start in (101, 110, 119):
+        append_log(P.parse_log(line_frame(spark, GOLDEN_LINES), start_id=start), table)
+    before = _rows(spark.table(table))
+
+    def files(day):
+        return _rows(spark.table(table).filter(f"date_day = '{day}'").select("_metadata.file_path").distinct())
+
+    untouched = files("2024-01-01")
+    assert compact_log(spark, table, after_id=126) == [dt.date(2024, 1, 4)]
+    assert _rows(spark.table(table)) == before
+    assert len(files("2024-01-04")) == 1 and files("2024-01-01") == untouched
 
 
 def test_folded_live_reports_match_batch_and_survive_a_stop(spark, landed):
@@ -154,4 +150,5 @@ def test_folded_live_reports_match_batch_and_survive_a_stop(spark, landed):
         (live.live_client_days_folded, "clients", live.client_days_snapshot, R.cache_clients_by_day_ipaddr),
     ):
         start(read_line_stream(spark, landed, 1), f"{db}.{table}", scratch_path(spark, "ckpt"), f"{db}.seen_{table}").awaitTermination()
-        assert _rows(read(spark, live.latest_snapshot(spark, f"{db}.{table}"))) == _rows(report(batch))
+        source = f"{db}.{table}" if table == "clients" else live.latest_snapshot(spark, f"{db}.{table}")
+        assert _rows(read(spark, source)) == _rows(report(batch))

@@ -13,6 +13,8 @@ from helpers import GOLDEN_LINES, line_frame
 from proxylog.operators import maintenance as M
 from proxylog.operators import parse as P
 from proxylog.operators import reports as R
+from proxylog.operators.spans import delivered_spans, drop_seen_lines
+from proxylog.plans import ingest
 from proxylog.plans.history import reports_with_history, with_history
 from proxylog.plans.ingest import ingest_log_lines
 from proxylog.plans.publish import publish_reports, register_reports
@@ -77,6 +79,41 @@ def test_rerunning_ingest_appends_nothing_new(spark):
     assert spark.table(bad).count() == 4
 
 
+@pytest.mark.parametrize("stop_at", ["append_rejected", "append_log", "append_rows", "_record"])
+def test_ingest_stopped_after_any_write_loses_and_repeats_nothing(spark, monkeypatch, stop_at):
+    db = work_database(spark)
+    table, bad = f"{db}.access_log", f"{db}.quarantine"
+    append_log(P.parse_log(line_frame(spark, GOLDEN_LINES[:1]), start_id=1), table)
+
+    class Stopped(Exception):
+        pass
+
+    write = getattr(ingest, stop_at)
+
+    def write_then_stop(*args):
+        write(*args)
+        if args[-1] != ingest.journal_of(table):
+            raise Stopped
+
+    with monkeypatch.context() as patch:
+        patch.setattr(ingest, stop_at, write_then_stop)
+        with pytest.raises(Stopped):
+            ingest_log_lines(spark, line_frame(spark, GOLDEN_LINES), table, bad)
+    again = ingest_log_lines(spark, line_frame(spark, GOLDEN_LINES), table, bad)
+    assert sorted(r.id for r in again.collect()) == list(range(2, 11))
+    assert spark.table(table).count() == 10 and spark.table(bad).count() == 4
+    assert ingest_log_lines(spark, line_frame(spark, GOLDEN_LINES), table, bad).count() == 0
+
+
+def test_a_segment_delivered_whole_is_one_span(spark):
+    # Made up for the test: 500 lines of every kind, and a segment with a gap.
+    whole = line_frame(spark, (GOLDEN_LINES * 40)[:500], "a").repartition(5)
+    gap = line_frame(spark, GOLDEN_LINES, "b").filter("line_no != 7")
+    spans = delivered_spans(whole.unionByName(gap).unionByName(gap))
+    assert sorted(tuple(r) for r in spans.collect()) == [("a", 1, 500), ("b", 1, 6), ("b", 8, 15)]
+    assert drop_seen_lines(line_frame(spark, GOLDEN_LINES, "b"), spans).first().line_no == 7
+
+
 def _summary_rows(spark, rows):
     return spark.createDataFrame(
         rows,
