@@ -46,6 +46,32 @@ def field(fields: Column, position: int) -> Column:
     return F.get(fields, position)
 
 
+# Text on both sides of the first slash, as in ``TCP_MISS/200``.
+SLASHED_PATTERN = r"(?s)^([^/]+)/(.+)$"
+
+
+def _halves(text: Column) -> Column:
+    return F.array(F.regexp_extract(text, SLASHED_PATTERN, 1), F.regexp_extract(text, SLASHED_PATTERN, 2))
+
+
+def repair_fields(fields: Column) -> Column:
+    """The twelve fields of a line written in one of two other ways, else NULL.
+
+    The proxy's default format joins both statuses and the hierarchy with its
+    server by a slash, which leaves ten fields.  A MIME type with parameters
+    (``text/html; charset=utf-8``) spreads over the twelfth field and later ones.
+    """
+    status, hierarchy = field(fields, 3), field(fields, 8)
+    default_format = (F.size(fields) == 10) & status.rlike(SLASHED_PATTERN) & hierarchy.rlike(SLASHED_PATTERN)
+    split = F.concat(
+        F.slice(fields, 1, 3), _halves(status), F.slice(fields, 5, 4), _halves(hierarchy), F.slice(fields, 10, 1)
+    )
+    spread_type = (F.size(fields) > FIELD_COUNT) & field(fields, FIELD_COUNT - 1).endswith(";")
+    mime_type = F.array_join(F.slice(fields, FIELD_COUNT, F.size(fields)), " ")
+    joined = F.concat(F.slice(fields, 1, FIELD_COUNT - 1), F.array(mime_type))
+    return F.when(default_format, split).when(spread_type, joined)
+
+
 def parse_epoch(text: Column) -> Column:
     """Epoch seconds as decimal(15,3), NULL unless a valid 1970-9999 time."""
     value = F.when(text.rlike(EPOCH_PATTERN), text).try_cast(EPOCH_TYPE)

@@ -183,6 +183,12 @@ def rejected_lines(lines: DataFrame, keys: Sequence[str] = LINE_KEYS) -> DataFra
     return dedupe_lines(refused, keys)
 
 
+def repaired_lines(refused: DataFrame, tz: str = "UTC", keys: Sequence[str] = LINE_KEYS) -> DataFrame:
+    """Refused lines that a known repair makes acceptable, parsed like :func:`parsed_lines`."""
+    repaired = split_log_fields(refused).withColumn(_FIELDS, FL.repair_fields(F.col(_FIELDS)))
+    return accepted_rows(typed_rows(repaired.filter(F.col(_FIELDS).isNotNull()), tz, keys))
+
+
 def request_domains(lines: DataFrame, keys: Sequence[str] = LINE_KEYS) -> DataFrame:
     """Each accepted line's URL as written beside the domain the log stores."""
     url = FL.field(F.col(_FIELDS), 7)
@@ -228,6 +234,7 @@ __all__ = [
     "rejected_lines",
     "request_domains",
     "rejection_reason",
+    "repaired_lines",
     "select_log_records",
     "split_log_fields",
     "tag_sorted",

@@ -29,17 +29,20 @@ from pyspark.sql import functions as F
 from proxylog.operators.ids import apply_offsets, partition_offsets
 from proxylog.operators.maintenance import ROLLED_TO
 from proxylog.operators.parse import (
+    FIELD_COUNT_REASON,
     LINE_KEYS,
     accepted_rows,
     classify_lines,
     in_arrival_order,
     parsed_lines,
     rejected_lines,
+    repaired_lines,
 )
 from proxylog.operators.spans import delivered_spans, drop_seen_lines
 from proxylog.sources.schema import ACCESS_LOG_COLUMNS, require_log_table
 from proxylog.sources.sinks import append_log, append_rejected, append_rows
 from proxylog.sources.storage import discard, stage, staged_path
+from proxylog.sources.tables import current_table
 
 JOURNAL_SCHEMA = (
     "run string, first_id long, next_id long, rows_path string, spans_path string, "
@@ -67,10 +70,10 @@ def highest_id(spark: SparkSession, log_table: str, summary_table: str | None =
     """
     known = 0
     if spark.catalog.tableExists(journal_of(log_table)):
-        known = (spark.table(journal_of(log_table)).agg(F.max("next_id")).first()[0] or 1) - 1
-    if summary_table and ROLLED_TO in spark.table(summary_table).columns:
-        known = max(known, spark.table(summary_table).agg(F.max(ROLLED_TO)).first()[0] or 0)
-    above = spark.table(log_table).filter(F.col("id") > known).agg(F.max("id")).first()[0]
+        known = (current_table(spark, journal_of(log_table)).agg(F.max("next_id")).first()[0] or 1) - 1
+    if summary_table and ROLLED_TO in current_table(spark, summary_table).columns:
+        known = max(known, current_table(spark, summary_table).agg(F.max(ROLLED_TO)).first()[0] or 0)
+    above = current_table(spark, log_table).filter(F.col("id") > known).agg(F.max("id")).first()[0]
     return int(above or known)
 
 
@@ -87,7 +90,7 @@ def _write_run(spark: SparkSession, log_table: str, run: Row, resumed: bool) ->
     def missing(rows: DataFrame, table: str, keys: list[str]) -> DataFrame:
         if not resumed or not spark.catalog.tableExists(table):
             return rows
-        stored = spark.table(table)
+        stored = current_table(spark, table)
         if keys == ["id"]:
             stored = stored.filter(F.col("id").between(run.first_id, run.next_id - 1))
         return rows.join(stored.select(*keys), keys, "left_anti")
@@ -110,7 +113,7 @@ def finish_open_runs(spark: SparkSession, log_table: str) -> int | None:
     """
     if not spark.catalog.tableExists(journal_of(log_table)):
         return None
-    journal = spark.table(journal_of(log_table))
+    journal = current_table(spark, journal_of(log_table))
     done = journal.filter("finished").select("run")
     still_open = journal.filter("NOT finished").join(done, "run", "left_anti").orderBy("first_id").collect()
     for run in still_open:
@@ -172,12 +175,40 @@ def ingest_log_lines(
     ledger_table = ledger_table or ledger_of(log_table)
     resumed_id = finish_open_runs(spark, log_table)
     if spark.catalog.tableExists(ledger_table):
-        lines = drop_seen_lines(lines, spark.table(ledger_table))
+        lines = drop_seen_lines(lines, current_table(spark, ledger_table))
     first_id = append_parsed(
         spark, parsed_lines(lines, tz), lines, log_table, quarantine_table, ledger_table, summary_table
     )
     appended = F.col("id") >= (resumed_id or first_id)
-    return spark.table(log_table).filter(appended).select(*ACCESS_LOG_COLUMNS)
+    return current_table(spark, log_table).filter(appended).select(*ACCESS_LOG_COLUMNS)
+
+
+def recover_rejected_lines(
+    spark: SparkSession,
+    log_table: str,
+    quarantine_table: str,
+    tz: str = "UTC",
+    summary_table: str | None = None,
+) -> DataFrame:
+    """Append the quarantined lines that a known repair makes acceptable.
+
+    Repairs lines with a wrong field count (see
+    :func:`proxylog.functions.fields.repair_fields`).  The quarantine keeps all
+    its lines; those recovered are remembered in a ledger of their own, so that
+    running the job again appends nothing.  Returns the appended rows.
+    """
+    require_log_table(spark, log_table)
+    ledger_table = f"{log_table}_recovered"
+    resumed_id = finish_open_runs(spark, log_table)
+    refused = current_table(spark, quarantine_table).filter(F.col("reason") == FIELD_COUNT_REASON).drop("reason")
+    if spark.catalog.tableExists(ledger_table):
+        refused = drop_seen_lines(refused, current_table(spark, ledger_table))
+    repaired = repaired_lines(refused, tz)
+    first_id = append_parsed(
+        spark, repaired, repaired, log_table, quarantine_table, ledger_table, summary_table
+    )
+    appended = F.col("id") >= (resumed_id or first_id)
+    return current_table(spark, log_table).filter(appended).select(*ACCESS_LOG_COLUMNS)
 
 
 def reconcile_lines(lines: DataFrame) -> DataFrame:
@@ -218,6 +249,6 @@ def quarantine_lines(spark: SparkSession, lines: DataFrame, quarantine_table: st
     """
     refused = rejected_lines(lines)
     if spark.catalog.tableExists(quarantine_table):
-        refused = refused.join(spark.table(quarantine_table).select(*LINE_KEYS), list(LINE_KEYS), "left_anti")
+        refused = refused.join(current_table(spark, quarantine_table).select(*LINE_KEYS), list(LINE_KEYS), "left_anti")
     append_rejected(refused, quarantine_table)
-    return spark.table(quarantine_table)
+    return current_table(spark, quarantine_table)

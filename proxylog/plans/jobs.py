@@ -7,26 +7,34 @@ collecting it, so a scheduler can write it anywhere or chain it further.
 
 from __future__ import annotations
 
+import os
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from proxylog.operators import activity as A
 from proxylog.operators import approx as X
+from proxylog.operators import fetches as FE
 from proxylog.operators import graph as G
 from proxylog.operators import maintenance as M
 from proxylog.operators import models as ML
 from proxylog.operators import parse as P
 from proxylog.operators import reports as R
+from proxylog.operators import sessions as SE
 from proxylog.operators.parse import parse_log
+from proxylog.operators.pseudonyms import pseudonymize
 from proxylog.plans import history as H
 from proxylog.plans.ingest import quarantine_lines, reconcile_lines
 from proxylog.plans.publish import publish_reports as publish
 from proxylog.sources import schema as S
-from proxylog.sources.sinks import work_database
+from proxylog.sources.sinks import append_log, work_database
 from proxylog.sources.storage import scratch_path
 from proxylog.sources.tables import read_access_log, read_log_lines, read_table
 
+#: Names the secret behind the pseudonyms of shared logs.
+SECRET_SETTING = "PROXYLOG_SECRET"
+
 Job = Callable[[SparkSession, str], DataFrame]
 
 
@@ -142,6 +150,8 @@ late_arrivals_by_day = _over_access_log(A.late_arrivals_by_day)
 client_traffic_outlier_days = _over_access_log(A.client_traffic_outlier_days)
 status_mix_by_client = _over_access_log(A.status_mix_by_client)
 requests_by_hour = _over_access_log(A.requests_by_hour)
+client_sessions = _over_access_log(SE.client_sessions)
+regular_contacts = _over_access_log(SE.regular_contacts)
 user_address_groups = _over_access_log(G.user_address_groups)
 approx_clients_per_day = _over_access_log(X.approx_clients_per_day)
 approx_users_per_day = _over_access_log(X.approx_users_per_day)
@@ -151,6 +161,24 @@ approx_response_time_quantiles_by_day = _over_access_log(X.approx_response_time_
 response_time_by_domain = _over_access_log(X.response_time_by_domain)
 
 
+def refetched_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """URLs each proxy fetched more than once, from the raw lines of ``log_lines``."""
+    return FE.refetched_urls(read_log_lines(spark, tables_dir))
+
+
+def pseudonymize_log(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:
+    """Write a copy of ``access_log`` without client, user or credential names; return it.
+
+    The secret comes from the argument or from the environment variable
+    ``PROXYLOG_SECRET``.  Without either a fresh one is drawn and forgotten, so
+    the pseudonyms match no other copy.
+    """
+    secret = secret or os.environ.get(SECRET_SETTING) or secrets.token_hex(32)
+    table = f"{work_database(spark)}.access_log_pseudonyms"
+    append_log(pseudonymize(read_access_log(spark, tables_dir), secret), table)
+    return spark.table(table).select(*S.ACCESS_LOG_COLUMNS)
+
+
 def reports_with_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily requests, bytes and hits over the summary history and the raw log."""
     return H.reports_with_history(

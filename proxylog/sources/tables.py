@@ -33,6 +33,16 @@ def read_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "log_lines")
 
 
+def current_table(spark: SparkSession, name: str) -> DataFrame:
+    """Catalog table ``name`` with all files it has now.
+
+    A session remembers the files of tables it has read and misses those that
+    other sessions, such as a stream's, have added since.
+    """
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
 def read_log_text(spark: SparkSession, path: str) -> DataFrame:
     """Newline-delimited log files as ``log_file``, ``line_no``, ``value``.
 
@@ -50,7 +60,7 @@ def read_log_text(spark: SparkSession, path: str) -> DataFrame:
         F.col("value"),
     )
     firsts = raw.groupBy("log_file", "_split").agg(F.min("_seq").alias("_first"))
-    return raw.join(firsts, ["log_file", "_split"]).select(
+    return raw.join(F.broadcast(firsts), ["log_file", "_split"]).select(
         "log_file",
         (F.col("_split") + F.col("_seq") - F.col("_first")).alias("line_no"),
         "value",

@@ -25,6 +25,7 @@ from proxylog.plans.ingest import ingest_log_lines
 from proxylog.sources.schema import require_log_table
 from proxylog.sources.sinks import overwrite_partitions
 from proxylog.sources.storage import discard, stage
+from proxylog.sources.tables import current_table
 
 LINE_SCHEMA = "log_file string, line_no bigint, value string"
 
@@ -81,7 +82,7 @@ def compact_log(spark: SparkSession, log_table: str, after_id: int) -> list:
     only once the table holds them again.  Run it while no ingest is writing.
     Returns the rewritten days.
     """
-    log = spark.table(log_table)
+    log = current_table(spark, log_table)
     days = log.filter(F.col("id") > after_id).select("date_day").distinct()
     changed = [row.date_day for row in days.collect()]
     known = [day for day in changed if day is not None]

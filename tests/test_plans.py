@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from proxylog.operators import activity as A
 from proxylog.operators import reports as R
+from proxylog.operators.parse import in_arrival_order, parsed_lines, rejected_lines
 from proxylog.sources.storage import scratch_path
-from proxylog.sources.tables import read_access_log
+from proxylog.sources.tables import read_access_log, read_log_lines
 
 
 def plan_of(df) -> str:
@@ -58,3 +59,13 @@ def test_latest_rows_use_a_pushed_id_filter(partitioned):
     plan = plan_of(R.last_100_queries(partitioned))
     assert "GreaterThanOrEqual(id," in plan
     assert "TakeOrderedAndProject" in plan
+
+
+def test_lines_are_parsed_once_and_before_they_are_shuffled(spark, sf0001):
+    # Accepted lines have no text left once they are parsed.
+    parsed = parsed_lines(read_log_lines(spark, sf0001))
+    assert parsed.filter("reason IS NULL AND value IS NOT NULL").count() == 0
+    for frame in (in_arrival_order(parsed), rejected_lines(read_log_lines(spark, sf0001))):
+        plan = frame._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("regexp_extract_all") == 1
+        assert plan.index("Exchange") < plan.index("regexp_extract_all")

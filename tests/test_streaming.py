@@ -13,6 +13,7 @@ from proxylog.operators import reports as R
 from proxylog.sources.schema import ACCESS_LOG_COLUMNS
 from proxylog.sources.sinks import append_log, work_database
 from proxylog.sources.storage import scratch_path
+from proxylog.sources.tables import current_table
 from proxylog.streaming import live
 from proxylog.streaming.ingest import compact_log, read_line_stream, stream_ingest
 
@@ -60,7 +61,7 @@ def stored(spark):
 
 
 def _added(spark, db):
-    return spark.table(f"{db}.log").filter("id > 100").select(*ACCESS_LOG_COLUMNS)
+    return current_table(spark, f"{db}.log").filter("id > 100").select(*ACCESS_LOG_COLUMNS)
 
 
 def test_stream_appends_what_batch_would(spark, landed, stored):

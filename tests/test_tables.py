@@ -29,8 +29,14 @@ def test_text_files_keep_arrival_order(spark, tmp_path):
     second = tmp_path / "b.log"
     first.write_text("\n".join(GOLDEN_LINES[:5]) + "\n")
     second.write_text("\n".join(GOLDEN_LINES[5:9]) + "\n")
-    lines = read_log_text(spark, str(tmp_path))
-    log = P.parse_log(lines).orderBy("id").collect()
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200")
+    try:
+        lines = read_log_text(spark, str(tmp_path))
+        assert lines.rdd.getNumPartitions() > 2
+        log = P.parse_log(lines).orderBy("id").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert [r.time_since_epoch for r in log] == [
         r.time_since_epoch for r in P.parse_log(line_frame(spark, GOLDEN_LINES)).orderBy("id").collect()
     ]
@@ -105,6 +111,24 @@ def test_ingest_stopped_after_any_write_loses_and_repeats_nothing(spark, monkeyp
     assert ingest_log_lines(spark, line_frame(spark, GOLDEN_LINES), table, bad).count() == 0
 
 
+def test_recovering_refused_lines_twice_appends_them_once(spark):
+    db = work_database(spark)
+    table, bad = f"{db}.access_log", f"{db}.quarantine"
+    append_log(P.parse_log(line_frame(spark, GOLDEN_LINES[:1]), start_id=7), table)
+    # Made up for the test: the proxy's default format, with and without text after a slash.
+    stock = "L1704326403.000 1 10.0.0.1 TCP_MISS/200 10 GET http://a.example/x - {} text/html"
+    lines = GOLDEN_LINES + [stock.format("DIRECT/192.0.2.1"), stock.format("DIRECT/")]
+    ingest.quarantine_lines(spark, line_frame(spark, lines), bad)
+    got = ingest.recover_rejected_lines(spark, table, bad).orderBy("id").collect()
+    assert [(r.id, r.http_status_code, r.server_ip_addr, r.mime_type) for r in got] == [
+        (8, "200", "-", "text/html; charset=utf-8"),
+        (9, "200", "-", "text/html"),
+        (10, "200", "192.0.2.1", "text/html"),
+    ]
+    assert ingest.recover_rejected_lines(spark, table, bad).count() == 0
+    assert spark.table(bad).count() == 6
+
+
 def test_a_segment_delivered_whole_is_one_span(spark):
     # Made up for the test: 500 lines of every kind, and a segment with a gap.
     whole = line_frame(spark, (GOLDEN_LINES * 40)[:500], "a").repartition(5)
