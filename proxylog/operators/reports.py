@@ -230,25 +230,26 @@ def _client_hit_ratios(log: DataFrame, client: str, one_per_day: bool) -> DataFr
         _requests(is_hit()).alias("_hits"),
         _bytes(is_hit()).alias("_hit_bytes"),
     )
+    known = F.col(DAY).isNotNull() & F.col(client).isNotNull()
     if one_per_day:
-        lowest = (
-            per_client.filter(F.col(DAY).isNotNull() & F.col(client).isNotNull())
-            .groupBy(DAY)
-            .agg(F.min(client).alias(client))
+        # The clients' own totals add up to the day's, so the log is read once.
+        lowest = F.min(F.when(known, F.struct(client, "_hits", "_hit_bytes")))
+        chosen = (
+            per_client.groupBy(DAY)
+            .agg(lowest.alias("_lowest"), F.sum("_n").alias("_day_n"), F.sum("_bytes").alias("_day_bytes"))
+            .filter(F.col("_lowest").isNotNull())
+            .select(DAY, "_lowest.*", "_day_n", "_day_bytes")
         )
-        chosen = per_client.join(lowest, [DAY, client], "left_semi")
     else:
-        chosen = per_client
-    # Day totals straight from the log: a two-column scan whose map-side
-    # aggregate leaves one row per day and task, so its shuffle is tiny and
-    # adaptive execution broadcasts the result.
-    daily = w.groupBy(F.col(DAY).alias("_day")).agg(
-        _requests().alias("_day_n"), _bytes().alias("_day_bytes")
-    )
-    known = F.col(DAY).isNotNull() & F.col(client).isNotNull()
+        # Day totals straight from the log: a two-column scan whose map-side
+        # aggregate leaves one row per day and task, so its shuffle is tiny and
+        # adaptive execution broadcasts the result.
+        daily = w.groupBy(F.col(DAY).alias("_day")).agg(
+            _requests().alias("_day_n"), _bytes().alias("_day_bytes")
+        )
+        chosen = per_client.join(daily, per_client[DAY] == daily["_day"], "left")
     return (
-        chosen.join(daily, chosen[DAY] == daily["_day"], "left")
-        .select(
+        chosen.select(
             DAY,
             client,
             F.when(known, percent(F.col("_hits"), F.col("_day_n"))).alias("request_hit_ratio"),

@@ -90,6 +90,8 @@ def test_one_client_per_day(log):
         (D3, "10.0.0.2"),
         (D4, "10.0.0.1"),
     ]
+    every = {(r.date_day, r.client_src_ip_addr): r for r in R.hit_ratios_by_day_by_client_ipaddr(log).collect()}
+    assert all(r == every[r.date_day, r.client_src_ip_addr] for r in rows)
 
 
 def test_domains_with_exact_half_up_rounding(log):
