@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from proxylog.operators import activity as A
 from proxylog.operators import approx as X
+from proxylog.operators import capacity as CA
 from proxylog.operators import fetches as FE
 from proxylog.operators import graph as G
 from proxylog.operators import maintenance as M
@@ -166,6 +167,11 @@ def refetched_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FE.refetched_urls(read_log_lines(spark, tables_dir))
 
 
+def cache_size_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests each proxy would serve from caches of 10 MB to 10 GB, from the raw lines of ``log_lines``."""
+    return CA.cache_size_curve(read_log_lines(spark, tables_dir))
+
+
 def pseudonymize_log(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:
     """Write a copy of ``access_log`` without client, user or credential names; return it.
 
