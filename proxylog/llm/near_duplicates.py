@@ -282,7 +282,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     shared = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
     members = stage(placed.join(shared, "bucket"), "bucket-members")
     blocks = F.ceil(F.col("_n") / BLOCK_TEXTS)
-    tasks = max(1, members.count() // TASK_TEXTS)
+    tasks = max(1, (members.agg(F.sum(blocks)).first()[0] or 0) // TASK_TEXTS)
     spread = in_blocks(
         members.join(signed.select("text_id", "values"), "text_id"), "bucket", blocks, F.xxhash64("text_id"), tasks
     )
