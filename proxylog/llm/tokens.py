@@ -28,6 +28,8 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces kept by one worker; beyond that the cache starts anew.
 CACHED_PIECES = 500_000
+#: Longer pieces hardly come twice and are not kept.
+LONGEST_KEPT = 100
 
 
 @cache
@@ -102,6 +104,9 @@ class PieceCodec:
                 encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
                 self.known.update((p, array("I", e.ids).tobytes()) for p, e in zip(new, encoded))
             yield np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), np.uint32)
+            for piece in new:
+                if len(piece) > LONGEST_KEPT:
+                    del self.known[piece]
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes behind ``ids``; a character may be spread over several tokens."""

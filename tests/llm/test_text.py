@@ -14,7 +14,7 @@ from proxylog.llm.jobs import vocabulary_path
 from proxylog.llm.license_texts import FULL_TEXTS
 from proxylog.llm.licenses import known_licenses, scan_licenses
 from proxylog.llm.near_duplicates import drop_near_duplicates, near_duplicates
-from proxylog.llm.tokens import PIECES, decode_documents, encode_documents, read_ranks, round_trip_digests
+from proxylog.llm.tokens import PIECES, PieceCodec, decode_documents, encode_documents, read_ranks, round_trip_digests
 from proxylog.llm.url_filter import Rule, host_reputation, judge_urls
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -34,6 +34,15 @@ def test_tokens_equal_those_of_the_rank_library(odd):
         assert row.decoded_sha256 == hashlib.sha256(texts[row.doc_id].encode()).hexdigest()
 
 
+def test_long_pieces_are_not_kept():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], RANKS), "rb") as f:
+        codec = PieceCodec(read_ranks(f.read()))
+    long = "ab" * 5_000
+    first, second = codec.encode_batch([f"{long} and {long}", f"{long} and {long}"])
+    assert (first == second).all() and codec.decode(first).decode() == f"{long} and {long}"
+    assert set(codec.known) == {" and"}
+
+
 def _prose(seed: int, words: int) -> list[str]:
     draw = random.Random(seed)
     return ["".join(draw.choices("abcdefghijklmnop", k=draw.randint(2, 5))) for _ in range(words)]
