@@ -15,6 +15,7 @@ dealt at random into groups of bounded size, which are packed independently.
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from collections.abc import Iterator
 from functools import cache
@@ -24,12 +25,15 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from proxylog.llm.tokens import PIECES, byte_characters, read_binary
 from proxylog.sources.storage import stage
 
 #: Pieces that one task packs, about.
 GROUP_SIZE = 20_000
+#: The fast encoder fails on runs of a million blanks; texts with a run this long take the slow one.
+LONGEST_BLANK = 500_000
 
 
 def place_pieces(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -76,6 +80,15 @@ def encoding_of(tokenizer_json: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("corpus", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
 
 
+def encode(text: str, tokenizer_json: bytes) -> list[int]:
+    """The ids of ``text``, without special tokens."""
+    if len(text) > LONGEST_BLANK and any(len(run[0]) > LONGEST_BLANK for run in re.finditer(r"\s+", text)):
+        tokenizer = Tokenizer.from_str(tokenizer_json.decode())
+        tokenizer.encode_special_tokens = True
+        return tokenizer.encode(text, add_special_tokens=False).ids
+    return encoding_of(tokenizer_json).encode_ordinary(text)
+
+
 def cut_documents(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
     """``doc_id``, ``piece``, ``start``, ``length`` and ``ids_crc32`` of every piece.
 
@@ -85,11 +98,10 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: i
     names = ["doc_id", "piece", "start", "length", "ids_crc32"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding_of(content).encode_ordinary
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = np.array([*encode(text.as_py() or ""), end_id], "<u4")
+                ids = np.array([*encode(text.as_py() or "", content), end_id], "<u4")
                 start, end = 0, len(ids) % capacity or capacity
                 for piece in range(-(-len(ids) // capacity)):
                     rows.append((doc_id, piece, start, end - start, zlib.crc32(ids[start:end])))

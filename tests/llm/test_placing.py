@@ -11,7 +11,7 @@ import pytest
 
 from proxylog.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from proxylog.llm.jobs import vocabulary_path
-from proxylog.llm.packing import pack_documents, place_pieces
+from proxylog.llm.packing import encode, pack_documents, place_pieces
 from proxylog.llm.sharding import add_shard, assign_shards, shard_tree
 
 
@@ -94,3 +94,11 @@ def test_packed_ids_are_the_documents_ids(odd, capacity):
         assert r.offset == ends[r.sequence_id]
         ends[r.sequence_id] += r.length
     assert max(ends.values()) <= capacity
+
+
+def test_a_million_blanks_are_encoded():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), "rb") as f:
+        content = f.read()
+    plain = encode("two  words", content)
+    ids = encode("two" + " " * 1_100_000 + "words", content)
+    assert len(ids) == 1_100_001 and (ids[0], ids[-1]) == (plain[0], plain[-1]) and set(ids[1:-1]) == {plain[1]}
