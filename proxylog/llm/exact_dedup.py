@@ -30,22 +30,17 @@ def _levels(highest_row: int) -> list[int]:
     return levels
 
 
-def exact_duplicates(docs: DataFrame, text: Column | None = None, keep: str = "largest") -> DataFrame:
-    """For every row, the row of the same text that stays.
+def _normal(text: Column) -> Column:
+    return F.coalesce(text, F.lit("")).cast("binary")
 
-    Texts are equal when identical after lower-casing A-Z; pass ``text`` to
-    compare something else.  ``keep`` is ``largest`` or ``smallest`` and refers
-    to ``doc_id``.  Returns ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and
-    ``text_sha256`` (of the normalised text).  A null text counts as empty.
-    Rows without an id lose to rows with one; of rows that repeat an id, one is
-    kept.  Other columns of ``docs`` are ignored.
-    """
+
+def _verdicts(texts: DataFrame, keep: str) -> DataFrame:
+    """The columns of :func:`exact_duplicates` and ``_row``; ``texts`` has ``doc_id``, ``_text`` and ``_row``."""
     if keep not in ("largest", "smallest"):
         raise ValueError(f"keep must be 'largest' or 'smallest', not {keep!r}")
-    normal = F.coalesce(ascii_lower(F.col("text")) if text is None else text, F.lit("")).cast("binary")
     order = F.col("doc_id") if keep == "largest" else -F.col("doc_id")
     rows = stage(
-        docs.select("doc_id", normal.alias("_text"), row_number().alias("_row")).select(
+        texts.select(
             "doc_id", F.sha2("_text", 256).alias("text_sha256"), F.octet_length("_text").alias("_bytes"), "_row",
             F.struct(order.alias("order"), (-F.col("_row")).alias("row"), F.col("doc_id").alias("doc_id")).alias("_best"),
         ),
@@ -69,6 +64,7 @@ def exact_duplicates(docs: DataFrame, text: Column | None = None, keep: str = "l
         .select("doc_id", "_row", "_run", *KEY)
         .join(verdict, [*KEY, "_run"])
         .select(
+            "_row",
             "doc_id",
             F.col("_best.doc_id").alias("keep_id"),
             F.col("_n").alias("group_size"),
@@ -78,11 +74,26 @@ def exact_duplicates(docs: DataFrame, text: Column | None = None, keep: str = "l
     )
 
 
+def exact_duplicates(docs: DataFrame, text: Column | None = None, keep: str = "largest") -> DataFrame:
+    """For every row, the row of the same text that stays.
+
+    Texts are equal when identical after lower-casing A-Z; pass ``text`` to
+    compare something else.  ``keep`` is ``largest`` or ``smallest`` and refers
+    to ``doc_id``.  Returns ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and
+    ``text_sha256`` (of the normalised text).  A null text counts as empty.
+    Rows without an id lose to rows with one; of rows that repeat an id, one is
+    kept.  Other columns of ``docs`` are ignored.
+    """
+    normal = _normal(ascii_lower(F.col("text")) if text is None else text)
+    return _verdicts(docs.select("doc_id", normal.alias("_text"), row_number().alias("_row")), keep).drop("_row")
+
+
 def drop_exact_duplicates(docs: DataFrame, keep: str = "largest") -> DataFrame:
-    """``docs`` without the rows that repeat another row's text; all columns stay.
+    """``docs`` with one row of every text, as :func:`exact_duplicates` chooses it; all columns stay.
 
-    Rows are matched to their verdict by ``doc_id``, so ids must be unique;
-    rows without an id are all dropped when their text also has a row with one.
+    Rows are told apart by a number of their own, so ids may repeat or be missing.
     """
-    losers = exact_duplicates(docs, keep=keep).filter(~F.col("kept")).select(F.col("doc_id").alias("_loser"))
-    return docs.join(losers, docs["doc_id"].eqNullSafe(losers["_loser"]), "left_anti")
+    rows = stage(docs.select(F.struct("*").alias("_doc"), row_number().alias("_row")), "numbered-documents")
+    texts = rows.select("_doc.doc_id", _normal(ascii_lower(F.col("_doc.text"))).alias("_text"), "_row")
+    losers = _verdicts(texts, keep).filter(~F.col("kept")).select("_row")
+    return rows.join(losers, "_row", "left_anti").select("_doc.*")

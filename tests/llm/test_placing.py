@@ -61,6 +61,12 @@ def test_exact_duplicates_of_odd_rows(odd, frame):
     assert kept.columns == odd.columns and kept.count() == 9
 
 
+def test_one_row_of_every_text_stays_whatever_its_id(frame):
+    rows = [(1, "a"), (1, "a"), (None, "a"), (None, "b"), (2, "c"), (2, "d"), (3, "D"), (None, "e"), (None, "e")]
+    kept = drop_exact_duplicates(frame(rows)).select("doc_id", "text").collect()
+    assert sorted(map(tuple, kept), key=lambda r: r[1].lower()) == [(1, "a"), (None, "b"), (2, "c"), (3, "D"), (None, "e")]
+
+
 def test_pieces_fit_and_fill_sequences():
     lengths = np.random.default_rng(1).integers(1, 2048, 3000)
     sequences, offsets = place_pieces(lengths, 2048)
