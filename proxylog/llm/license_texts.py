@@ -1,11 +1,14 @@
 """Texts and notices of well-known licences, by SPDX identifier.
 
-``FULL_TEXTS`` holds whole licences.  ``NAMES`` holds what notices call a
+``FULL_TEXTS`` holds whole licences: short ones stand here, the others in the
+folder ``license_files``, one file per identifier.  ``NAMES`` holds what notices call a
 licence; a notice is one of ``OPENINGS`` followed by such a name.
 """
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 OPENINGS = (
     "licensed under",
     "released under",
@@ -106,3 +109,8 @@ WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWIS
 THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
 """,
 }
+
+FULL_TEXTS |= {
+    file.name.removesuffix(".txt"): file.read_text("utf-8")
+    for file in files(__package__).joinpath("license_files").iterdir() if file.name.endswith(".txt")
+}

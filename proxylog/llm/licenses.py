@@ -28,7 +28,10 @@ SAME_SPELLINGS = (
     ("organisation", "organization"),
     ("whilst", "while"),
     ("wilful", "willful"),
+    ("https://", "http://"),
 )
+#: Some licences go on with advice on how to apply them, which copies may leave out.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 #: A line that only names who holds the copyright.
 COPYRIGHT_LINE = r"(?m)^[\s#*/;-]*(?:copyright\b|\(c\)|©)[^\n]*(?:\d{4}|<year>|\[year\]|\(c\)|©)[^\n]*$"
 NOT_A_WORD = r"[^\p{L}\p{N}\n]+"
@@ -53,7 +56,10 @@ def whole_text(lines: Column) -> Column:
 
 def known_licenses(spark: SparkSession) -> DataFrame:
     """``license_id`` and ``digest`` of every known licence text and notice."""
-    texts = {name: [FULL_TEXTS[name]] if name in FULL_TEXTS else [] for name in NAMES}
+    texts = {name: [] for name in NAMES}
+    for name, text in FULL_TEXTS.items():
+        terms, end, _ = text.partition(END_OF_TERMS)
+        texts[name] += [text, terms, terms + end] if end else [text]
     for name, calls in NAMES.items():
         texts[name] += [f"{opening} {called}" for called in calls for opening in OPENINGS]
     listed = F.from_json(F.lit(json.dumps(texts)), "map<string, array<string>>")

@@ -70,6 +70,17 @@ def test_licences_are_found_despite_their_variants(spark, frame, odd):
     assert scan_licenses(odd, known_licenses(spark)).count() == 0
 
 
+def test_whole_licences_are_found(spark, frame):
+    names = [
+        "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC-BY-SA-4.0", "CC0-1.0", "GPL-2.0-only", "GPL-3.0-only", "ISC",
+        "LGPL-3.0-only", "MIT", "MPL-2.0", "Unlicense",
+    ]
+    whole = [FULL_TEXTS[name].replace("https:", "http:").replace("\n", "\r\n") for name in names]
+    terms = FULL_TEXTS["GPL-3.0-only"].split("How to Apply These Terms")[0]
+    found = scan_licenses(frame([*enumerate(whole), (99, terms)]), known_licenses(spark)).filter("scope = 'text'").collect()
+    assert {r.doc_id: r.license_id for r in found} == {**dict(enumerate(names)), 99: "GPL-3.0-only"}
+
+
 def test_urls_follow_the_longest_rule_then_the_host(spark):
     pages = spark.createDataFrame([
         (1, "http://A.Example.org/es/1?x"), (2, "http://a.example.org/en"), (3, "http://bad.net/x#y"), (4, "http://new.net"),
