@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from proxylog.llm.chunks import row_number
 from proxylog.llm.text_blocks import Block, find_words, mixed, run_hashes, text_blocks
 from proxylog.operators.graph import connected_components
 from proxylog.sources.storage import stage
@@ -97,11 +98,11 @@ def signatures(hashes: np.ndarray, begin: np.ndarray) -> np.ndarray:
 
 
 def sketch_documents(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``words`` (a digest of the word sequence), ``shingles``, ``bands`` and ``values``.
+    """``doc_id``, ``row``, ``words`` (a digest of the word sequence), ``shingles``, ``bands`` and ``values``.
 
     ``words``, ``bands`` and ``values`` are null for texts without words.
     """
-    names = ["doc_id", "words", "shingles", "bands", "values"]
+    names = ["doc_id", "row", "words", "shingles", "bands", "values"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -121,12 +122,12 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
                         bands[row], values[row] = keys[i], low[i].tobytes()
                 digest = [f"{t:016x}{n:x}" if n else None for t, n in zip(texts.tolist(), counts.tolist())]
                 yield pa.RecordBatch.from_arrays([
-                    batch.column("doc_id").slice(block.first_row, len(block)), pa.array(digest, pa.string()),
+                    *(batch.column(c).slice(block.first_row, len(block)) for c in names[:2]), pa.array(digest, pa.string()),
                     pa.array(counts, pa.int64()), pa.array(bands, pa.list_(pa.int64())), pa.array(values, pa.binary()),
                 ], names)
 
-    return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, words string, shingles long, bands array<long>, values binary"
+    return docs.select("doc_id", "row", "text").mapInArrow(
+        run, "doc_id long, row long, words string, shingles long, bands array<long>, values binary"
     )
 
 
@@ -185,7 +186,7 @@ def likely_links(bounds: list[int]) -> Callable[[pa.Table], pa.Table]:
     """Compares the signatures of all texts that share a bucket, for ``applyInArrow``."""
     def compare(group: pa.Table) -> pa.Table:
         group = group.sort_by("_pair")
-        ids, own = group.column("text_id").to_numpy(), group.column("_own").to_numpy()
+        ids = group.column("text_row").to_numpy()
         values = np.frombuffer(b"".join(group.column("values").to_pylist()), np.uint8).reshape(len(ids), VALUES)
         kept_left, kept_right = [], []
         # A text may stand in several buckets: the same text is the same item.
@@ -215,7 +216,7 @@ def verified_links(similarity: float) -> Callable[[pa.Table], pa.Table]:
     """
     def compare(group: pa.Table) -> pa.Table:
         group = group.sort_by("_pair").combine_chunks()
-        ids, own, copies = (group.column(c).to_numpy() for c in ("text_id", "_own", "copies"))
+        ids, own, copies = (group.column(c).to_numpy() for c in ("text_row", "_own", "copies"))
         pairs = group.column("_pair").to_numpy()
         sets: list[np.ndarray] = []
         for block in text_blocks(group.column("text").chunk(0), lower=True):
@@ -246,7 +247,7 @@ def verified_links(similarity: float) -> Callable[[pa.Table], pa.Table]:
                 np.add.at(links, begin + a, copies[begin + b])
                 np.add.at(links, begin + b, copies[begin + a])
                 tied[begin:end] = begin + groups_of(end - begin, a, b)
-        return pa.table({"text_id": ids, "links": links, "tied_to": ids[tied]})
+        return pa.table({"text_row": ids, "links": links, "tied_to": ids[tied]})
 
     return compare
 
@@ -256,75 +257,93 @@ def _runs(keys: np.ndarray) -> tuple[list[int], list[int]]:
     return [0, *ends[:-1]], ends
 
 
-def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """For every document its group of near duplicates and how many documents it is linked to.
+def _grouped(docs: DataFrame, similarity: float) -> DataFrame:
+    """For every row the first rows of its text and of its group, and its links.
 
-    Returns ``doc_id``, ``class_id`` (the smallest id of all documents reached over
-    links), ``text_id`` (the smallest id with the same words) and ``links``: the
-    number of other documents whose sets of five-word shingles have a Jaccard
-    similarity of ``similarity`` or more, copies included.  Case and punctuation do
-    not count.  A text without words, null included, is linked to nothing.  Rows
-    that repeat an id count as copies of their own.  Rows without an id are left
-    out, as nothing could refer to them.  Other columns of ``docs`` are ignored.
+    ``docs`` is staged and has ``doc_id``, ``text`` and ``row``, which tells rows
+    apart.  Returns ``doc_id``, ``row``, ``text_first``, ``group_first`` and ``links``.
+    The first of several rows is the one with the smallest id, or any without an
+    id if none has one; it is given as ``no_id``, ``doc_id`` and ``row``.  Rows
+    without words have nulls.
     """
-    docs = docs.filter(F.col("doc_id").isNotNull())
     sketches = stage(sketch_documents(docs), "sketches")
     texts = stage(
         sketches.filter(F.col("words").isNotNull()).groupBy("words").agg(
-            F.min("doc_id").alias("text_id"), F.count(F.lit(1)).alias("copies"), F.first("shingles").alias("shingles")
-        ),
+            F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")).alias("text_first"),
+            F.count(F.lit(1)).alias("copies"), F.first("shingles").alias("shingles"),
+        ).withColumn("text_row", F.col("text_first.row")),
         "texts",
     )
-    signed = sketches.select(F.col("doc_id").alias("text_id"), "words", "bands", "values").join(
-        texts.select("text_id", "words"), ["text_id", "words"]
-    ).dropDuplicates(["text_id"])
-    placed = signed.select("text_id", F.explode("bands").alias("bucket"))
+    signed = sketches.select(F.col("row").alias("text_row"), "bands", "values").join(texts.select("text_row"), "text_row")
+    placed = signed.select("text_row", F.explode("bands").alias("bucket"))
     shared = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
     members = stage(placed.join(shared, "bucket"), "bucket-members")
     blocks = F.ceil(F.col("_n") / BLOCK_TEXTS)
     tasks = max(1, (members.agg(F.sum(blocks)).first()[0] or 0) // TASK_TEXTS)
     spread = in_blocks(
-        members.join(signed.select("text_id", "values"), "text_id"), "bucket", blocks, F.xxhash64("text_id"), tasks
+        members.join(signed.select("text_row", "values"), "text_row"), "bucket", blocks, F.xxhash64("text_row"), tasks
     )
     likely = (
-        spread.select("text_id", "values", "_own", "_pair", "_task").groupBy("_task")
+        spread.select("text_row", "values", "_pair", "_task").groupBy("_task")
         .applyInArrow(likely_links(least_matches(similarity)), "src long, dst long")
     )
     clusters = connected_components(likely)
 
-    found = clusters.select(F.col("node").alias("text_id"), F.col("component").alias("cluster")).join(
-        texts.select("text_id", "copies", "shingles"), "text_id"
+    found = clusters.select(F.col("node").alias("text_row"), F.col("component").alias("cluster")).join(
+        texts.select("text_row", "copies", "shingles"), "text_row"
     )
     sizes = found.groupBy("cluster").agg(
         F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS), F.ceil(F.sum("shingles") / BLOCK_SHINGLES)).alias("_n")
     )
     grouped = stage(found.join(sizes, "cluster"), "clusters")
     total = grouped.agg(F.sum(F.col("shingles") * F.col("_n"))).first()[0] or 0
-    whole = docs.select(F.col("doc_id").alias("text_id"), "text").join(grouped, "text_id").dropDuplicates(["text_id"])
+    whole = docs.select(F.col("row").alias("text_row"), "text").join(grouped, "text_row")
     verified = stage(
-        in_blocks(whole, "cluster", F.col("_n"), F.xxhash64("text_id"), max(1, total // TASK_SHINGLES))
-        .select("text_id", "text", "copies", "_own", "_pair", "_task").groupBy("_task")
-        .applyInArrow(verified_links(similarity), "text_id long, links long, tied_to long"),
+        in_blocks(whole, "cluster", F.col("_n"), F.xxhash64("text_row"), max(1, total // TASK_SHINGLES))
+        .select("text_row", "text", "copies", "_own", "_pair", "_task").groupBy("_task")
+        .applyInArrow(verified_links(similarity), "text_row long, links long, tied_to long"),
         "links",
     )
-    ties = verified.filter(F.col("text_id") != F.col("tied_to")).select(F.col("text_id").alias("src"), F.col("tied_to").alias("dst"))
-    classes = connected_components(ties).withColumnRenamed("node", "text_id")
+    ties = verified.filter(F.col("text_row") != F.col("tied_to")).select(F.col("text_row").alias("src"), F.col("tied_to").alias("dst"))
+    tied = connected_components(ties).withColumnRenamed("node", "text_row").join(texts.select("text_row", "text_first"), "text_row")
+    groups = tied.groupBy("component").agg(F.min("text_first").alias("group_first"))
     linked = (
-        texts.select("words", "text_id", "copies")
-        .join(verified.groupBy("text_id").agg(F.sum("links").alias("_links")), "text_id", "left")
-        .join(classes, "text_id", "left")
+        texts.select("words", "text_row", "text_first", "copies")
+        .join(verified.groupBy("text_row").agg(F.sum("links").alias("_links")), "text_row", "left")
+        .join(tied.select("text_row", "component").join(groups, "component"), "text_row", "left")
         .select(
-            "words", "text_id", F.coalesce("component", "text_id").alias("class_id"),
+            "words", "text_first", F.coalesce("group_first", "text_first").alias("group_first"),
             (F.coalesce("_links", F.lit(0)) + F.col("copies") - 1).alias("links"),
         )
     )
-    return sketches.select("doc_id", "words").join(linked, "words", "left").select(
-        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("text_id", "doc_id").alias("text_id"),
-        F.coalesce("links", F.lit(0)).alias("links"),
+    return sketches.select("doc_id", "row", "words").join(linked, "words", "left").drop("words")
+
+
+def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """For every document its group of near duplicates and how many documents it is linked to.
+
+    Returns ``doc_id``, ``class_id`` (the smallest id of all documents reached over
+    links), ``text_id`` (the smallest id with the same words) and ``links``: the
+    number of other documents whose sets of five-word shingles have a Jaccard
+    similarity of ``similarity`` or more, copies included.  Case and punctuation do
+    not count.  A text without words, null included, is linked to nothing.  Rows
+    that repeat an id count as documents of their own, whatever their texts.  Rows
+    without an id are left out, as nothing could refer to them.  Other columns of
+    ``docs`` are ignored.
+    """
+    known = docs.filter(F.col("doc_id").isNotNull()).select("doc_id", "text", row_number().alias("row"))
+    return _grouped(stage(known, "numbered-texts"), similarity).select(
+        "doc_id", F.coalesce("group_first.doc_id", "doc_id").alias("class_id"),
+        F.coalesce("text_first.doc_id", "doc_id").alias("text_id"), F.coalesce("links", F.lit(0)).alias("links"),
     )
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """``docs`` with only the smallest ``doc_id`` of each group of near duplicates; all columns stay."""
-    others = near_duplicates(docs, similarity).filter(F.col("doc_id") != F.col("class_id")).select(F.col("doc_id").alias("_other"))
-    return docs.join(others, docs["doc_id"] == others["_other"], "left_anti")
+    """``docs`` with one row of each group of near duplicates, that with the smallest ``doc_id``; all columns stay.
+
+    Rows are told apart by a number of their own, so ids may repeat or be missing.
+    """
+    rows = stage(docs.select(F.struct("*").alias("_doc"), row_number().alias("_row")), "numbered-documents")
+    texts = rows.select("_doc.doc_id", "_doc.text", F.col("_row").alias("row"))
+    others = _grouped(texts, similarity).filter(F.col("row") != F.col("group_first.row")).select(F.col("row").alias("_row"))
+    return rows.join(others, "_row", "left_anti").select("_doc.*")

@@ -129,3 +129,14 @@ def test_near_duplicates_of_odd_rows(odd, frame):
     assert {i for i, r in rows.items() if r.links} == {3, 4, 5} and rows[5].class_id == 3
     assert near_duplicates(frame([])).count() == 0
     assert drop_near_duplicates(odd).columns == odd.columns
+
+
+def test_near_copies_are_told_by_text_not_by_id(frame):
+    near, other = _prose(1, 80), " ".join(_prose(2, 80))
+    text, copy = " ".join(near), " ".join([*near[:-1], "changed"])
+    docs = frame([(3, copy), (5, text), (5, other), (6, other + " more"), (None, text + " more"), (None, "alone"), (7, "twice"), (7, "Twice!")])
+    kept = {(r.doc_id, r.text.lower().strip("!")) for r in drop_near_duplicates(docs).collect()}
+    assert kept == {(3, copy.lower()), (5, other.lower()), (None, "alone"), (7, "twice")}
+    assert drop_near_duplicates(docs).count() == 4
+    links = sorted((r.doc_id, r.class_id, r.links) for r in near_duplicates(docs).collect())
+    assert links == [(3, 3, 1), (5, 3, 1), (5, 5, 1), (6, 5, 1), (7, 7, 1), (7, 7, 1)]
