@@ -149,13 +149,14 @@ def in_blocks(members: DataFrame, key: str, blocks: Column, part: Column, tasks:
     """``members`` once for every pair of blocks that their group's task compares.
 
     A group of one block appears once.  Adds ``_own`` (the row's block), ``_pair``
-    (the two blocks), and ``_task``, which spreads all pairs over ``tasks``.
+    (the two blocks), ``_apart`` (whether they differ; one of them may be empty),
+    and ``_task``, which spreads all pairs over ``tasks``.
     """
     return (
         members.withColumns({"_blocks": blocks, "_own": F.pmod(part, blocks)})
         .withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1)))
         .withColumn("_pair", F.xxhash64(key, F.least("_own", "_other"), F.greatest("_own", "_other")))
-        .withColumn("_task", F.pmod(F.xxhash64("_pair"), tasks))
+        .withColumns({"_apart": F.col("_own") != F.col("_other"), "_task": F.pmod(F.xxhash64("_pair"), tasks)})
         .drop("_blocks", "_other")
     )
 
@@ -217,7 +218,7 @@ def verified_links(similarity: float) -> Callable[[pa.Table], pa.Table]:
     def compare(group: pa.Table) -> pa.Table:
         group = group.sort_by("_pair").combine_chunks()
         ids, own, copies = (group.column(c).to_numpy() for c in ("text_row", "_own", "copies"))
-        pairs = group.column("_pair").to_numpy()
+        pairs, apart = group.column("_pair").to_numpy(), group.column("_apart").to_numpy()
         sets: list[np.ndarray] = []
         for block in text_blocks(group.column("text").chunk(0), lower=True):
             hashes, rows, _ = shingles(block)
@@ -229,7 +230,6 @@ def verified_links(similarity: float) -> Callable[[pa.Table], pa.Table]:
             _, codes = np.unique(np.concatenate(sets[begin:end]), return_inverse=True)
             offsets = np.concatenate([[0], np.cumsum(sizes[begin:end])])
             marked = np.zeros(codes.max() + 1, np.int32)
-            two_blocks = own[begin:end].min() != own[begin:end].max()
             left, right = [], []
             for i in range(end - begin - 1):
                 mine = codes[offsets[i] : offsets[i + 1]]
@@ -237,7 +237,7 @@ def verified_links(similarity: float) -> Callable[[pa.Table], pa.Table]:
                 shared = np.add.reduceat(marked[codes[offsets[i + 1] :]], offsets[i + 1 : -1] - offsets[i + 1])
                 marked[mine] = 0
                 like = shared >= similarity * (sizes[begin + i] + sizes[begin + i + 1 : end] - shared) - 1e-9
-                if two_blocks:
+                if apart[begin]:
                     like &= own[begin + i + 1 : end] != own[begin + i]
                 others = np.flatnonzero(like) + i + 1
                 left.append(np.full(len(others), i))
@@ -300,7 +300,7 @@ def _grouped(docs: DataFrame, similarity: float) -> DataFrame:
     whole = docs.select(F.col("row").alias("text_row"), "text").join(grouped, "text_row")
     verified = stage(
         in_blocks(whole, "cluster", F.col("_n"), F.xxhash64("text_row"), max(1, total // TASK_SHINGLES))
-        .select("text_row", "text", "copies", "_own", "_pair", "_task").groupBy("_task")
+        .select("text_row", "text", "copies", "_own", "_pair", "_apart", "_task").groupBy("_task")
         .applyInArrow(verified_links(similarity), "text_row long, links long, tied_to long"),
         "links",
     )

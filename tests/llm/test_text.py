@@ -123,6 +123,13 @@ def test_links_equal_those_of_all_pairs(frame, monkeypatch):
     assert all(found[i].class_id == found[j].class_id for i in near for j in near[i])
 
 
+def test_links_of_very_long_texts_are_counted_once(frame, monkeypatch):
+    monkeypatch.setattr("proxylog.llm.near_duplicates.BLOCK_SHINGLES", 100)
+    texts = [_prose(i, 80) for i in range(12)]
+    docs = frame([(2 * i + k, " ".join([*t[:-1], f"end{k}"])) for i, t in enumerate(texts) for k in range(2)])
+    assert {r.links for r in near_duplicates(docs).collect()} == {1}
+
+
 def test_near_duplicates_of_odd_rows(odd, frame):
     rows = {r.doc_id: r for r in near_duplicates(odd).collect()}
     assert None not in rows and len(rows) == 10
