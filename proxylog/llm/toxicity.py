@@ -42,8 +42,8 @@ DECAY = 0.5
 STEPS = [(a, b, DECAY ** (b - 2)) for b in range(2, SPAN) for a in range(1, b)]
 #: Words that the machine is trained on, and how many of them are landmarks.
 TOXIC_WORDS = 400
-CLEAN_WORDS = 3_000
-LANDMARKS = 300
+CLEAN_WORDS = 4_000
+LANDMARKS = 400
 #: Rounds of adding clean words that the machine takes for toxic.
 ROUNDS = 3
 #: What a word on the wrong side costs.

@@ -15,7 +15,7 @@ def labelled(spark, data_dir):
 
 
 @pytest.mark.parametrize(
-    ("score", "label", "positives", "negatives"), [(score_toxicity, "toxic", 0.85, 0.95), (score_quality, "quality", 0.97, 0.9)]
+    ("score", "label", "positives", "negatives"), [(score_toxicity, "toxic", 0.94, 0.95), (score_quality, "quality", 0.97, 0.9)]
 )
 def test_held_out_documents_are_told_apart(labelled, score, label, positives, negatives):
     docs, labels = labelled
