@@ -68,8 +68,9 @@ def least_matches(similarity: float = SIMILARITY, tolerance: float = TOLERANCE)
 def shingles(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Shingle hashes, their rows, and a hash of each row's word sequence (0 without words).
 
-    ``block`` is lower-cased.  Words are runs of letters and digits.  A text of
-    fewer than five words is one shingle.
+    ``block`` is lower-cased and has its words parted.  Words are runs of letters
+    and digits, or single letters of scripts without blanks.  A text of fewer than
+    five words is one shingle.
     """
     words = find_words(block)
     hashes = run_hashes(block.data, words.starts, words.ends)
@@ -106,7 +107,7 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in text_blocks(batch.column("text"), lower=True):
+            for block in text_blocks(batch.column("text"), lower=True, part_words=True):
                 hashes, rows, texts = shingles(block)
                 some, begin = np.unique(rows, return_index=True)
                 counts = np.bincount(rows, minlength=len(block))
@@ -220,7 +221,7 @@ def verified_links(similarity: float) -> Callable[[pa.Table], pa.Table]:
         ids, own, copies = (group.column(c).to_numpy() for c in ("text_row", "_own", "copies"))
         pairs, apart = group.column("_pair").to_numpy(), group.column("_apart").to_numpy()
         sets: list[np.ndarray] = []
-        for block in text_blocks(group.column("text").chunk(0), lower=True):
+        for block in text_blocks(group.column("text").chunk(0), lower=True, part_words=True):
             hashes, rows, _ = shingles(block)
             sets += [np.unique(part) for part in np.split(hashes, np.searchsorted(rows, np.arange(1, len(block))))]
         sizes = np.array([len(s) for s in sets])

@@ -33,8 +33,19 @@ class Block:
         return len(self.offsets) - 1
 
 
-def text_blocks(column: pa.Array, lower: bool = False, block_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
-    """The column's texts in blocks; null is an empty text."""
+#: Non-ASCII characters that are no part of a word, and letters of scripts that put no blanks between words.
+NO_WORD_PART = r"[^\p{L}\p{N}\p{M}\x00-\x7F]+"
+UNSPACED_LETTER = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
+
+
+def text_blocks(
+    column: pa.Array, lower: bool = False, block_bytes: int = BLOCK_BYTES, part_words: bool = False
+) -> Iterator[Block]:
+    """The column's texts in blocks; null is an empty text.
+
+    With ``part_words``, :func:`find_words` also parts words at non-ASCII
+    punctuation and blanks, and takes each letter of an unspaced script for a word.
+    """
     texts = pc.fill_null(column, "").cast(pa.large_string())
     ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     row = 0
@@ -43,6 +54,9 @@ def text_blocks(column: pa.Array, lower: bool = False, block_bytes: int = BLOCK_
         part = texts.slice(row, end - row)
         if lower:
             part = pc.utf8_lower(part)
+        if part_words:
+            part = pc.replace_substring_regex(part, NO_WORD_PART, " ")
+            part = pc.replace_substring_regex(part, UNSPACED_LETTER, r" \1 ")
         _, offset_buffer, data_buffer = part.buffers()
         offsets = np.frombuffer(offset_buffer, np.int64)[part.offset : part.offset + len(part) + 1]
         data = np.frombuffer(data_buffer or b"", np.uint8)
@@ -59,7 +73,7 @@ def byte_table(characters: str, above_ascii: bool = False) -> np.ndarray:
 
 
 LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
-#: Letters and digits; every non-ASCII character counts as a letter.
+#: Letters and digits; every non-ASCII character counts as a letter, see ``part_words`` of :func:`text_blocks`.
 WORD_BYTES = byte_table(LETTERS + "0123456789", above_ascii=True)
 BLANK_BYTES = byte_table(" \t\n\r\f\v")
 

@@ -147,3 +147,10 @@ def test_near_copies_are_told_by_text_not_by_id(frame):
     assert drop_near_duplicates(docs).count() == 4
     links = sorted((r.doc_id, r.class_id, r.links) for r in near_duplicates(docs).collect())
     assert links == [(3, 3, 1), (5, 3, 1), (5, 5, 1), (6, 5, 1), (7, 7, 1), (7, 7, 1)]
+
+
+def test_near_copies_in_scripts_without_blanks_are_linked(frame):
+    # Invented strings of characters, without a meaning.
+    signs = "".join(chr(0x4E00 + 37 * i) for i in range(90))
+    docs = frame([(1, signs[:40] + "、" + signs[40:]), (2, signs[:-1] + "。"), (3, signs[::-1]), (4, "one—two “three” four"), (5, "one two three four")])
+    assert {r.doc_id: r.class_id for r in near_duplicates(docs).collect()} == {1: 1, 2: 1, 3: 3, 4: 4, 5: 4}
