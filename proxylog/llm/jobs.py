@@ -18,9 +18,11 @@ from proxylog.llm.near_duplicates import near_duplicates
 from proxylog.llm.packing import pack_documents
 from proxylog.llm.quality import score_quality
 from proxylog.llm.sharding import add_shard, assign_shards, shard_tree
+from proxylog.llm.token_files import read_token_files, write_token_files
 from proxylog.llm.tokens import round_trip_digests
 from proxylog.llm.toxicity import score_toxicity
 from proxylog.llm.url_filter import Rule, judge_urls, url_host, url_path
+from proxylog.sources.storage import scratch_path
 from proxylog.sources.tables import read_table
 
 #: Names the folder of vocabulary files, for jobs that are not given one.
@@ -86,6 +88,15 @@ def token_round_trips(spark: SparkSession, tables_dir: str, tokenizers: str | No
     return round_trip_digests(read_table(spark, tables_dir, "documents"), ranks)
 
 
+def store_document_tokens(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Write all documents' token ids to files and describe what the files hold."""
+    folder = scratch_path(spark, "token-files")
+    write_token_files(
+        read_table(spark, tables_dir, "documents"), folder, vocabulary_path("word_bpe_49k.json", tokenizers), end_id=2
+    )
+    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document's quality with a model learnt from the labels."""
     return score_quality(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))

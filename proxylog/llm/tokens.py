@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import os
 from array import array
 from collections.abc import Callable, Iterator
 from functools import cache
@@ -26,7 +27,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 #: How the rank files' tokenizer cuts a text into pieces.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Pieces kept by one worker; beyond that the cache starts anew.
+#: Pieces that one worker keeps in each of two generations.
 CACHED_PIECES = 500_000
 #: Longer pieces hardly come twice and are not kept.
 LONGEST_KEPT = 100
@@ -77,6 +78,33 @@ def tokenizer_from_ranks(ranks: dict[bytes, int]) -> Tokenizer:
     return tokenizer
 
 
+class RecentCache:
+    """Values worked out once for keys that keep coming back, in bounded memory.
+
+    Two generations: when the newer one is full it becomes the older one, whose
+    keys move up again when they are asked for.  Frequent keys thus stay.
+    """
+
+    def __init__(self, compute: Callable[[list[str]], Iterator], size: int):
+        self.compute, self.size = compute, size
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.passing: list[str] = []
+
+    def holding(self, keys: set[str]) -> dict[str, bytes]:
+        """A table with the values of all ``keys``, valid until the next call."""
+        for key in self.passing:
+            del self.recent[key]
+        if len(self.recent) > self.size:
+            self.older, self.recent = self.recent, {}
+        missing = keys.difference(self.recent)
+        new = list(missing.difference(self.older))
+        self.recent.update((k, self.older[k]) for k in missing.difference(new))
+        self.recent.update(zip(new, self.compute(new)))
+        self.passing = [k for k in new if len(k) > LONGEST_KEPT]
+        return self.recent
+
+
 class PieceCodec:
     """Encodes and decodes texts with a rank table, caching pieces."""
 
@@ -89,24 +117,22 @@ class PieceCodec:
         self.lengths = np.array([len(t) for t in tokens])
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.letters = np.frombuffer(b"".join(tokens), np.uint8)
-        self.cached = cached
-        self.known: dict[str, bytes] = {}
+        self.written = str.maketrans(dict(enumerate(byte_characters())))
+        self.known = RecentCache(self._encode_pieces, cached)
+
+    def _encode_pieces(self, pieces: list[str]) -> Iterator[bytes]:
+        """Each piece goes straight to the merges, as nothing in it is left to split."""
+        merge = self.tokenizer.model.tokenize
+        for piece in pieces:
+            letters = piece.encode().decode("latin-1").translate(self.written)
+            yield array("I", [token.id for token in merge(letters)]).tobytes()
 
     def encode_batch(self, texts: list[str]) -> Iterator[np.ndarray]:
         """The ids of each text."""
         for text in texts:
             pieces = self.split(text)
-            new = list({p for p in pieces if p not in self.known})
-            if new:
-                if len(self.known) + len(new) > self.cached:
-                    self.known.clear()
-                    new = list(set(pieces))
-                encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-                self.known.update((p, array("I", e.ids).tobytes()) for p, e in zip(new, encoded))
-            yield np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), np.uint32)
-            for piece in new:
-                if len(piece) > LONGEST_KEPT:
-                    del self.known[piece]
+            known = self.known.holding(set(pieces))
+            yield np.frombuffer(b"".join(map(known.__getitem__, pieces)), np.uint32)
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes behind ``ids``; a character may be spread over several tokens."""
@@ -129,7 +155,11 @@ class PieceCodec:
 
 @cache
 def shared_codec(ranks_file: bytes, pattern: str) -> PieceCodec:
-    """One codec for all tasks of a worker process, which also share its cached pieces."""
+    """One codec for all tasks of a worker process, which also share its cached pieces.
+
+    Spark already runs a worker per core, so the library gets no threads of its own.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return PieceCodec(read_ranks(ranks_file), pattern)
 
 

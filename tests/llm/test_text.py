@@ -14,7 +14,7 @@ from proxylog.llm.jobs import vocabulary_path
 from proxylog.llm.license_texts import FULL_TEXTS
 from proxylog.llm.licenses import known_licenses, scan_licenses
 from proxylog.llm.near_duplicates import drop_near_duplicates, near_duplicates
-from proxylog.llm.tokens import PIECES, PieceCodec, decode_documents, encode_documents, read_ranks, round_trip_digests
+from proxylog.llm.tokens import PIECES, PieceCodec, RecentCache, decode_documents, encode_documents, read_ranks, round_trip_digests
 from proxylog.llm.url_filter import Rule, host_reputation, judge_urls
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -31,7 +31,11 @@ def test_tokens_equal_those_of_the_rank_library(odd):
         assert all(a < b for a, b in zip(row.starts, row.ends)) and (not text or row.ends[-1] == len(text))
     assert {r.doc_id: r.text for r in decode_documents(encoded, vocabulary_path(RANKS)).collect()} == texts
     for row in round_trip_digests(odd, vocabulary_path(RANKS)).collect():
-        assert row.decoded_sha256 == hashlib.sha256(texts[row.doc_id].encode()).hexdigest()
+        text = texts[row.doc_id]
+        ids = library.encode_ordinary(text)
+        assert row.n_tokens == len(ids)
+        assert row.ids_sha256 == hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest()
+        assert row.decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
 
 
 def test_long_pieces_are_not_kept():
@@ -40,7 +44,20 @@ def test_long_pieces_are_not_kept():
     long = "ab" * 5_000
     first, second = codec.encode_batch([f"{long} and {long}", f"{long} and {long}"])
     assert (first == second).all() and codec.decode(first).decode() == f"{long} and {long}"
-    assert set(codec.known) == {" and"}
+    assert set(codec.known.holding(set())) == {" and"}
+
+
+def test_frequent_pieces_survive_a_full_cache():
+    asked = []
+
+    def compute(keys):
+        asked.extend(keys)
+        return (k.upper().encode() for k in keys)
+
+    cache = RecentCache(compute, size=10)
+    for i in range(50):
+        assert cache.holding({"the", f"word{i}"})["the"] == b"THE"
+    assert asked.count("the") == 1 and len(asked) == 51 and len(cache.recent) + len(cache.older) <= 24
 
 
 def _prose(seed: int, words: int) -> list[str]:
