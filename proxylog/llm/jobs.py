@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from proxylog.llm.exact_dedup import exact_duplicates
 from proxylog.llm.fingerprints import compare_with_edits
+from proxylog.llm.lexical_search import rank_documents
 from proxylog.llm.licenses import known_licenses, scan_licenses
 from proxylog.llm.near_duplicates import near_duplicates
 from proxylog.llm.packing import pack_documents
@@ -97,6 +98,11 @@ def store_document_tokens(spark: SparkSession, tables_dir: str, tokenizers: str
     return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def search_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents closest to each benchmark item, to see what a corpus has of it."""
+    return rank_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document's quality with a model learnt from the labels."""
     return score_quality(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
