@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from proxylog.llm.collocations import find_collocations
 from proxylog.llm.exact_dedup import exact_duplicates
 from proxylog.llm.fingerprints import compare_with_edits
 from proxylog.llm.lexical_search import rank_documents
@@ -98,6 +99,11 @@ def store_document_tokens(spark: SparkSession, tables_dir: str, tokenizers: str
     return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of each language in all documents."""
+    return find_collocations(read_table(spark, tables_dir, "documents"))
+
+
 def search_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 50 documents closest to each benchmark item, to see what a corpus has of it."""
     return rank_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
