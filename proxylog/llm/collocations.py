@@ -6,10 +6,11 @@ persisted.  Phrases are counted in groups, occurrences of rare ones are taken
 out by a semi-join, and merge-joining what is left with itself, at adjacent
 positions of the same piece of text, gives the occurrences one word longer.
 
-The relation is stored by position: a row has a phrase for each place of a
-stretch of text, or 0 where no frequent one starts, so neighbours in a row are
-neighbours in the text.  Phrases are 64-bit hashes until the last step, which
-reads those that are left from the texts and counts them once more.
+A row of the relation holds the occurrences in a stretch of text: the places
+where phrases start, each as its distance from the one before, and the phrases
+there.  A place is left free between two pieces, so only words of one piece are
+ever at adjacent places.  Phrases are 64-bit hashes until the last step, which
+looks up in the texts what the frequent ones say.
 
 The semi-join goes through a bit table of bounded size (:class:`Sieve`).  It may let a
 rare phrase pass, which the next count takes out, so results don't depend on it.
@@ -20,6 +21,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from proxylog.llm.lexical_search import LOWER
-from proxylog.llm.text_blocks import Block, byte_table, find_words, mixed, run_hashes, text_blocks
+from proxylog.llm.text_blocks import Block, Words, byte_table, find_words, mixed, run_hashes, text_blocks
 from proxylog.sources.storage import discard, stage
 
 #: Where a text is split into pieces, and pieces into words.
@@ -36,9 +38,8 @@ PIECE_ENDS = byte_table(".,;:!?\n\v\f\r")
 WORD = ~(PIECE_ENDS | byte_table(" \t"))
 #: Bits of the largest table that stands for frequent phrases.
 MOST_BITS = 1 << 28
-#: Occurrences that one task counts at a time, and phrases it holds as text.
-COUNTED_AT_ONCE = 1 << 22
-TEXTS_AT_ONCE = 200_000
+#: Occurrences that one task counts at a time.
+COUNTED_AT_ONCE = 1 << 20
 NO_LANGUAGE = "und"
 
 
@@ -60,18 +61,40 @@ class Sieve:
         table[words.column("word").to_numpy()] = words.column("bits").to_numpy()
         return cls(table.view(np.uint64))
 
-    def only(self, phrases: np.ndarray) -> np.ndarray:
-        """``phrases`` with 0 in place of those that the set lacks."""
+    def has(self, phrases: np.ndarray) -> np.ndarray:
+        """For each of ``phrases`` whether it passes."""
         place = phrases & np.uint64(len(self.table) * 64 - 1)
-        bit = (self.table[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63))) & np.uint64(1)
-        return phrases * bit
+        return (self.table[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63))) & np.uint64(1) == 1
 
 
-def _longer(phrases: np.ndarray) -> np.ndarray:
-    """Phrases one word longer: each joined with its neighbour, 0 where either is missing."""
-    left, right = phrases[:-1], phrases[1:]
-    both = (left != 0) & (right != 0)
-    return np.append(np.where(both, np.maximum(mixed(left * np.uint64(3) + right), np.uint64(1)), np.uint64(0)), np.uint64(0))
+@dataclass(frozen=True)
+class Occurrences:
+    """Where phrases start, in order, and which ones."""
+
+    at: np.ndarray
+    phrases: np.ndarray
+
+    def of(self, frequent: Sieve) -> Occurrences:
+        kept = frequent.has(self.phrases)
+        return Occurrences(self.at[kept], self.phrases[kept])
+
+    def longer(self) -> Occurrences:
+        """Each phrase joined with the one at the next place: phrases one word longer."""
+        adjacent = np.flatnonzero(np.diff(self.at) == 1)
+        return Occurrences(self.at[adjacent], mixed(self.phrases[adjacent] * np.uint64(3) + self.phrases[adjacent + 1]))
+
+    def batch(self) -> pa.RecordBatch:
+        gaps = np.diff(self.at, prepend=0).astype("<u4")
+        return pa.RecordBatch.from_pydict({"gaps": pa.array([gaps.tobytes()], pa.binary()), "phrases": pa.array([self.phrases.tobytes()], pa.binary())})
+
+    @classmethod
+    def stored(cls, batches: Iterator[pa.RecordBatch]) -> Iterator[Occurrences]:
+        for batch in batches:
+            for gaps, phrases in zip(batch.column("gaps"), batch.column("phrases")):
+                yield cls(np.cumsum(np.frombuffer(gaps.as_buffer(), "<u4"), dtype=np.int64), np.frombuffer(phrases.as_buffer(), np.uint64))
+
+
+RELATION = "gaps binary, phrases binary"
 
 
 def _language_seeds(languages: pa.Array) -> tuple[np.ndarray, list[str]]:
@@ -81,32 +104,13 @@ def _language_seeds(languages: pa.Array) -> tuple[np.ndarray, list[str]]:
     return np.array([seeds[n] for n in names], np.uint64), names
 
 
-@dataclass(frozen=True)
-class Occurrences:
-    """The words of a block at their places; ``word`` and ``phrases`` are -1 and 0 between two pieces."""
-
-    starts: np.ndarray
-    ends: np.ndarray
-    rows: np.ndarray
-    word: np.ndarray
-    phrases: np.ndarray
-
-
-def _word_occurrences(block: Block, seeds: np.ndarray) -> Occurrences:
+def _words(block: Block, seeds: np.ndarray) -> tuple[Words, Occurrences]:
+    """The block's words and, one for each, their occurrences."""
     words = find_words(block, WORD)
-    pieces = np.append(0, np.cumsum(PIECE_ENDS[block.data]))[words.starts] if len(words.starts) else np.zeros(0, int)
+    pieces = np.append(0, np.cumsum(PIECE_ENDS[block.data]))[words.starts]
     new_piece = (np.diff(pieces, prepend=-1) != 0) | (np.diff(words.rows, prepend=-1) != 0)
-    places = np.arange(len(pieces)) + np.cumsum(new_piece)
-    size = int(places[-1]) + 2 if len(places) else 0
-    word, phrases = np.full(size, -1), np.zeros(size, np.uint64)
-    word[places] = np.arange(len(places))
     hashes = run_hashes(LOWER[block.data], words.starts, words.ends)
-    phrases[places] = np.maximum(mixed(hashes ^ seeds[words.rows]), np.uint64(1))
-    return Occurrences(words.starts, words.ends, words.rows, word, phrases)
-
-
-def _relation_batch(rows: list[np.ndarray]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([r.tobytes() for r in rows], pa.binary())], ["phrases"])
+    return words, Occurrences(np.arange(len(pieces)) + np.cumsum(new_piece), mixed(hashes ^ seeds[words.rows]))
 
 
 def word_occurrences(docs: DataFrame) -> DataFrame:
@@ -115,91 +119,84 @@ def word_occurrences(docs: DataFrame) -> DataFrame:
         for batch in batches:
             seeds, _ = _language_seeds(batch.column("lang"))
             for block in text_blocks(batch.column("text")):
-                yield _relation_batch([_word_occurrences(block, seeds[block.first_row :]).phrases])
-
-    return docs.select("lang", "text").mapInArrow(run, "phrases binary")
-
+                yield _words(block, seeds[block.first_row :])[1].batch()
 
-def _stored(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    for batch in batches:
-        for row in batch.column("phrases"):
-            yield np.frombuffer(row.as_buffer(), np.uint64)
+    return docs.select("lang", "text").mapInArrow(run, RELATION)
 
 
 def longer_occurrences(relation: DataFrame, frequent: Sieve) -> DataFrame:
     """The relation of phrases one word longer, from the occurrences of ``frequent`` ones."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for phrases in _stored(batches):
-            longer = _longer(frequent.only(phrases))
-            if longer.any():
-                yield _relation_batch([longer])
+        for occurrences in Occurrences.stored(batches):
+            longer = occurrences.of(frequent).longer()
+            if len(longer.at):
+                yield longer.batch()
 
-    return relation.mapInArrow(run, "phrases binary")
+    return relation.mapInArrow(run, RELATION)
 
 
 def frequent_groups(relation: DataFrame, min_count: int) -> DataFrame:
-    """``phrase`` of every phrase with at least ``min_count`` occurrences."""
+    """``phrase`` and ``n`` of every phrase with at least ``min_count`` occurrences."""
     def counted(parts: list[np.ndarray]) -> pa.RecordBatch:
         phrases, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *parts]), return_counts=True)
         return pa.RecordBatch.from_arrays([pa.array(phrases.view(np.int64)), pa.array(counts)], ["phrase", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size = [], 0
-        for phrases in _stored(batches):
-            waiting.append(phrases[phrases != 0])
-            size += len(waiting[-1])
+        for occurrences in Occurrences.stored(batches):
+            waiting.append(occurrences.phrases)
+            size += len(occurrences.phrases)
             if size >= COUNTED_AT_ONCE:
                 yield counted(waiting)
                 waiting, size = [], 0
         yield counted(waiting)
 
-    return relation.mapInArrow(run, "phrase long, n long").groupBy("phrase").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count).select("phrase")
+    return relation.mapInArrow(run, "phrase long, n long").groupBy("phrase").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count)
 
 
-def phrase_counts(docs: DataFrame, frequent: list[Sieve]) -> DataFrame:
-    """``lang``, ``words``, ``phrase`` and ``f``: how often each phrase that passes ``frequent`` occurs.
+def phrase_texts(docs: DataFrame, frequent: list[Sieve]) -> DataFrame:
+    """``phrase``, ``lang``, ``words`` and ``text`` of each phrase that passes ``frequent``.
 
-    ``frequent`` has one sieve per number of words.  A row with 0 ``words`` has
-    the number of all words of its language.
+    ``frequent`` has one sieve per number of words.  Every task tells a phrase's
+    text once.  A row with 0 ``words`` has the number of all words of its language
+    as ``n``.
     """
-    def flushed(found: dict) -> pa.RecordBatch:
-        rows = [(*key, text, n) for key, (text, n) in found.items()]
-        names = ("lang", "words", "_hash", "phrase", "f")
-        columns = dict(zip(names, zip(*rows))) if rows else dict.fromkeys(names, ())
-        kinds = {"lang": pa.string(), "words": pa.int64(), "phrase": pa.string(), "f": pa.int64()}
-        return pa.RecordBatch.from_arrays([pa.array(columns[c], kind) for c, kind in kinds.items()], list(kinds))
+    kinds = {"phrase": pa.int64(), "lang": pa.string(), "words": pa.int64(), "text": pa.string(), "n": pa.int64()}
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[tuple[str, int, int], tuple[str, int]] = {}
-
-        def add(key: tuple[str, int, int], text, n: int) -> None:
-            known = found.get(key)
-            found[key] = (known[0], known[1] + n) if known else (text(), n)
+    def as_batch(rows: list[tuple]) -> pa.RecordBatch:
+        columns = zip(*rows) if rows else [()] * len(kinds)
+        return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds.values())], list(kinds))
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        told: set[int] = set()
         for batch in batches:
             seeds, languages = _language_seeds(batch.column("lang"))
             for block in text_blocks(batch.column("text")):
-                at = _word_occurrences(block, seeds[block.first_row :])
+                words, single = _words(block, seeds[block.first_row :])
                 language = languages[block.first_row :]
-                for row, n in zip(*(a.tolist() for a in np.unique(at.rows, return_counts=True))):
-                    add((language[row], 0, 0), str, n)
-                lower, phrases = LOWER[block.data].tobytes(), at.phrases
-                for words, sieve in enumerate(frequent, 1):
-                    phrases = sieve.only(_longer(phrases) if words > 1 else phrases)
-                    hashes, first, counts = np.unique(phrases, return_index=True, return_counts=True)
-                    begin = at.word[first]
-                    for h, w, n in zip(hashes.tolist(), begin.tolist(), counts.tolist()):
-                        if h:
-                            spans = range(w, w + words)
-                            add((language[at.rows[w]], words, h), lambda: b" ".join(lower[at.starts[i] : at.ends[i]] for i in spans).decode(), n)
-                if len(found) > TEXTS_AT_ONCE:
-                    yield flushed(found)
-                    found.clear()
-        yield flushed(found)
-
-    return docs.select("lang", "text").mapInArrow(run, "lang string, words long, phrase string, f long").groupBy(
-        "lang", "words", "phrase"
-    ).agg(F.sum("f").alias("f"))
+                in_rows = zip(*(a.tolist() for a in np.unique(words.rows, return_counts=True)))
+                rows = [(None, language[row], 0, "", n) for row, n in in_rows]
+                lower, left = LOWER[block.data].tobytes(), single
+                for size, sieve in enumerate(frequent, 1):
+                    left = (left.longer() if size > 1 else left).of(sieve)
+                    hashes, first = np.unique(left.phrases.view(np.int64), return_index=True)
+                    begin = np.searchsorted(single.at, left.at[first])
+                    for h, w in zip(hashes.tolist(), begin.tolist()):
+                        if h not in told:
+                            told.add(h)
+                            text = b" ".join(lower[words.starts[i] : words.ends[i]] for i in range(w, w + size)).decode()
+                            rows.append((h, language[words.rows[w]], size, text, 0))
+                yield as_batch(rows)
+
+    return docs.select("lang", "text").mapInArrow(run, "phrase long, lang string, words long, text string, n long")
+
+
+def phrase_counts(docs: DataFrame, groups: DataFrame, frequent: list[Sieve]) -> DataFrame:
+    """``lang``, ``words``, ``phrase`` (its text) and ``f`` of all ``groups``, and each language's words, see :func:`phrase_texts`."""
+    texts = phrase_texts(docs, frequent).groupBy("phrase", "lang", "words").agg(F.min("text").alias("text"), F.sum("n").alias("f"))
+    texts = stage(texts, "phrase-texts")
+    phrases = texts.drop("f").join(groups.withColumnRenamed("n", "f"), "phrase")
+    return phrases.unionByName(texts.filter("words = 0")).select("lang", "words", F.col("text").alias("phrase"), "f")
 
 
 def _part(words: F.Column, start: F.Column | int, size: F.Column | int) -> F.Column:
@@ -255,16 +252,16 @@ def find_collocations(docs: DataFrame, min_count: int = 100, most_words: int = 5
     ``n`` words, rounded down.  Only A-Z are lower-cased.  Null texts are empty, a
     null language is ``und``, repeated rows count each, other columns are ignored.
     """
-    relation, sieves = stage(word_occurrences(docs), "word-occurrences"), []
+    relation, sieves, levels = stage(word_occurrences(docs), "word-occurrences"), [], []
     for words in range(1, most_words + 1):
-        groups = stage(frequent_groups(relation, min_count), "frequent-phrases")
-        sieves.append(Sieve.of(groups))
-        discard(groups)
+        levels.append(stage(frequent_groups(relation, min_count), "frequent-phrases"))
+        sieves.append(Sieve.of(levels[-1]))
         if words < most_words:
             shorter, relation = relation, stage(longer_occurrences(relation, sieves[-1]), f"phrases-of-{words + 1}")
             discard(shorter)
     discard(relation)
-    counts = stage(phrase_counts(docs, sieves), "phrase-counts")
+    counts = stage(phrase_counts(docs, reduce(DataFrame.unionByName, levels), sieves), "phrase-counts")
+    discard(*levels)
     best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     ranked = score_phrases(counts, min_count).withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= top)
     return ranked.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")

@@ -45,7 +45,6 @@ def _plain(rows, min_count, most, top):
 @pytest.mark.parametrize("at_once", [50, 1 << 22])
 def test_phrases_equal_those_of_counting_everything(spark, monkeypatch, at_once):
     monkeypatch.setattr(collocations, "COUNTED_AT_ONCE", at_once)
-    monkeypatch.setattr(collocations, "TEXTS_AT_ONCE", at_once)
     draw = random.Random(7)
     words = ["The", "the", "É", "é", "漢字", "it's", "a", "b", *(f"w{i}" for i in range(12))]
     phrases = ["New york City hall", "x y x y x", "machine  learning", "a\tb c", *words]
