@@ -176,14 +176,21 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) ->
     ``held_out`` (its label was not learnt from), ``score`` (0 to 1) and
     ``predicted`` (1 from ``threshold`` on).  Null texts count as empty and are
     scored too; repeated rows are scored each.  Only statistics of the text enter
-    the score.
+    the score.  Without documents the result is empty; documents without both
+    labels are an error.
     """
-    score = fit_quality(docs, labels).score(document_statistics("text"))
+    score = F.lit(0.0) if docs.isEmpty() else fit_quality(docs, labels).score(document_statistics("text"))
     return docs.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), score.alias("score")).withColumn(
         "predicted", (F.col("score") >= threshold).cast("int")
     )
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
-    """``docs`` without those that :func:`score_quality` would predict as 0; all columns stay."""
+    """``docs`` without those that :func:`score_quality` would predict as 0.
+
+    All columns stay, whatever their names.  Null texts count as empty, repeated
+    rows are judged each, and an empty table stays empty.
+    """
+    if docs.isEmpty():
+        return docs
     return docs.filter(fit_quality(docs, labels).score(document_statistics("text")) >= threshold)

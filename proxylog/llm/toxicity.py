@@ -3,8 +3,10 @@
 Insults get written with letters put in or left out.  The gap-weighted
 subsequence kernel (Lodhi et al., 2002) compares two words by the letter
 triples they share in order, also with other letters between, each worth less
-the further it is stretched.  ``i-d.i.o.t`` and ``idxiot`` thus stay close to
-``idiot``.
+the further it is stretched.  The machine also learns from each toxic word with
+a letter put in, left out or swapped, so that ``idxiot`` and ``idoit`` count like
+``idiot``.  Punctuation inside a word is skipped, and a run of single letters
+(``i d i o t``) is one word.
 
 The classifier works on words and is trained on labelled sentences: a sentence
 has its document's label, and a word's label follows from the sentences that
@@ -40,9 +42,11 @@ LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t"}
 SPAN = 6
 DECAY = 0.5
 STEPS = [(a, b, DECAY ** (b - 2)) for b in range(2, SPAN) for a in range(1, b)]
-#: Words that the machine is trained on, and how many of them are landmarks.
+#: Words that the machine is trained on, by default, and how many of them are landmarks.
 TOXIC_WORDS = 400
 CLEAN_WORDS = 4_000
+#: Altered spellings are learnt for words with at least this share of the most frequent toxic word's documents.
+ALTERED_SHARE = 0.2
 LANDMARKS = 400
 #: Rounds of adding clean words that the machine takes for toxic.
 ROUNDS = 3
@@ -87,7 +91,29 @@ def spell(block: Block) -> SpelledWords:
     words = find_words(block, NOT_BLANK)
     starts, ends = before[words.starts], before[words.ends]
     some = ends > starts
-    return SpelledWords(codes[codes > 0], starts[some], ends[some], words.rows[some], words.ends[some])
+    starts, ends, rows, at = starts[some], ends[some], words.rows[some], words.ends[some]
+    # Runs of three or more single letters become one word.
+    single = ends - starts == 1
+    joined = np.zeros(len(single) + 1, bool)
+    joined[1:-1] = single[1:] & single[:-1] & (rows[1:] == rows[:-1])
+    if joined.any():
+        in_triple = np.zeros(len(joined), bool)
+        middle = joined[:-1] & joined[1:]
+        in_triple[:-1] |= middle
+        in_triple[1:] |= middle
+        first = ~(joined & in_triple)[:-1]
+        last = np.append(first[1:], True)
+        starts, ends, rows, at = starts[first], ends[last], rows[first], at[last]
+    return SpelledWords(codes[codes > 0], starts, ends, rows, at)
+
+
+def altered(word: bytes) -> list[bytes]:
+    """Spellings of a word of letter codes that still read like it: one letter more, less or swapped."""
+    inner = range(1, len(word))
+    more = [word[:i] + bytes([(7 * i + 11 * k + sum(word)) % 26 + 1]) + word[i:] for i in inner for k in range(2)]
+    swapped = [word[:i] + word[i + 1 : i + 2] + word[i : i + 1] + word[i + 2 :] for i in inner[:-1]]
+    less = [word[:i] + word[i + 1 :] for i in inner[:-1]] if len(word) > 5 else []
+    return [w for w in dict.fromkeys([*more, *swapped, *less]) if w != word] if len(word) > 3 else []
 
 
 def _padded(letters: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -135,7 +161,10 @@ def _triples(word: bytes) -> np.ndarray:
 
 
 def sentence_words(known: DataFrame) -> DataFrame:
-    """For each word how many ``toxic`` and ``clean`` sentences have it; ``known`` has ``text`` and ``label``."""
+    """For each word how many ``toxic`` and ``clean`` sentences and toxic ``documents`` have it.
+
+    ``known`` has ``text`` and ``label``.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             labels = batch.column("label").to_numpy()
@@ -150,16 +179,20 @@ def sentence_words(known: DataFrame) -> DataFrame:
                 new_word = np.concatenate([[True], h[1:] != h[:-1]])
                 counted = new_word | np.concatenate([[True], s[1:] != s[:-1]])
                 first = np.flatnonzero(new_word)
-                toxic = np.add.reduceat(counted * (labels[block.first_row + words.rows[order]] == 1), first)
+                row = words.rows[order]
+                is_toxic = labels[block.first_row + row] == 1
+                toxic = np.add.reduceat(counted * is_toxic, first)
+                documents = np.add.reduceat((new_word | (np.diff(row, prepend=-1) != 0)) * is_toxic, first)
                 both = np.add.reduceat(counted.astype(np.int64), first)
                 letters = words.letters.astype(np.uint8).tobytes()
                 spans = zip(words.starts[order[first]].tolist(), words.ends[order[first]].tolist())
                 yield pa.RecordBatch.from_pydict({
                     "word": pa.array([letters[a:b] for a, b in spans], pa.binary()), "toxic": toxic.astype(np.int64), "clean": both - toxic,
+                    "documents": documents.astype(np.int64),
                 })
 
-    found = known.mapInArrow(run, "word binary, toxic long, clean long")
-    return found.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    found = known.mapInArrow(run, "word binary, toxic long, clean long, documents long")
+    return found.groupBy("word").agg(*(F.sum(c).alias(c) for c in ("toxic", "clean", "documents")))
 
 
 def _train(kernel: np.ndarray, signs: np.ndarray, weights: np.ndarray, rounds: int = 30) -> tuple[np.ndarray, float]:
@@ -232,12 +265,13 @@ class ToxicityModel:
     text_weights: np.ndarray | None = None
 
     @classmethod
-    def fit(cls, known: DataFrame) -> ToxicityModel:
+    def fit(cls, known: DataFrame, toxic_words: int = TOXIC_WORDS, clean_words: int = CLEAN_WORDS) -> ToxicityModel:
         """From ``text`` and ``label`` of the training documents.
 
-        Starts with the words that stand out in toxic sentences and the most
-        frequent other words.  Each further round adds those other words that
-        the machine finds most toxic.  Only the chosen words reach the driver.
+        Starts with the (at most ``toxic_words``) words that stand out most in
+        toxic sentences, their altered spellings, and the ``clean_words`` most
+        frequent other words.  Each further round adds half as many other words,
+        those that the machine finds most toxic.  Only these words reach the driver.
         """
         words = stage(sentence_words(known), "sentence-words")
         totals = words.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).first()
@@ -248,14 +282,22 @@ class ToxicityModel:
         surprise = (F.col("toxic") - n * share) / F.sqrt(n * share * (1 - share))
         stands_out = words.filter((F.col("toxic") > 0.5 * n) & (surprise > 4)).orderBy(surprise.desc(), "word")
         others = words.filter(F.col("clean") >= 0.5 * n)
-        toxic = [bytes(r.word) for r in stands_out.limit(TOXIC_WORDS).collect()]
-        clean = [bytes(r.word) for r in others.orderBy(F.col("clean").desc(), "word").limit(CLEAN_WORDS).collect()]
+        chosen = stands_out.limit(toxic_words).collect()
+        toxic = [bytes(r.word) for r in chosen]
+        clean = [bytes(r.word) for r in others.orderBy(F.col("clean").desc(), "word").limit(clean_words).collect()]
         if not toxic or not clean:
             raise ValueError("no word tells toxic from other training documents")
+        most = max(r.documents for r in chosen)
+        common = [bytes(r.word) for r in chosen if r.documents >= ALTERED_SHARE * most]
+        spellings = [(w,) for w in dict.fromkeys(a for word in common for a in altered(word))]
+        if spellings:
+            # An altered spelling that is a word of clean sentences stays clean.
+            new = known.sparkSession.createDataFrame(spellings, "word binary").join(others, "word", "left_anti").orderBy("word")
+            toxic = list(dict.fromkeys([*toxic, *(bytes(r.word) for r in new.collect())]))
         machine = cls(*_machine(toxic, clean))
         for _ in range(ROUNDS):
             worst = others.withColumn("_value", machine.word_values("word")).filter("_value > -1").orderBy(F.desc("_value"), "word")
-            clean = list(dict.fromkeys([*clean, *(bytes(r.word) for r in worst.limit(CLEAN_WORDS // 2).collect())]))
+            clean = list(dict.fromkeys([*clean, *(bytes(r.word) for r in worst.limit(clean_words // 2).collect())]))
             machine = cls(*_machine(toxic, clean))
         values = F.arrow_udf(lambda t: machine.packed_values(t), T.ArrayType(T.DoubleType()))
         rows = known.select(values("text").alias("values"), "label").collect()
@@ -309,14 +351,21 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -
     ``held_out`` (its label was not learnt from), ``score`` (0 to 1) and
     ``predicted`` (1 from ``threshold`` on).  Null texts count as empty and are
     scored too; repeated rows are scored each.  Every word of a text counts,
-    however long it is, and nothing but the text enters the score.
+    however long it is, and nothing but the text enters the score.  Without
+    documents the result is empty; documents without both labels are an error.
     """
-    model = ToxicityModel.fit(labelled_texts(docs, labels, "toxic"))
+    score = F.lit(0.0) if docs.isEmpty() else ToxicityModel.fit(labelled_texts(docs, labels, "toxic")).score("text")
     return docs.select(
-        "doc_id", is_held_out(F.col("doc_id")).alias("held_out"), model.score("text").alias("score")
+        "doc_id", is_held_out(F.col("doc_id")).alias("held_out"), score.alias("score")
     ).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
-    """``docs`` without those that :func:`score_toxicity` would predict as 1; all columns stay."""
+    """``docs`` without those that :func:`score_toxicity` would predict as 1.
+
+    All columns stay, whatever their names.  Null and empty texts are clean,
+    repeated rows are judged each, and an empty table stays empty.
+    """
+    if docs.isEmpty():
+        return docs
     return docs.filter(ToxicityModel.fit(labelled_texts(docs, labels, "toxic")).score("text") < threshold)

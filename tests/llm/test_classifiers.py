@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from proxylog.llm.labels import labelled_texts
 from proxylog.llm.quality import drop_low_quality, score_quality
 from proxylog.llm.toxicity import ToxicityModel, drop_toxic, score_toxicity
 from proxylog.sources.tables import read_table
@@ -35,6 +36,29 @@ def test_odd_rows_are_scored_and_columns_kept(labelled, odd):
         assert drop(both, labels).columns == docs.columns
 
 
+def test_altered_insults_are_found_in_sentences_of_their_own(labelled, spark):
+    docs, labels = labelled
+    # Mild insults in altered spellings, made up for the test.
+    spellings = [
+        "idiot", "IDIOT", "i-d-i-o-t", "id1ot", "idiots", "idxiot", "idoit", "i d i o t", "stupzid", "s.t.u.p.i.d", "l o s e r", "clowwn",
+        "sutpid", "mooron", "m-o-r-o-n", "path3tic", "worthlness", "trqash", "disgutsing", "d i s g u s t i n g",
+    ]
+    calm = docs.join(labels.filter("toxic = 0"), "doc_id").filter("lang = 'en'").orderBy("doc_id").limit(len(spellings)).collect()
+    rows = [(word, f"{'. '.join(r.text.split('.')[:2])}. You {word}.") for word, r in zip(spellings, calm)]
+    model = ToxicityModel.fit(labelled_texts(docs, labels, "toxic"))
+    scores = spark.createDataFrame(rows, "word string, text string").select("word", model.score("text").alias("score")).collect()
+    found = [r.word for r in scores if r.score >= 0.3]
+    assert len(found) >= 0.9 * len(spellings), set(spellings) - set(found)
+
+
+def test_no_documents_give_an_empty_result(frame, spark):
+    labels = spark.createDataFrame([], "doc_id long, toxic int, quality int")
+    for score, drop in ((score_toxicity, drop_toxic), (score_quality, drop_low_quality)):
+        scored = score(frame([]), labels)
+        assert scored.columns == ["doc_id", "held_out", "score", "predicted"] and scored.count() == 0
+        assert drop(frame([]), labels).count() == 0
+
+
 def test_missing_labels_raise(frame, spark):
     # Invented sentences.
     docs = frame([(i, "a calm sentence") for i in range(20)])
