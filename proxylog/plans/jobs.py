@@ -12,6 +12,7 @@ import secrets
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from proxylog.operators import activity as A
 from proxylog.operators import approx as X
@@ -20,6 +21,7 @@ from proxylog.operators import fetches as FE
 from proxylog.operators import graph as G
 from proxylog.operators import maintenance as M
 from proxylog.operators import models as ML
+from proxylog.operators import moments as MO
 from proxylog.operators import parse as P
 from proxylog.operators import reports as R
 from proxylog.operators import sessions as SE
@@ -27,6 +29,7 @@ from proxylog.operators.parse import parse_log
 from proxylog.operators.pseudonyms import pseudonymize
 from proxylog.plans import history as H
 from proxylog.plans.ingest import quarantine_lines, reconcile_lines
+from proxylog.plans import search
 from proxylog.plans.publish import publish_reports as publish
 from proxylog.sources import schema as S
 from proxylog.sources.sinks import append_log, work_database
@@ -153,6 +156,8 @@ status_mix_by_client = _over_access_log(A.status_mix_by_client)
 requests_by_hour = _over_access_log(A.requests_by_hour)
 client_sessions = _over_access_log(SE.client_sessions)
 regular_contacts = _over_access_log(SE.regular_contacts)
+likely_users = _over_access_log(MO.likely_users)
+peak_parallel_requests_by_day = _over_access_log(MO.peak_parallel_requests_by_day)
 user_address_groups = _over_access_log(G.user_address_groups)
 approx_clients_per_day = _over_access_log(X.approx_clients_per_day)
 approx_users_per_day = _over_access_log(X.approx_users_per_day)
@@ -185,6 +190,20 @@ def pseudonymize_log(spark: SparkSession, tables_dir: str, secret: str | None =
     return spark.table(table).select(*S.ACCESS_LOG_COLUMNS)
 
 
+def find_requests(spark: SparkSession, tables_dir: str, client: str | None = None, domain: str | None = None) -> DataFrame:
+    """Write a copy of ``access_log`` for searches; return all requests of ``client`` or to ``domain``.
+
+    Without either, those of the latest request that has both.
+    """
+    log = read_access_log(spark, tables_dir)
+    if client is None and domain is None:
+        latest = log.select("id", R.IP, R.URL).dropna().orderBy(F.desc("id")).first()
+        client, domain = (latest[R.IP], latest[R.URL]) if latest else (None, None)
+    table = f"{work_database(spark)}.access_log_search"
+    search.write_search_copy(log, table)
+    return search.find_requests(spark, table, client, domain)
+
+
 def reports_with_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily requests, bytes and hits over the summary history and the raw log."""
     return H.reports_with_history(

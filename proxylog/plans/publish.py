@@ -17,6 +17,7 @@ because they weigh rows by ``num_requests`` and ``traffic_bytes``.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,12 +25,15 @@ from pyspark.sql import functions as F
 from proxylog.operators import reports as R
 from proxylog.sources.storage import stage
 
-_BY_ADDRESS = [R.DAY, R.IP, R.STATUS]
-_BY_USER = [R.DAY, R.USER, R.STATUS]
-_BY_DOMAIN = [R.DAY, R.URL]
+#: The roll-ups and what each is grouped by.
+ROLLUP_KEYS = {
+    "address": [R.DAY, R.IP, R.STATUS],
+    "user": [R.DAY, R.USER, R.STATUS],
+    "domain": [R.DAY, R.URL],
+}
 
-# Which roll-up feeds each report.
-_SOURCES = {
+#: Which roll-up feeds each report; ``raw`` is the log itself.
+REPORT_SOURCES = {
     "last_100_queries": "raw",
     "cache_clients_by_day_ipaddr": "address",
     "cache_clients_by_day_username": "user",
@@ -60,20 +64,48 @@ _SOURCES = {
 }
 
 
-def _rollup(log: DataFrame, keys: list[str]) -> DataFrame:
+def roll_up(log: DataFrame, keys: list[str]) -> DataFrame:
+    """Requests and bytes by ``keys``."""
     w = R.request_weights(log)
     return w.groupBy(*keys).agg(F.sum(R.N).alias(R.N), F.sum(R.BYTES).alias(R.BYTES))
 
 
 def report_frames(log: DataFrame) -> dict[str, DataFrame]:
     """Every standard report over ``log``, computed from three staged roll-ups."""
-    sources = {
-        "raw": log,
-        "address": stage(_rollup(log, _BY_ADDRESS), "publish-address"),
-        "user": stage(_rollup(log, _BY_USER), "publish-user"),
-        "domain": stage(_rollup(log, _BY_DOMAIN), "publish-domain"),
-    }
-    return {name: R.REPORTS[name](sources[src]) for name, src in _SOURCES.items()}
+    rollups = {name: stage(roll_up(log, keys), f"publish-{name}") for name, keys in ROLLUP_KEYS.items()}
+    return reports_from(log, rollups)
+
+
+def reports_from(log: DataFrame, rollups: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Every standard report over ``log``, given its roll-ups by name."""
+    sources = {"raw": log, **rollups}
+    return {name: R.REPORTS[name](sources[source]) for name, source in REPORT_SOURCES.items()}
+
+
+def report_values(frames: dict[str, DataFrame]) -> DataFrame:
+    """All reports in one table: a row for each report row and number in it.
+
+    ``client`` is the address or user name.  Reports without numbers give one row
+    per report row, without ``measure`` and ``value``; the latest requests give
+    their ids as ``request_id``.
+    """
+    def long_form(name: str, frame: DataFrame) -> DataFrame:
+        have = lambda *columns: F.coalesce(*(F.col(c).cast("string") for c in columns if c in frame.columns), F.lit(None).cast("string"))
+        measures = [c for c in frame.columns if c not in (R.DAY, R.IP, R.USER, R.URL)]
+        if "id" in frame.columns:
+            none = F.lit(None).cast("string")
+            return frame.select(
+                F.lit(name), none.cast("date"), none, none, F.col("id").cast("long"), none, none.cast("decimal(38,4)")
+            )
+        pairs = [F.struct(F.lit(m).alias("measure"), F.col(m).cast("decimal(38,4)").alias("value")) for m in measures]
+        empty = F.struct(F.lit(None).cast("string").alias("measure"), F.lit(None).cast("decimal(38,4)").alias("value"))
+        return frame.select(
+            F.lit(name), have(R.DAY).cast("date"), have(R.IP, R.USER), have(R.URL), F.lit(None).cast("long"),
+            F.inline(F.array(*(pairs or [empty]))),
+        )
+
+    names = ["report_name", R.DAY, "client", R.URL, "request_id", "measure", "value"]
+    return reduce(DataFrame.union, (long_form(*item).toDF(*names) for item in frames.items()))
 
 
 def register_reports(log: DataFrame, frames: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
