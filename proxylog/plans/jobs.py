@@ -19,6 +19,7 @@ from proxylog.operators import approx as X
 from proxylog.operators import capacity as CA
 from proxylog.operators import fetches as FE
 from proxylog.operators import graph as G
+from proxylog.operators import jumps as J
 from proxylog.operators import maintenance as M
 from proxylog.operators import models as ML
 from proxylog.operators import moments as MO
@@ -156,6 +157,7 @@ status_mix_by_client = _over_access_log(A.status_mix_by_client)
 requests_by_hour = _over_access_log(A.requests_by_hour)
 client_sessions = _over_access_log(SE.client_sessions)
 regular_contacts = _over_access_log(SE.regular_contacts)
+domain_jumps = _over_access_log(J.domain_jumps)
 likely_users = _over_access_log(MO.likely_users)
 peak_parallel_requests_by_day = _over_access_log(MO.peak_parallel_requests_by_day)
 user_address_groups = _over_access_log(G.user_address_groups)
