@@ -16,7 +16,7 @@ from proxylog.llm.near_duplicates import drop_near_duplicates
 from proxylog.llm.packing import pack_documents
 from proxylog.llm.quality import drop_low_quality
 from proxylog.llm.toxicity import drop_toxic
-from proxylog.sources.storage import stage
+from proxylog.sources.storage import discard, stage
 from proxylog.sources.tables import read_table
 
 
@@ -55,8 +55,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All stages over ``documents``, one after another."""
+    """All stages over ``documents``, one after another.
+
+    A stage's documents are removed once the next one has written its own.
+    """
     kept = read_table(spark, tables_dir, "documents")
     for name, work in STAGES[:-1]:
-        kept = stage(work(spark, kept, tables_dir), name.replace(" ", "-"))
+        done, kept = kept, stage(work(spark, kept, tables_dir), name.replace(" ", "-"))
+        discard(done)
     return STAGES[-1][1](spark, kept, tables_dir)
