@@ -1,30 +1,37 @@
 """I-Match fingerprints: digests of a document's telling terms.
 
 Terms that very many documents share say nothing about a document, and terms
-that only one document has are often noise, so only terms inside a band of
-inverse document frequency count.  Hashing all of them at once would change
+that hardly any other document has are often noise, so only terms inside a band
+of inverse document frequency count.  Hashing all of them at once would change
 the fingerprint with every edit.  Instead the lexicon is cut into random
 subsets, the document's terms of each subset are sorted and hashed, and two
 texts are as alike as the share of subset hashes they have in common.
 
-A subset is useful when it meets about one term of the document, so long
-documents need sparser subsets than short ones.  The lexicon is thinned by
-halves (level 1 keeps half of all terms, level 2 a quarter, ...), and a
-fingerprint holds the subsets of two neighbouring levels that suit the
-document's length.  Texts of similar length thus always share a level.
+A subset is useful when it meets one or two terms of the document, so the
+lexicon is cut into more subsets for long documents than for short ones: into
+the largest power of two that is at most the document's number of terms.  A
+fingerprint also holds the hashes for half as many subsets, so texts of similar
+length always have one division in common.  Every term in the band takes part,
+however long the text is.
+
+The band is given as shares of all documents.  A corpus whose documents have
+``t`` distinct terms on average can have at most ``t / min_share`` terms in at
+least ``min_share`` of its documents, whatever its size.  The lexicon is thus
+small enough to be sent to every task, and no term has to be shuffled to be
+looked up.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from proxylog.sources.storage import stage
 
-#: Random subsets of the lexicon at every level.
-SUBSETS = 16
-#: Distinct terms that a level should leave over: up to twice as many are kept.
-TERMS_KEPT = 16
+#: Parts of the lexicon, so that looking up a term reads only a few others.
+LEXICON_PARTS = 8192
 NOT_A_WORD = r"[^\p{L}\p{N}]+"
 #: Stands for a missing doc_id, below all others.
 NO_ID = -(2**63)
@@ -32,66 +39,64 @@ NO_ID = -(2**63)
 
 def term_hashes(text: Column) -> Column:
     """Hashes of the distinct lower-case words in ``text``."""
-    words = F.filter(F.split(F.lower(text), NOT_A_WORD), lambda w: w != "")
+    words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), NOT_A_WORD), lambda w: w != "")
     return F.array_distinct(F.transform(words, lambda w: F.xxhash64(w)))
 
 
-def document_frequencies(terms: DataFrame, min_docs: int, max_share: float, n_docs: int) -> DataFrame:
-    """Hashes of the terms within the band; ``terms`` has one array per document."""
-    return (
-        terms.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("_docs"))
-        .filter((F.col("_docs") >= min_docs) & (F.col("_docs") <= max(min_docs, max_share * n_docs)))
-        .select("term")
-    )
-
+def telling_terms(texts: DataFrame, min_docs: int, min_share: float, max_share: float) -> list[int]:
+    """Hashes of the terms of ``text`` whose document frequency lies within the band.
 
-def _level(terms: Column) -> Column:
-    """How often the lexicon is halved for a document with these terms."""
-    return F.greatest(F.floor(F.log2(F.greatest(F.size(terms), F.lit(1)) / TERMS_KEPT)), F.lit(0)).cast("int")
+    At least ``min_docs`` documents and ``min_share`` of all have such a term, and
+    at most ``max_share`` of all (or ``min_docs``).
+    """
+    n_docs = texts.count()
+    least = max(min_docs, min_share * n_docs)
+    counts = texts.select(F.explode(term_hashes(F.col("text"))).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("_docs"))
+    return [r.term for r in counts.filter(F.col("_docs").between(least, max(least, max_share * n_docs))).select("term").collect()]
 
 
-def _at_level(term: Column, level: Column) -> Column:
-    """Whether the thinned lexicon of ``level`` still has the term: its lowest bits are zero."""
-    return F.pmod(term, F.pow(F.lit(2.0), level).cast("long")) == 0
+def in_lexicon(lexicon: list[int]):
+    """A function telling whether a term's hash is in ``lexicon``, within an expression."""
+    parts = [[] for _ in range(LEXICON_PARTS)]
+    for term in lexicon:
+        parts[term % LEXICON_PARTS].append(term)
+    table = F.from_json(F.lit(json.dumps(parts)), "array<array<bigint>>")
+    return lambda term: F.array_contains(F.get(table, F.pmod(term, LEXICON_PARTS).cast("int")), term)
 
 
-def _subset_hashes(terms: Column, level: Column) -> Column:
-    """For each subset the hash of its sorted terms, or an empty string without any."""
-    def one(i: Column) -> Column:
-        own = F.filter(terms, lambda t: (F.pmod(F.shiftright(t, 40), SUBSETS) == i) & _at_level(t, level))
-        return F.when(F.size(own) > 0, F.substring(F.lpad(F.hex(F.xxhash64(own)), 16, "0"), 1, 10)).otherwise("")
+def _subset_hashes(terms: Column, bits: Column) -> Column:
+    """For each of ``2 ** bits`` subsets of the lexicon that has any of ``terms`` their hash.
 
-    return F.transform(F.sequence(F.lit(0), F.lit(SUBSETS - 1)), one)
+    The highest bits of a term name its subset, so each subset is a run of the sorted ``terms``.
+    """
+    size = F.size(terms)
+    subset = lambda i: F.call_function("shiftrightunsigned", F.get(terms, i), 64 - bits)
+    starts = F.filter(F.sequence(F.lit(0), size - 1), lambda i: (i == 0) | ((bits > 0) & (subset(i) != subset(i - 1))))
+    ends = F.concat(F.slice(starts, 2, size), F.array(size))
+    run_hash = lambda start, end: F.right(F.hex(F.xxhash64(F.slice(terms, start + 1, end - start))), F.lit(5))
+    return F.array_join(F.zip_with(starts, ends, run_hash), ",")
 
 
-def _fingerprint(terms: Column, level: Column, all_terms: Column) -> Column:
-    """``level:subset,subset,...:...`` for two levels.
-
-    A text without a term in the band gets ``all:`` and the hash of all its terms.
-    """
-    joined = F.concat_ws(
-        ":", level.cast("string"), F.array_join(_subset_hashes(terms, level), ","),
-        F.array_join(_subset_hashes(terms, level + 1), ","),
-    )
-    return F.when(F.size(terms) > 0, joined).otherwise(F.concat(F.lit("all:"), F.hex(all_terms)))
+def fingerprint(terms: Column) -> Column:
+    """``bits:hashes:hashes`` of the sorted ``terms``, for ``2 ** bits`` subsets and for half as many."""
+    bits = F.floor(F.log2(F.size(terms))).cast("int")
+    coarser = F.greatest(bits - 1, F.lit(0))
+    joined = F.concat_ws(":", bits.cast("string"), _subset_hashes(terms, bits), _subset_hashes(terms, coarser))
+    return F.when(F.size(terms) > 0, joined).otherwise("none")
 
 
 def likeness(a: Column, b: Column) -> Column:
     """How alike two fingerprints are, from 0 to 1.
 
-    The share of subsets with the same hash among those where either text has a
-    term, over the levels that both fingerprints hold.  Without such a subset:
-    1 for equal fingerprints, else 0.
+    The share of subset hashes that agree, in the finest division that both
+    hold.  Without such a division the texts differ much in length: 0.
     """
     x, y = F.split(a, ":"), F.split(b, ":")
     step = F.get(y, F.lit(0)).try_cast("int") - F.get(x, F.lit(0)).try_cast("int")
-    subsets = lambda parts, *levels: F.flatten(F.array(*(F.split(F.get(parts, F.lit(k)), ",") for k in levels)))
-    mine = F.when(step == 0, subsets(x, 1, 2)).when(step == 1, subsets(x, 2)).when(step == -1, subsets(x, 1))
-    other = F.when(step == 0, subsets(y, 1, 2)).when(step == 1, subsets(y, 1)).when(step == -1, subsets(y, 2))
-    either = F.filter(F.arrays_zip(mine.alias("m"), other.alias("o")), lambda p: (p["m"] != "") | (p["o"] != ""))
-    same = F.filter(either, lambda p: p["m"] == p["o"])
-    shared = F.when(F.size(either) > 0, F.size(same) / F.size(either))
-    return F.when(a == b, F.lit(1.0)).otherwise(F.coalesce(shared, F.lit(0.0)))
+    mine = F.split(F.get(x, F.when(step == -1, 2).otherwise(1)), ",")
+    other = F.split(F.get(y, F.when(step == 1, 2).otherwise(1)), ",")
+    shared = F.size(F.array_intersect(mine, other)) / F.greatest(F.size(mine), F.size(other))
+    return F.when(a == b, F.lit(1.0)).when(F.abs(step) <= 1, shared).otherwise(F.lit(0.0))
 
 
 def next_ids(ids: DataFrame) -> DataFrame:
@@ -142,46 +147,29 @@ def with_edited_text(docs: DataFrame) -> DataFrame:
     )
 
 
-def compare_with_edits(docs: DataFrame, min_docs: int = 2, max_share: float = 0.05) -> DataFrame:
+def compare_with_edits(docs: DataFrame, min_docs: int = 2, min_share: float = 0.002, max_share: float = 0.05) -> DataFrame:
     """Fingerprint every text and its edited form, and compare them.
 
     Returns ``doc_id``, ``n_chars``, ``edited_sha256``, ``fingerprint``,
     ``edited_fingerprint``, ``near_edited`` and ``near_next``, the likeness to the
     next document's fingerprint; see :func:`with_edited_text` for the edit and
-    for nulls and repeated ids.  Terms count when at least ``min_docs`` documents
-    have them and at most ``max_share`` of all.  Other columns are ignored.
-
-    Each document sends some tens of terms through the two shuffles that look
-    them up and bring them home, however long its text is.
+    for nulls and repeated ids, and :func:`telling_terms` for the band.  A text
+    without any term in the band is described by all its terms, and one without
+    words by ``none``.  Other columns are ignored.
     """
-    texts = docs.select(F.coalesce(F.col("text"), F.lit("")).alias("text"))
-    lexicon = document_frequencies(texts.select(term_hashes(F.col("text")).alias("terms")), min_docs, max_share, docs.count())
-    terms = with_edited_text(docs).select(
-        "id", "next_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-        F.array(term_hashes(F.col("text")), term_hashes(F.col("edited"))).alias("_both"),
-    )
-    described = F.transform("_both", lambda t: F.struct(
-        _level(t).alias("level"), F.xxhash64(F.array_sort(t)).alias("all"), F.filter(t, lambda h: _at_level(h, _level(t))).alias("kept")
-    ))
-    rows = stage(terms.withColumn("_both", described).withColumn("_row", F.monotonically_increasing_id()), "terms")
-    old, new = F.col("_both")[0]["kept"], F.col("_both")[1]["kept"]
-    looked_up = (
-        rows.select("_row", old.alias("_old"), new.alias("_new"), F.explode(F.array_union(old, new)).alias("term"))
-        .select("_row", "term", F.array_contains("_old", F.col("term")).alias("_in_old"), F.array_contains("_new", F.col("term")).alias("_in_new"))
-        .join(lexicon, "term")
-        .groupBy("_row").agg(
-            F.array_sort(F.collect_list(F.when(F.col("_in_old"), F.col("term")))).alias("_old"),
-            F.array_sort(F.collect_list(F.when(F.col("_in_new"), F.col("term")))).alias("_new"),
-        )
-    )
-    none = F.array().cast("array<bigint>")
+    known = in_lexicon(telling_terms(docs.select("text"), min_docs, min_share, max_share))
+
+    def telling(terms: Column) -> Column:
+        return F.array_sort(F.when(F.exists(terms, known), F.filter(terms, known)).otherwise(terms))
+
+    both = F.transform(F.array(term_hashes(F.col("text")), term_hashes(F.col("edited"))), telling)
     marked = stage(
-        rows.join(looked_up, "_row", "left").select(
+        with_edited_text(docs).select(
+            "id", "next_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+            F.transform(both, fingerprint).alias("_marks"),
+        ).select(
             "id", "next_id", "n_chars", "edited_sha256",
-            *(
-                _fingerprint(F.coalesce(own, none), F.col("_both")[i]["level"], F.col("_both")[i]["all"]).alias(name)
-                for i, (own, name) in enumerate([(F.col("_old"), "fingerprint"), (F.col("_new"), "edited_fingerprint")])
-            ),
+            F.col("_marks")[0].alias("fingerprint"), F.col("_marks")[1].alias("edited_fingerprint"),
         ),
         "fingerprints",
     )

@@ -6,10 +6,11 @@ import hashlib
 import os
 import random
 import re
+from collections import Counter, defaultdict
 
 import tiktoken
 
-from proxylog.llm.fingerprints import compare_with_edits
+from proxylog.llm.fingerprints import compare_with_edits, term_hashes
 from proxylog.llm.jobs import vocabulary_path
 from proxylog.llm.license_texts import FULL_TEXTS
 from proxylog.llm.licenses import known_licenses, scan_licenses
@@ -79,6 +80,34 @@ def test_edits_overwrite_the_last_quarter(frame, odd):
     assert compare_with_edits(frame([])).count() == 0
 
 
+def test_every_term_in_the_band_takes_part(spark, frame):
+    """Against a plain version: which texts share each division's groups of terms."""
+    texts = [_prose(i // 2, 4000 if i < 4 else 60 + i) for i in range(60)]
+    docs = frame([(i, " ".join(["common", *words, f"only{i}"])) for i, words in enumerate(texts)])
+    found = {r.doc_id: r for r in compare_with_edits(docs, min_share=0.0, max_share=0.5).collect()}
+    terms = {r.doc_id: set(r.t) for r in docs.select("doc_id", term_hashes(docs.text).alias("t")).collect()}
+    counts = Counter(t for own in terms.values() for t in own)
+    band = {i: {t for t in own if 2 <= counts[t] <= 30} for i, own in terms.items()}
+
+    def groups(own, bits):
+        cut = defaultdict(set)
+        for t in own:
+            cut[(t % 2**64) >> (64 - bits)].add(t)
+        return {frozenset(g) for g in cut.values()}
+
+    for i in range(60):
+        a, b = band[i], band[(i + 1) % 60]
+        sizes = [len(x).bit_length() - 1 for x in (a, b)]
+        assert found[i].fingerprint.startswith(f"{sizes[0]}:")
+        alike = 0.0
+        if abs(sizes[0] - sizes[1]) <= 1:
+            x, y = groups(a, min(sizes)), groups(b, min(sizes))
+            alike = len(x & y) / max(len(x), len(y))
+        # Hashes are shortened to 20 bits, so a few groups agree by chance.
+        assert abs(found[i].near_next - alike) < 0.01
+    assert len(found[0].fingerprint.split(":")[1].split(",")) > 1000
+
+
 def test_licences_are_found_despite_their_variants(spark, frame, odd):
     mit = FULL_TEXTS["MIT"].replace("<year> <copyright holders>", "2020 Someone").upper().replace(",", " ,").replace("\n", "\r\n")
     docs = frame([(1, mit), (2, "Some text.\nReleased under the MIT Licence!"), (3, "Licensed under CC BY-NC 4.0."), (4, mit + " more")])
