@@ -13,14 +13,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from proxylog.llm.chunks import ascii_lower
 from proxylog.sources.storage import stage
 
-#: Suffixes of two labels under which names are registered.
-TWO_LABEL_SUFFIXES = ("co.uk", "org.uk", "ac.uk", "com.au", "co.jp", "com.br", "co.in", "co.nz", "com.cn")
+#: Without a list of suffixes: a kind of registrant under a country, such as ``gov.uk``, else the last label.
+USUAL_SUFFIX = r"(?:^|\.)((?:ac|co|com|edu|go|gob|gov|gouv|mil|ne|net|nhs|or|org|sch)\.[a-z]{2}|[^.]+)$"
+#: A user name before a host, or a port or dot behind it.
+NOT_HOST = r"^.*@|:[0-9]*$|\.$"
+IP_ADDRESS = r"^[0-9.]+$|^\["
 
 
 @dataclass(frozen=True)
@@ -50,16 +53,44 @@ def _after_scheme(url: Column) -> Column:
     return F.when(at > 0, F.substring(url, at + 3, F.length(url)))
 
 
-def host_suffix(host: Column) -> Column:
-    """``net`` of ``blog.example.net``; two labels where :data:`TWO_LABEL_SUFFIXES` lists them."""
-    two = F.substring_index(host, ".", -2)
-    return F.when(two.isin(*TWO_LABEL_SUFFIXES), two).otherwise(F.substring_index(host, ".", -1))
+def read_public_suffixes(spark: SparkSession, path: str) -> DataFrame:
+    """The rules of a public suffix file as ``suffix``: one a line, without comments and blank lines."""
+    rule = F.regexp_extract("value", r"^\s*(\S+)", 1)
+    return spark.read.text(path).select(F.lower(rule).alias("suffix")).filter((F.col("suffix") != "") & ~F.col("suffix").startswith("//"))
 
 
-def registered_domain(host: Column) -> Column:
-    """The suffix and one label more: ``example.net`` of ``blog.example.net``."""
-    two = F.substring_index(host, ".", -2)
-    return F.when(two.isin(*TWO_LABEL_SUFFIXES), F.substring_index(host, ".", -3)).otherwise(two)
+def with_domains(hosts: DataFrame, suffixes: DataFrame | None = None) -> DataFrame:
+    """``hosts`` with the ``suffix`` that each distinct ``host`` is registered under, and its ``domain``.
+
+    ``suffixes`` holds public suffix rules (``co.uk``, ``*.ck``, ``!www.ck``) in a
+    column ``suffix``; the longest fitting rule counts, and one with ``!`` before all
+    others.  It is broadcast, being a list of some thousand registries.  Without it
+    :data:`USUAL_SUFFIX` decides.  User names and ports do not count.  An address in
+    numbers is its own domain and suffix.
+    """
+    named = hosts.withColumn("_name", F.regexp_replace("host", NOT_HOST, ""))
+    last = lambda n: F.call_function("substring_index", F.col("_name"), F.lit("."), n * -1)
+    if suffixes is None:
+        suffix = F.regexp_extract("_name", USUAL_SUFFIX, 1)
+    else:
+        rule = lambda text, first, labels: F.struct(text.alias("suffix"), first.alias("first"), labels.alias("labels"))
+        fitting = F.transform(F.sequence(F.lit(1), F.size(F.split("_name", r"\."))), lambda n: F.array(
+            rule(last(n), F.lit(False), n),
+            rule(F.concat(F.lit("*."), last(n - 1)), F.lit(False), n),
+            rule(F.concat(F.lit("!"), last(n)), F.lit(True), n - 1),
+        ))
+        found = (
+            named.select("host", F.inline(F.flatten(fitting))).join(F.broadcast(suffixes.select("suffix").distinct()), "suffix")
+            .groupBy("host").agg(F.max(F.struct("first", "labels"))["labels"].alias("_labels"))
+        )
+        named = named.join(found, "host", "left")
+        suffix = last(F.coalesce("_labels", F.lit(1)))
+    numeric = F.col("_name").rlike(IP_ADDRESS)
+    return (
+        named.withColumn("suffix", F.when(numeric, F.col("_name")).otherwise(suffix))
+        .withColumn("domain", last(F.size(F.split("suffix", r"\.")) + 1))
+        .drop("_name", "_labels")
+    )
 
 
 def _prior_weight(records: DataFrame) -> float:
@@ -89,21 +120,19 @@ def _shrunk(records: DataFrame, parents: DataFrame, link: str) -> DataFrame:
     return known.withColumns({"alpha": good, "beta": bad, "rate": good / (good + bad)})
 
 
-def host_reputation(outcomes: DataFrame) -> DataFrame:
+def host_reputation(outcomes: DataFrame, suffixes: DataFrame | None = None) -> DataFrame:
     """Posterior of the share of good pages for each host that has a labelled page.
 
-    ``outcomes`` has ``host`` and ``good`` (1, 0 or null, which is no label).
+    ``outcomes`` has ``host`` and ``good`` (1, 0 or null, which is no label);
+    ``suffixes`` are those of :func:`with_domains`.
     Returns ``host``, ``domain``, ``suffix``, ``pages``, ``good_pages``, and
     ``alpha`` and ``beta``, the parameters of the host's posterior.  Without any
     labelled page the result is empty.
     """
     good = F.col("good").cast("double")
-    hosts = stage(
-        outcomes.filter(F.col("good").isNotNull() & F.col("host").isNotNull())
-        .groupBy("host").agg(F.count(F.lit(1)).cast("double").alias("n"), F.sum(good).alias("k"))
-        .withColumns({"domain": registered_domain(F.col("host")), "suffix": host_suffix(F.col("host"))}),
-        "hosts",
-    )
+    labelled = outcomes.filter(F.col("good").isNotNull() & F.col("host").isNotNull())
+    records = labelled.groupBy("host").agg(F.count(F.lit(1)).cast("double").alias("n"), F.sum(good).alias("k"))
+    hosts = stage(with_domains(records, suffixes), "hosts")
     total = hosts.agg(F.sum("n").alias("n"), F.sum("k").alias("k")).first()
     # One page of each kind more keeps the corpus rate inside (0, 1).
     corpus = ((total.k or 0.0) + 1) / ((total.n or 0.0) + 2)
@@ -129,16 +158,17 @@ def judge_urls(
     rules: list[Rule],
     least_good: float = 0.5,
     deviations: float = 2.0,
+    suffixes: DataFrame | None = None,
 ) -> DataFrame:
     """Allow or block every page.
 
-    ``pages`` has ``page_id`` and ``url``; ``outcomes`` as in
+    ``pages`` has ``page_id`` and ``url``; ``outcomes`` and ``suffixes`` are as in
     :func:`host_reputation`.  The longest fitting rule decides.  Without one, a
     page is blocked when :func:`optimistic_share` of its host's good pages is
     below ``least_good``; a host without labels is allowed.  Returns ``page_id``,
     ``host``, ``path``, ``rule`` (its place, else null), ``verdict`` and
     ``good_share``, the optimistic share (null for hosts without labels).  A null
-    url, or one without ``://``, has an empty host and path.  ``rules`` is a
+    url, or one without ``://``, has an empty host and path; repeated pages are each judged.  ``rules`` is a
     configured list: it becomes part of the expression.
     """
     placed = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
@@ -147,7 +177,7 @@ def judge_urls(
         for r in sorted(rules, key=lambda r: -len(r.place))
     ]
     by_rule = F.coalesce(*fitting, F.lit(None).cast("struct<rule: string, verdict: string>"))
-    standing = host_reputation(outcomes).select(
+    standing = host_reputation(outcomes, suffixes).select(
         "host", optimistic_share(F.col("alpha"), F.col("beta"), deviations).alias("good_share")
     )
     return placed.withColumn("_by", by_rule).join(standing, "host", "left").select(

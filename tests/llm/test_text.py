@@ -16,7 +16,7 @@ from proxylog.llm.license_texts import FULL_TEXTS
 from proxylog.llm.licenses import known_licenses, scan_licenses
 from proxylog.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from proxylog.llm.tokens import PIECES, PieceCodec, RecentCache, decode_documents, encode_documents, read_ranks, round_trip_digests
-from proxylog.llm.url_filter import Rule, host_reputation, judge_urls
+from proxylog.llm.url_filter import Rule, host_reputation, judge_urls, read_public_suffixes, with_domains
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 
@@ -146,6 +146,24 @@ def test_urls_follow_the_longest_rule_then_the_host(spark):
     assert judge_urls(pages, outcomes.limit(0), rules).filter("verdict = 'block'").count() == 1
 
 
+def test_domains_follow_the_public_suffixes(spark, tmp_path):
+    hosts = spark.createDataFrame(
+        [(h,) for h in ["x.a.gov.uk:8080", "me@b.gov.uk", "gov.uk", "deep.blog.example.net", "a.b.shop.ck", "x.www.ck", "10.0.0.1:80", "local", ""]],
+        "host string",
+    )
+    usual = {r.host: (r.domain, r.suffix) for r in with_domains(hosts).collect()}
+    assert usual["x.a.gov.uk:8080"] == ("a.gov.uk", "gov.uk") and usual["me@b.gov.uk"] == ("b.gov.uk", "gov.uk")
+    assert usual["deep.blog.example.net"] == ("example.net", "net") and usual["10.0.0.1:80"] == ("10.0.0.1", "10.0.0.1")
+    # A made-up list of suffixes.
+    rules = tmp_path / "suffixes.dat"
+    rules.write_text("// comment\n\nuk\ngov.uk\nnet\nblog.example.net\n*.ck  // all\n!www.ck\n")
+    listed = {r.host: (r.domain, r.suffix) for r in with_domains(hosts, read_public_suffixes(spark, str(rules))).collect()}
+    assert listed == usual | {
+        "deep.blog.example.net": ("deep.blog.example.net", "blog.example.net"), "a.b.shop.ck": ("b.shop.ck", "shop.ck"),
+        "x.www.ck": ("www.ck", "ck"),
+    }
+
+
 def _shingles(text: str) -> set:
     words = re.findall(r"[^\W_]+", text.lower())
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
