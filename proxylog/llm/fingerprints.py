@@ -24,6 +24,7 @@ looked up.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -55,7 +56,7 @@ def telling_terms(texts: DataFrame, min_docs: int, min_share: float, max_share:
     return [r.term for r in counts.filter(F.col("_docs").between(least, max(least, max_share * n_docs))).select("term").collect()]
 
 
-def in_lexicon(lexicon: list[int]):
+def in_lexicon(lexicon: list[int]) -> Callable[[Column], Column]:
     """A function telling whether a term's hash is in ``lexicon``, within an expression."""
     parts = [[] for _ in range(LEXICON_PARTS)]
     for term in lexicon:
@@ -120,14 +121,15 @@ def next_ids(ids: DataFrame) -> DataFrame:
     )
 
 
-def with_edited_text(docs: DataFrame) -> DataFrame:
-    """``id``, ``next_id``, ``text`` and ``edited``: the text with its last quarter overwritten.
+def with_edited_text(docs: DataFrame, mark: Callable[[Column], Column]) -> DataFrame:
+    """``id``, ``text``, ``edited``, the text with its last quarter overwritten, and ``next_mark``.
 
     The last ``floor(n / 4)`` of its ``n`` characters give way to the first as
     many (or all) of the next document by ``doc_id``; after the last comes the
-    first.  A null text counts as empty and a null id as the smallest.  Where
-    rows repeat an id, each is edited, and the smallest text stands for them as
-    the next document.
+    first.  ``next_mark`` is what ``mark`` makes of the next document's text, which so
+    travels only once.  A null text counts as empty and a null id as the smallest.
+    Where rows repeat an id, each is edited, and the text with the smallest
+    beginning stands for them as the next document.
     """
     texts = docs.select(
         F.coalesce(F.col("doc_id"), F.lit(NO_ID)).alias("id"), F.coalesce(F.col("text"), F.lit("")).alias("text")
@@ -137,14 +139,12 @@ def with_edited_text(docs: DataFrame) -> DataFrame:
     links = stage(next_ids(wanted).join(wanted, "id"), "next-documents")
     starts = (
         texts.join(links.select(F.col("id").alias("_for"), F.col("next_id").alias("id"), "_chars"), "id")
-        .select(F.col("_for").alias("id"), F.expr("left(text, _chars)").alias("_start"))
-        .groupBy("id").agg(F.min("_start").alias("_start"))
+        .select(F.col("_for").alias("id"), F.struct(F.expr("left(text, _chars)").alias("start"), mark(F.col("text")).alias("mark")).alias("_next"))
+        .groupBy("id").agg(F.min("_next").alias("_next"))
     )
     cut = F.length("text") - quarter
-    edited = F.concat(F.substring("text", F.lit(1), cut), F.substring("_start", F.lit(1), quarter))
-    return texts.join(links.select("id", "next_id"), "id").join(starts, "id").select(
-        "id", "next_id", "text", edited.alias("edited")
-    )
+    edited = F.concat(F.substring("text", F.lit(1), cut), F.substring("_next.start", F.lit(1), quarter))
+    return texts.join(starts, "id").select("id", "text", edited.alias("edited"), F.col("_next.mark").alias("next_mark"))
 
 
 def compare_with_edits(docs: DataFrame, min_docs: int = 2, min_share: float = 0.002, max_share: float = 0.05) -> DataFrame:
@@ -162,20 +162,16 @@ def compare_with_edits(docs: DataFrame, min_docs: int = 2, min_share: float = 0.
     def telling(terms: Column) -> Column:
         return F.array_sort(F.when(F.exists(terms, known), F.filter(terms, known)).otherwise(terms))
 
-    both = F.transform(F.array(term_hashes(F.col("text")), term_hashes(F.col("edited"))), telling)
-    marked = stage(
-        with_edited_text(docs).select(
-            "id", "next_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-            F.transform(both, fingerprint).alias("_marks"),
-        ).select(
-            "id", "next_id", "n_chars", "edited_sha256",
-            F.col("_marks")[0].alias("fingerprint"), F.col("_marks")[1].alias("edited_fingerprint"),
-        ),
-        "fingerprints",
+    def mark(text: Column) -> Column:
+        return F.transform(F.transform(F.array(term_hashes(text)), telling), fingerprint)[0]
+
+    marked = with_edited_text(docs, mark).select(
+        F.when(F.col("id") != NO_ID, F.col("id")).alias("doc_id"), F.length("text").cast("long").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"), mark(F.col("text")).alias("fingerprint"),
+        mark(F.col("edited")).alias("edited_fingerprint"), "next_mark",
     )
-    following = marked.groupBy(F.col("id").alias("next_id")).agg(F.min("fingerprint").alias("_next"))
-    return marked.join(following, "next_id").select(
-        F.when(F.col("id") != NO_ID, F.col("id")).alias("doc_id"), "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
+    return marked.select(
+        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
         likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-        likeness(F.col("fingerprint"), F.col("_next")).alias("near_next"),
+        likeness(F.col("fingerprint"), F.col("next_mark")).alias("near_next"),
     )
