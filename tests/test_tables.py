@@ -7,6 +7,7 @@ import os
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from helpers import GOLDEN_LINES, line_frame
@@ -18,6 +19,7 @@ from proxylog.plans import ingest
 from proxylog.plans.history import reports_with_history, with_history
 from proxylog.plans.ingest import ingest_log_lines
 from proxylog.plans.publish import publish_reports, register_reports
+from proxylog.sources import sinks
 from proxylog.sources.schema import ACCESS_LOG_SCHEMA, REQUIRED_COLUMNS, check_log_table
 from proxylog.sources.sinks import append_log, overwrite_partitions, work_database
 from proxylog.sources.storage import scratch_path
@@ -264,3 +266,28 @@ def test_partition_overwrite_keeps_other_partitions_in_a_static_session(spark):
         assert days == {dt.date(2023, 12, 31), dt.date(2024, 1, 1)}
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)
+
+
+def test_writing_many_days_sorts_no_rows(spark, monkeypatch):
+    table = f"{work_database(spark)}.access_log"
+    log = P.parse_log(line_frame(spark, GOLDEN_LINES))
+    append_log(log, table)
+    plans = []
+
+    def explain(writer, name):
+        plans.append(spark.sql(f"EXPLAIN INSERT INTO {name} SELECT * FROM {name}").first()[0])
+
+    monkeypatch.setattr(DataFrameWriter, "insertInto", explain)
+    append_log(log, table)
+    overwrite_partitions(log, table, ["date_day"])
+    assert len(plans) == 2 and not any("Sort" in plan for plan in plans)
+
+
+def test_more_days_than_open_files_are_written_whole(spark, monkeypatch):
+    monkeypatch.setattr(sinks, "OPEN_FILES", 3)
+    table = f"{work_database(spark)}.many_days"
+    rows = spark.range(0, 400, 1, 2).select("id", (F.col("id") % 11).alias("day"))
+    for _ in range(2):
+        sinks.append_rows(rows, table, ["day"])
+    stored = spark.table(table)
+    assert sorted(map(tuple, stored.select("id", "day").collect())) == sorted([(i, i % 11) for i in range(400)] * 2)
