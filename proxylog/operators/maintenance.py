@@ -48,13 +48,21 @@ def summarize_log(log: DataFrame, before: dt.date | str | None = None) -> DataFr
     )
 
 
+def as_summary_rows(log: DataFrame) -> DataFrame:
+    """Every request as a summary row of its own, for :func:`merge_summaries` to add up.
+
+    Grouping requests beforehand would shuffle them twice.
+    """
+    return log.select(*SUMMARY_KEYS, F.lit(1).cast("long").alias(N), F.col("reply_size").alias(BYTES))
+
+
 def merge_summaries(old: DataFrame, new: DataFrame) -> DataFrame:
     """Upsert ``new`` summary rows into ``old``: counts and bytes add per group.
 
-    Identical repeated rows of ``old`` count once.  A NULL byte term counts as
-    nothing and the sum is NULL only when both are.  Done as a union and one
-    aggregation, which needs no join on NULL-able keys and absorbs hot groups
-    in the map-side aggregate.
+    Identical repeated rows of ``old`` count once; ``new`` may have any number
+    of rows per group.  A NULL byte term counts as nothing and the sum is NULL
+    only when all are.  Done as a union and one aggregation, which needs no join
+    on NULL-able keys and absorbs hot groups in the map-side aggregate.
     """
     both = old.distinct().select(*SUMMARY_KEYS, N, BYTES).unionByName(new.select(*SUMMARY_KEYS, N, BYTES))
     return both.groupBy(*SUMMARY_KEYS).agg(F.sum(N).alias(N), F.sum(BYTES).alias(BYTES))
@@ -62,7 +70,7 @@ def merge_summaries(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def rollup_expired_days(log: DataFrame, summary: DataFrame, cutoff: dt.date | str) -> DataFrame:
     """The summary after merging in the raw rows of days before ``cutoff``."""
-    return merge_summaries(summary, summarize_log(log, cutoff))
+    return merge_summaries(summary, as_summary_rows(log.filter(F.col(DAY) < F.lit(cutoff).cast("date"))))
 
 
 def _with_marks(spark: SparkSession, summary_table: str) -> DataFrame:
@@ -77,6 +85,15 @@ def _days_rolled(summary: DataFrame) -> DataFrame:
     return summary.groupBy(DAY).agg(F.max(ROLLED_TO).alias(ROLLED_TO))
 
 
+def _row_digests(summary: DataFrame) -> DataFrame:
+    """Each row's day and a 64-bit digest of the row, which is much shorter to shuffle.
+
+    Should two different rows of a day ever share one, the day is merged without need.
+    """
+    nulls = [F.col(c).isNull() for c in summary.columns]
+    return summary.select(DAY, F.xxhash64(*summary.columns, *nulls).alias("_digest"))
+
+
 def write_rollup(spark: SparkSession, log_table: str, summary_table: str, cutoff: dt.date | str) -> list:
     """Roll the raw days before ``cutoff`` into ``summary_table``, in place.
 
@@ -97,14 +114,12 @@ def write_rollup(spark: SparkSession, log_table: str, summary_table: str, cutoff
         F.col(ROLLED_TO).isNull() | (F.col("id") > F.col(ROLLED_TO))
     )
     reached = fresh.groupBy(DAY).agg(F.max("id").alias(ROLLED_TO))
-    repeated_days = (
-        summary.groupBy(*summary.columns).count().filter(F.col("count") > 1).select(DAY)
-    )
+    repeated_days = _row_digests(summary).groupBy(DAY, "_digest").count().filter(F.col("count") > 1).select(DAY)
     days = stage(
         reached.unionByName(repeated_days.join(marks, DAY)).groupBy(DAY).agg(F.max(ROLLED_TO).alias(ROLLED_TO)),
         "rollup-days",
     )
-    changed = merge_summaries(summary.join(days, DAY, "left_semi"), summarize_log(fresh)).join(F.broadcast(days), DAY)
+    changed = merge_summaries(summary.join(days, DAY, "left_semi"), as_summary_rows(fresh)).join(F.broadcast(days), DAY)
     staged = stage(changed, "rollup")
     overwrite_partitions(staged, summary_table, [DAY])
     rewritten = [row[DAY] for row in days.collect()]

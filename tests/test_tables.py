@@ -291,3 +291,17 @@ def test_more_days_than_open_files_are_written_whole(spark, monkeypatch):
         sinks.append_rows(rows, table, ["day"])
     stored = spark.table(table)
     assert sorted(map(tuple, stored.select("id", "day").collect())) == sorted([(i, i % 11) for i in range(400)] * 2)
+
+
+def test_rollup_shuffles_requests_once(spark):
+    log = P.parse_log(line_frame(spark, GOLDEN_LINES))
+    summary = _summary_rows(spark, [(dt.date(2023, 12, 31), "x", "-", "y", "TCP_MISS", 2, 7)])
+    merge = lambda rows: M.rollup_expired_days(rows, summary, "2030-01-01")._jdf.queryExecution().executedPlan().toString()
+    # One shuffle finds repeated summary rows, one adds everything up.
+    assert merge(spark.createDataFrame(log.collect(), log.schema)).count("Exchange hashpartitioning") == 2
+
+
+def test_digests_tell_apart_which_column_is_null(spark):
+    day = dt.date(2024, 1, 1)
+    rows = _summary_rows(spark, [(day, None, "x", "y", "TCP_MISS", 2, 7), (day, "x", None, "y", "TCP_MISS", 2, 7)])
+    assert M._row_digests(rows).distinct().count() == 2
