@@ -56,6 +56,12 @@ def test_phrases_equal_those_of_counting_everything(spark, monkeypatch, at_once)
         assert got == _plain(rows, 20, 5, top)
 
 
+def test_counting_reads_phrases_without_their_places(spark):
+    relation = collocations.word_occurrences(spark.createDataFrame([("en", "a b a"), ("en", "a")], "lang string, text string"))
+    counts = collocations.frequent_groups(relation.select("phrases"), 1).collect()
+    assert sorted(row.n for row in counts) == [1, 3]
+
+
 def test_no_documents_have_no_phrases(spark):
     docs = spark.createDataFrame([], "lang string, text string")
     assert find_collocations(docs).collect() == []
