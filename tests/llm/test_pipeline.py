@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from proxylog.sources.storage import scratch_path
 from proxylog.sources.tables import read_table
@@ -24,3 +28,17 @@ def test_documents_go_through_every_stage(spark, sf001):
     assert sum(i in (None, good.doc_id) or i >= 10**9 and i < 10**9 + 2 for i in kept) == 1
     toxic = {r.doc_id for r in labels.filter("toxic = 1").collect()}
     assert len(toxic & set(kept)) <= 0.2 * len(toxic)
+
+
+@pytest.mark.parametrize("name", ["toxicity", "quality", "near duplicates", "packing"])
+def test_stages_hand_texts_to_python_in_small_batches(spark, sf0001, name):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.unset(setting)
+    try:
+        dict(corpus_pipeline.STAGES)[name](spark, read_table(spark, sf0001, "documents"), sf0001)
+        texts = spark.range(0, 4000, 1, 1).select(F.repeat(F.lit("x"), 4000).alias("text"))
+        rows = F.arrow_udf(lambda text: pa.array([len(text)] * len(text)), "long")
+        assert texts.select(rows("text").alias("n")).agg(F.max("n")).first()[0] * 4000 <= corpus_pipeline.BATCH_BYTES
+    finally:
+        spark.conf.set(setting, before)
