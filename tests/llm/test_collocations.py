@@ -62,6 +62,13 @@ def test_counting_reads_phrases_without_their_places(spark):
     assert sorted(row.n for row in counts) == [1, 3]
 
 
+def test_a_row_of_the_relation_covers_a_short_stretch_of_text(spark):
+    docs = spark.range(0, 3000, 1, 1).selectExpr("'en' AS lang", "repeat('one word ', 50) AS text")
+    rows = collocations.word_occurrences(docs).selectExpr("length(phrases) AS size").collect()
+    assert sum(row.size for row in rows) == 3000 * 100 * 8
+    assert max(row.size for row in rows) <= 8 * collocations.STRETCH_BYTES // 4 < 1 << 18
+
+
 def test_no_documents_have_no_phrases(spark):
     docs = spark.createDataFrame([], "lang string, text string")
     assert find_collocations(docs).collect() == []
