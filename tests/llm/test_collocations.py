@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from proxylog.llm import collocations
@@ -69,6 +70,22 @@ def test_a_row_of_the_relation_covers_a_short_stretch_of_text(spark):
     assert max(row.size for row in rows) <= 8 * collocations.STRETCH_BYTES // 4 < 1 << 18
 
 
+def test_rare_phrases_are_left_out_before_the_exact_count(spark):
+    # Made-up text: one frequent pair among many pairs that occur once.
+    rows = [("en", f"new york r{i} s{i}.") for i in range(3000)]
+    relation = collocations.word_occurrences(spark.createDataFrame(rows, "lang string, text string"))
+    every = collocations.Sieve(np.full(1, np.iinfo(np.uint64).max, np.uint64))
+    likely = collocations.likely_phrases(relation, 300, collocations.RANGE, every)
+    assert 1 <= sum(int(word).bit_count() for word in likely.table) <= 2
+    assert [row.n for row in collocations.frequent_groups(relation, 300, collocations.RANGE, every, likely).collect()] == [3000]
+
+
+def test_only_words_asked_for_are_looked_up(spark):
+    docs = spark.createDataFrame([("en", "New york, new york"), ("fr", "new")], "lang string, text string")
+    words = collocations.frequent_groups(collocations.word_occurrences(docs), 2)
+    assert {row.text for row in collocations.word_texts(docs, collocations.Sieve.of(words)).collect()} == {"new", "york"}
+
+
 def test_no_documents_have_no_phrases(spark):
     docs = spark.createDataFrame([], "lang string, text string")
     assert find_collocations(docs).collect() == []
